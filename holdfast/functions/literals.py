@@ -36,6 +36,11 @@ def case(branches: Mapping[str, object], otherwise: object = "NULL") -> str:
     return f"CASE {whens} ELSE {otherwise} END"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.datasets import Dataset, Field
 from holdfast.functions.literals import all_of, case, names_where, quoted, text_array
 from holdfast.functions.values import filled
-from holdfast.learning.trees import Tree, with_leaf_sums
+from holdfast.learning.trees import ZERO_OUTSIDE_CODEGEN, Tree, with_leaf_sums
 from holdfast.operators.cleaning import require_fields
 from holdfast.operators.encoding import Encoder, category_code
 from holdfast.operators.frames import with_columns
@@ -72,7 +72,7 @@ class Signature:
 
     def encode_text(self, rows: DataFrame) -> DataFrame:
         """Replace the text features by their codes, and add `unknown_columns`."""
-        codes = {name: category_code(quoted(name), self.categories[name]) for name in self.categories}
+        codes = {name: category_code(name, listed) for name, listed in self.categories.items()}
         return with_columns(rows, **codes, unknown_columns=self.unknown_columns())
 
     def _is_listed(self, value_of: ValueOf) -> dict[str, str]:
@@ -146,6 +146,8 @@ def score_by_case(
         for no in range(max(map(len, encodings.values())))
     }
     choice = case({when: no for no, when in enumerate(models)}, otherwise=-1)
+    if len(models) > 1:
+        inputs["_x0"] += f" + {ZERO_OUTSIDE_CODEGEN}"
     encoded = rows.selectExpr("*", f"{choice} AS _model").selectExpr(
         "*", *(f"coalesce({value}, 0D) AS {name}" for name, value in inputs.items())
     )

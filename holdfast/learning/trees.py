@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import double, quoted
+from holdfast.operators.frames import compute_once
 from holdfast.runtime import INLINE_NODES
 
 # Deeper nesting than this would strain the stack of Spark's parser.
 _MAX_INLINE_DEPTH = 24
 
+# Whole-stage code generation puts a projection into one method. For a large one, that is too long
+# for the JVM to compile to machine code, and runs several times slower. A lambda anywhere in the
+# projection opts it out, and it gets many short methods instead.
+ZERO_OUTSIDE_CODEGEN = "aggregate(array(0D), 0D, (total, term) -> total)"
+
 
 class Node(NamedTuple):
     """An inner node sends a row `left` if its `feature` is at most `threshold`.
@@ -51,8 +57,8 @@ def build_tree(root, describe: Callable[[object], Node]) -> Tree:
             nodes.append(Node(value=float(node.value)))
             continue
         names += [node.left, node.right]
-        left, right = len(names) - 2, len(names) - 1
-        nodes.append(Node(int(node.feature), float(node.threshold), left, right, 0.0, float(node.gain)))
+        split = (int(node.feature), float(node.threshold), len(names) - 2, len(names) - 1)
+        nodes.append(Node(*split, gain=float(node.gain)))
     return tuple(nodes)
 
 
@@ -103,17 +109,11 @@ def with_leaf_sums(
     ):
         return _walk_in_batches(rows, inputs, forests, conditions)
 
-    # Whole-stage code generation would put all trees in one method, too long for the JVM to
-    # compile to machine code. A lambda opts this projection out, so it gets many short methods.
-    zero = "aggregate(array(0D), 0D, (total, term) -> total)"
-    sums = []
+    sums = {}
     for name, forest in forests.items():
-        terms = " + ".join([zero, *(_as_sql(tree, inputs) for tree in forest)])
-        sums.append(f"if({conditions[name]}, {terms}, NULL) AS {name}")
-    # Filters on the output of a generator stay above it, and so never evaluate the trees again.
-    return rows.selectExpr("*", *sums).selectExpr(
-        *map(quoted, rows.columns), f"inline(array(struct({', '.join(forests)})))"
-    )
+        terms = " + ".join([ZERO_OUTSIDE_CODEGEN, *(_as_sql(tree, inputs) for tree in forest)])
+        sums[name] = f"if({conditions[name]}, {terms}, NULL)"
+    return compute_once(rows, rows.columns, **sums)
 
 
 def _as_sql(tree: Tree, inputs: Sequence[str], at: int = 0) -> str:

@@ -92,7 +92,8 @@ def usable(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def unusable_reason(rows: DataFrame, dataset: Dataset) -> str:
     """SQL for why `usable` drops a row: 'bad_label' or 'null_text', and null if it is kept."""
     code = label_code(dataset.label, dict(rows.dtypes)[dataset.label])
-    return case({f"{code} IS NULL": "'bad_label'", f"NOT {_text_is_complete(dataset)}": "'null_text'"})
+    has_text = _text_is_complete(dataset)
+    return case({f"{code} IS NULL": "'bad_label'", f"NOT {has_text}": "'null_text'"})
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

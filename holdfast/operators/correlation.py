@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from holdfast.functions.literals import quoted, text_array
-from holdfast.operators.frames import aggregate, union_all
+from holdfast.operators.frames import aggregate, with_blank_row
 
 # A feature counts as correlated with the label if |r| is above this.
 NOTABLE_CORRELATION = 0.05
@@ -25,15 +25,14 @@ def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         f"struct({columns.index(a)} AS i, {columns.index(b)} AS j)" for a, b in pairs
     )
     numbers = ", ".join(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)" for name in columns)
+    both = "numbers[i] IS NOT NULL AND numbers[j] IS NOT NULL"
     cells = (
-        rows.selectExpr(f"array({numbers}) AS numbers")
+        with_blank_row(rows.selectExpr(f"array({numbers}) AS numbers"))
         .selectExpr("numbers", f"inline(array({places}))")
-        .selectExpr("i", "j", "numbers[i] AS a", "numbers[j] AS b")
-        .where("a IS NOT NULL AND b IS NOT NULL")
+        .selectExpr("i", "j", f"if({both}, numbers[i], NULL) a", f"if({both}, numbers[j], NULL) b")
     )
-    listed = rows.sparkSession.sql(f"SELECT inline(array({places}))")
     moments = aggregate(
-        union_all([cells, listed]),
+        cells,
         ["i", "j"],
         "count(a) AS n",
         "min(a) < max(a) AND min(b) < max(b) AS both_vary",

@@ -111,15 +111,14 @@ def kernel_density(counts: DataFrame, by: Sequence[str] = (), points: int = 200)
 
     last = points - 1
     x = f"lo + point_no * (hi - lo) / {last}"
+    kernel = f"exp(-pow(({x} - number) / bandwidth, 2) / 2)"
     reach, per_unit = f"{_KERNEL_REACH} * bandwidth", f"{last} / (hi - lo)"
     nearest = f"greatest(floor((number - {reach} - lo) * {per_unit}), 0)"
     farthest = f"least(ceil((number + {reach} - lo) * {per_unit}), {last})"
     reached = (
         numbers.join(F.broadcast(kernels), keys)
         .selectExpr("*", f"explode(sequence(int({nearest}), int({farthest}))) AS point_no")
-        .selectExpr(
-            *kernels.columns, "point_no", f"n * exp(-pow(({x} - number) / bandwidth, 2) / 2) AS mass"
-        )
+        .selectExpr(*kernels.columns, "point_no", f"n * {kernel} AS mass")
     )
     every_point = kernels.selectExpr("*", f"explode(sequence(0, {last})) AS point_no", "0D AS mass")
     curve = aggregate(

@@ -2,23 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import quoted, text
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """`groupBy(...).agg(...)` with the keys and the aggregates given as SQL."""
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
 
 
+def per_column(
+    rows: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Compute each column's named aggregates in one pass, as a row per `column_name`."""
+    structs = ", ".join(
+        f"struct({text(column)} AS column_name"
+        + "".join(f", {value} AS {name}" for name, value in values.items())
+        + ")"
+        for column, values in figures.items()
+    )
+    return aggregate(rows, by, f"array({structs}) AS _figures").selectExpr(*by, "inline(_figures)")
+
+
 def with_columns(rows: DataFrame, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL."""
     return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
 
+def compute_once(rows: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
+    """Select the `keep` columns and add costly ones, which are then never computed again.
+
+    Spark pushes a filter below a projection by copying the expressions that it needs. Passing the
+    new columns through a generator holds back the filters on them, and only those.
+    """
+    kept = [quoted(name) for name in keep]
+    computed = rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in columns.items()))
+    return computed.selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a report by column lists every column of an empty table too."""
+    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    return rows.unionByName(blank, allowMissingColumns=True)

@@ -10,13 +10,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.literals import text_array
-from holdfast.functions.values import present
-from holdfast.operators.frames import aggregate, union_all
+from holdfast.functions.literals import case, quoted, text_array
+from holdfast.operators.frames import aggregate, with_blank_row
 from holdfast.operators.ordering import number_rows, top_per_group
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _FRACTIONAL_TYPES = ("float", "double", "decimal")
+_MISSING = "double('NaN')"
 
 
 def is_numeric(data_type: str) -> bool:
@@ -40,28 +40,25 @@ def value_counts(
     """
     weights = weights or {"n": "1"}
     types = dict(rows.dtypes)
-    cells = ", ".join(f"{no}, {_slots(name, types[name])}" for no, name in enumerate(columns))
-    stacked = rows.selectExpr(
-        *by,
-        *(f"CAST({weight} AS BIGINT) AS {name}" for name, weight in weights.items()),
-        f"stack({len(columns)}, {cells}) AS (_column, _double, _bigint, _string)",
+    numbers, texts = zip(*(_grouping_key(name, types[name]) for name in columns))
+    text = case({f"_column = {no}": sql for no, sql in enumerate(texts) if sql}, "''")
+    weighted = rows.selectExpr(
+        *by, *map(quoted, columns), *(f"bigint({sql}) AS _{name}" for name, sql in weights.items())
     )
-    if not by:
-        zeros = [f"0L AS {name}" for name in weights]
-        listed = rows.sparkSession.range(len(columns), numPartitions=1)
-        stacked = union_all([stacked, listed.selectExpr("CAST(id AS INT) AS _column", *zeros)])
-    counts = aggregate(
-        stacked,
-        [*by, "_column", "_double", "_bigint", "_string"],
-        *(f"sum({name}) AS {name}" for name in weights),
+    cells = (weighted if by else with_blank_row(weighted)).selectExpr(
+        "*", f"posexplode(array({', '.join(numbers)})) AS (_column, _number)"
     )
-    return counts.selectExpr(
+    sums = (f"sum(coalesce(_{name}, 0)) AS {name}" for name in weights)
+    kind = f"{text_array(_widest_type(types[name]) for name in columns)}[_column]"
+    return aggregate(cells, [*by, "_column", "_number", f"{text} AS _text"], *sums).selectExpr(
         *by,
         f"{text_array(columns)}[_column] AS column_name",
         f"{text_array(types[name] for name in columns)}[_column] AS data_type",
-        "coalesce(_double, CAST(_bigint AS DOUBLE)) AS number",
-        "coalesce(_string, CAST(_bigint AS STRING)) AS item",
-        "_double IS NOT NULL OR _bigint IS NOT NULL OR _string IS NOT NULL AS is_present",
+        f"if({kind} = 'string' OR isnan(_number), NULL, _number) AS number",
+        f"""CASE WHEN {kind} = 'double' OR isnan(_number) THEN NULL
+                 WHEN {kind} = 'bigint' AND _text = '' THEN string(bigint(_number))
+                 ELSE _text END AS item""",
+        "NOT isnan(_number) AS is_present",
         *weights,
     )
 
@@ -101,10 +98,14 @@ def _widest_type(data_type: str) -> str:
     return "double" if data_type.startswith(_FRACTIONAL_TYPES) else "string"
 
 
-def _slots(column: str, data_type: str) -> str:
-    """The value in the slot of its type and nulls in the other two, so no digit is lost."""
-    own = _widest_type(data_type)
-    return ", ".join(
-        f"CAST({present(column, data_type) if slot == own else 'NULL'} AS {slot})"
-        for slot in ("double", "bigint", "string")
-    )
+def _grouping_key(column: str, data_type: str) -> tuple[str, str | None]:
+    """A number and, where that is not enough, a text that together identify a value.
+
+    Neither is ever null, because a null key bypasses the fast hash table of Spark's aggregation.
+    """
+    name, kind = quoted(column), _widest_type(data_type)
+    if kind == "string":
+        return f"if({name} IS NULL, {_MISSING}, 0D)", f"coalesce(string({name}), '')"
+    is_huge = f"{name} > {2**53} OR {name} < {-(2**53)}"
+    digits = f"if({is_huge}, coalesce(string({name}), ''), '')" if kind == "bigint" else None
+    return f"coalesce(double({name}), {_MISSING})", digits

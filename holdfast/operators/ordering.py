@@ -30,12 +30,15 @@ def running_totals(
     column that the rows are ordered by, `previous_<column>` holds its value in the row before.
     """
     rows = checkpoint(rows)
+    if rows.rdd.getNumPartitions() <= 1:
+        # Telling Spark that there is one partition spares the windows a shuffle.
+        rows = rows.coalesce(1)
     if rows.count() > WINDOW_ROWS.of(rows.sparkSession):
         return _totals_by_ranges(rows, by, order, weights, previous)
     columns = _window_totals(by, order, weights)
     if previous:
         columns.append(f"lag({previous}) OVER ({_window(by, order)}) AS previous_{previous}")
-    return rows.coalesce(1).selectExpr("*", *columns)
+    return rows.selectExpr("*", *columns)
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.literals import quoted, text, text_array
 from holdfast.functions.values import label_code, present
-from holdfast.operators.frames import aggregate
+from holdfast.operators.frames import aggregate, per_column
 from holdfast.operators.frequencies import is_numeric
 
 
@@ -22,13 +22,17 @@ def text_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
 
 def table_info(rows: DataFrame) -> DataFrame:
     """One row per column, with its position, type and number of present values."""
-    columns = ", ".join(
-        f"struct({text(name)} AS column_name, {no} AS column_no, {text(kind)} AS data_type,"
-        f" '{'numeric' if is_numeric(kind) else 'categorical'}' AS kind,"
-        f" count(*) AS n_rows, count({present(name, kind)}) AS n_present)"
+    figures = {
+        name: {
+            "column_no": str(no),
+            "data_type": text(kind),
+            "kind": text("numeric" if is_numeric(kind) else "categorical"),
+            "n_rows": "count(*)",
+            "n_present": f"count({present(name, kind)})",
+        }
         for no, (name, kind) in enumerate(rows.dtypes, start=1)
-    )
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    }
+    return per_column(rows, figures)
 
 
 def missing_report(rows: DataFrame) -> DataFrame:

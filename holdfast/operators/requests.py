@@ -6,25 +6,28 @@ These are row-wise transformations without a shuffle, and work alike on batches
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from holdfast.datasets import DATASETS, SHOP, TELCO, Dataset, Field
-from holdfast.functions.literals import all_of, case, quoted, text, text_array
+from holdfast.functions.literals import case, let, text, text_array
 from holdfast.learning.model import Model, Signature, score_by_case
-from holdfast.sources.payloads import json_value, parse_payloads, typed_value
+from holdfast.operators.frames import compute_once
+from holdfast.sources.payloads import parse_payloads, qualified
 
 # The endpoints that name their model, and the most keys that a telco request has.
 ENDPOINTS = {"/v1/predict": SHOP, "/v2/predict": TELCO}
 MAX_TELCO_KEYS = len(TELCO.fields)
 
-_FEATURES = [(dataset, field) for dataset in DATASETS for field in dataset.feature_fields]
+_FEATURES = [qualified(dataset, field) for dataset in DATASETS for field in dataset.feature_fields]
+_VALUES = [field.column for field in _FEATURES]
 # Ids and labels may come along with any request.
 _OPTIONAL_KEYS = sorted(
     {field.name for d in DATASETS for field in d.fields if field not in d.feature_fields}
 )
+_N_KEYS = "array_size(array_distinct(keys))"
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ def route(requests: DataFrame) -> DataFrame:
     """Add `n_keys` and the `dataset` of first choice: the endpoint's, or else by the key count."""
     return (
         parse_payloads(requests, [])
-        .selectExpr(*requests.columns, "array_size(keys) AS n_keys")
+        .selectExpr(*requests.columns, f"{_N_KEYS} AS n_keys")
         .selectExpr("*", f"{_first_choice('n_keys')} AS dataset")
     )
 
@@ -53,53 +56,46 @@ def admit(requests: DataFrame, deployments: Sequence[Deployment]) -> DataFrame:
     the first `reason` that holds: 'malformed', 'wrong_fields', 'wrong_type', 'no_model' or
     'unknown_category'. The typed features come along for `answer`.
     """
-    fields = f"sort_array(array_except(keys, {text_array(_OPTIONAL_KEYS)}))"
-    shapes = " ".join(
-        f"WHEN {text_array(sorted(f.name for f in dataset.feature_fields))} THEN {dataset.number}L"
-        for dataset in DATASETS
-    )
-    values = [
-        f"{typed_value(field, 'string' if field.is_text else 'double')} AS {_value(dataset, field)}"
-        for dataset, field in _FEATURES
-    ]
-    typed = parse_payloads(requests, (field for _, field in _FEATURES)).selectExpr(
-        "*", f"CASE {fields} {shapes} END AS _shape", *values
+    any_number = [field if field.is_text else replace(field, type="double") for field in _FEATURES]
+    sent = f"sort_array(array_except(keys, {text_array(_OPTIONAL_KEYS)}))"
+    shapes = {
+        f"sent = {text_array(sorted(field.name for field in d.feature_fields))}": f"{d.number}L"
+        for d in DATASETS
+    }
+    shaped = compute_once(
+        parse_payloads(requests, any_number),
+        [*requests.columns, *_VALUES, "is_object", "has_wrong_type"],
+        _shape=let("sent", sent, case(shapes)),
+        _n_keys=_N_KEYS,
     )
 
-    newest_first = sorted(deployments, key=lambda deployment: -deployment.model_version)
-    in_force = case({_applies(d): f"{d.model_version}L" for d in newest_first}, "bigint(NULL)")
-    well_typed = case({f"_shape = {d.number}": _is_well_typed(d) for d in DATASETS})
-    scorable = {f"_version = {d.model_version}": d.signature.is_scorable(_value) for d in deployments}
-    reason = case(
-        {
-            "NOT is_object": "'malformed'",
-            "_shape IS NULL": "'wrong_fields'",
-            f"NOT {well_typed}": "'wrong_type'",
-            "_version IS NULL": "'no_model'",
-            f"NOT {case(scorable, 'false')}": "'unknown_category'",
-        }
-    )
-    # The generator keeps later filters on the reason from repeating the checks.
-    return (
-        typed.selectExpr("*", f"{in_force} AS _version")
-        .selectExpr("*", f"{reason} AS _reason", f"{_first_choice('size(keys)')} AS _choice")
-        .selectExpr("*", "explode(array(_reason)) AS reason")
-        .selectExpr(
-            *requests.columns,
-            "reason",
-            "if(reason IS NULL, _shape, NULL) AS dataset",
-            "if(reason IS NULL, _version, NULL) AS model_version",
-            "if(reason IS NULL, _shape <> _choice, NULL) AS fell_back",
-            *(_value(dataset, field) for dataset, field in _FEATURES),
-        )
+    in_force, scorable = {}, {}
+    for deployment in sorted(deployments, key=lambda d: d.model_version, reverse=True):
+        version = f"{deployment.model_version}L"
+        in_force.setdefault(_applies(deployment), version)
+        scorable[f"_version = {version}"] = deployment.signature.is_scorable(_value)
+    faults = {
+        "NOT is_object": "'malformed'",
+        "_shape IS NULL": "'wrong_fields'",
+        "has_wrong_type": "'wrong_type'",
+        "_version IS NULL": "'no_model'",
+        f"NOT {case(scorable, 'false')}": "'unknown_category'",
+    }
+    versioned = shaped.selectExpr("*", f"{case(in_force, 'bigint(NULL)')} AS _version")
+    return compute_once(versioned, versioned.columns, reason=case(faults)).selectExpr(
+        *requests.columns,
+        "reason",
+        "if(reason IS NULL, _shape, NULL) AS dataset",
+        "if(reason IS NULL, _version, NULL) AS model_version",
+        f"if(reason IS NULL, _shape <> {_first_choice('_n_keys')}, NULL) AS fell_back",
+        *_VALUES,
     )
 
 
 def answer(admitted: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """Add the `probability` and `prediction` of the version that admitted each request."""
     by_version = {f"model_version = {version}": model for version, model in models.items()}
-    scored = score_by_case(admitted, by_version, _value)
-    return scored.selectExpr(f"* EXCEPT ({', '.join(_value(d, f) for d, f in _FEATURES)})")
+    return score_by_case(admitted, by_version, _value).drop(*_VALUES)
 
 
 def rescore(entries: DataFrame, models: Mapping[int, Model]) -> DataFrame:
@@ -108,21 +104,19 @@ def rescore(entries: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     An entry was accepted once, so it is not checked for extra or lost keys: a number that cannot
     be read takes the fill value.
     """
-    values = [f"{typed_value(field)} AS {_value(dataset, field)}" for dataset, field in _FEATURES]
     version = case({f"dataset = {m.dataset.number}": f"{number}L" for number, m in models.items()})
-    typed = parse_payloads(entries, (field for _, field in _FEATURES)).selectExpr(
-        *entries.columns, f"{version} AS model_version", *values
+    typed = parse_payloads(entries, _FEATURES).selectExpr(
+        *entries.columns, f"{version} AS model_version", *_VALUES
     )
     conditions = {
         f"model_version = {number} AND {model.signature.is_scorable(_value)}": model
         for number, model in models.items()
     }
-    scored = score_by_case(typed, conditions, _value)
-    return scored.select(*entries.columns, "model_version", "probability", "prediction")
+    return score_by_case(typed, conditions, _value).drop(*_VALUES)
 
 
 def _value(dataset: Dataset, field: Field) -> str:
-    return quoted(f"{dataset.name}_{field.column}")
+    return qualified(dataset, field).column
 
 
 def _first_choice(n_keys: str) -> str:
@@ -136,14 +130,6 @@ def _first_choice(n_keys: str) -> str:
 
 def _applies(deployment: Deployment) -> str:
     condition = f"_shape = {deployment.signature.dataset.number}"
-    if deployment.since is not None:
-        condition += f" AND sent_at >= TIMESTAMP_NTZ '{deployment.since.isoformat()}'"
-    return f"{condition} /* version {deployment.model_version} */"
-
-
-def _is_well_typed(dataset: Dataset) -> str:
-    return all_of(
-        f"{_value(dataset, field)} IS NOT NULL OR {json_value(field)} IS NULL"
-        f" OR is_variant_null({json_value(field)})"
-        for field in dataset.feature_fields
-    )
+    if deployment.since is None:
+        return condition
+    return f"{condition} AND sent_at >= TIMESTAMP_NTZ '{deployment.since.isoformat()}'"

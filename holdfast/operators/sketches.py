@@ -11,12 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.literals import double, quoted, text, text_array
+from holdfast.functions.literals import double, quoted
 from holdfast.functions.values import present
 from holdfast.operators.drift import SIDES
-from holdfast.operators.frames import aggregate, union_all
+from holdfast.operators.frames import aggregate, per_column, union_all, with_blank_row
 from holdfast.operators.frequencies import is_numeric
-from holdfast.operators.statistics import fences, numeric_cells
+from holdfast.operators.statistics import fences
 
 PROFILE_SCHEMA = (
     "column_name string, n_rows bigint, n bigint, total double, min_value double,"
@@ -29,34 +29,29 @@ _DISTINCT_BITS = 14
 _QUANTILE_SIZE = 2000
 # Two profiles are compared at this many quantiles of each.
 _DRIFT_STEPS = 500
-# Ranks of `percentile_approx` are off by at most one part in this many.
-_CLEANING_ACCURACY = 10_000
-
-
-def sketch_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+# Fill values and fences call for more: ranks are off by about 0.02%.
+_CLEANING_QUANTILE_SIZE = 16_000
+# Sketches are merged in two steps, so that no task has to take in those of all partitions.
+_MERGE_GROUP = "spark_partition_id() div 512 AS _merge_group"
+
+
+def sketch_profile(
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    quantile_size: int = _QUANTILE_SIZE,
+) -> DataFrame:
     """Profile the columns in one pass, for each `by` group."""
     types = dict(rows.dtypes)
-    cells = ", ".join(_cell(name, types[name]) for name in columns)
-    stacked = rows.selectExpr(
-        *by, f"stack({len(columns)}, {cells}) AS (column_name, number, identity)", "1 AS row"
-    )
-    if not by:
-        listed = rows.sparkSession.sql(f"SELECT explode({text_array(columns)}) AS column_name")
-        stacked = union_all([stacked, listed])
-    return aggregate(
-        stacked,
-        [*by, "column_name"],
-        "count(row) AS n_rows",
-        "count(identity) AS n",
-        "sum(number) AS total",
-        "min(number) AS min_value",
-        "max(number) AS max_value",
-        f"hll_sketch_agg(identity, {_DISTINCT_BITS}) AS distinct_sketch",
-        f"kll_sketch_agg_double(number, {_QUANTILE_SIZE}) AS quantile_sketch",
-    )
+    values = rows.selectExpr(*by, *map(quoted, columns), _MERGE_GROUP)
+    values = values if by else with_blank_row(values)
+    figures = {name: _figures(name, types[name], quantile_size) for name in columns}
+    return merge_profiles(per_column(values, figures, [*by, "_merge_group"]), by, quantile_size)
 
 
-def merge_profiles(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merge_profiles(
+    profiles: DataFrame, by: Sequence[str] = (), quantile_size: int = _QUANTILE_SIZE
+) -> DataFrame:
     """Combine profiles into one per `by` group, as if its rows had been profiled together."""
     return aggregate(
         profiles,
@@ -65,7 +60,7 @@ def merge_profiles(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "min(min_value) AS min_value",
         "max(max_value) AS max_value",
         "hll_union_agg(distinct_sketch) AS distinct_sketch",
-        f"kll_merge_agg_double(quantile_sketch, {_QUANTILE_SIZE}) AS quantile_sketch",
+        f"kll_merge_agg_double(quantile_sketch, {quantile_size}) AS quantile_sketch",
     )
 
 
@@ -109,16 +104,22 @@ def dominant_items(rows: DataFrame, columns: Sequence[str], share: float = 0.01)
     Counts are estimated to within a tenth of `share`. The cut lies at three quarters of it, so
     that no item above `share` is missed and none below half of it is reported.
     """
-    items = rows.selectExpr(*(f"CAST({quoted(name)} AS STRING) {quoted(name)}" for name in columns))
+    items = rows.selectExpr(
+        _MERGE_GROUP, *(f"string({quoted(name)}) AS {quoted(name)}" for name in columns)
+    )
     reported, tracked = int(2 / share), int(50 / share)
-    sketches = aggregate(
-        items.unpivot([], None, "column_name", "item").where("item IS NOT NULL"),
-        ["column_name"],
-        "count(*) AS n_total",
-        f"approx_top_k(item, {reported}, {tracked}) AS leading",
+    partial = aggregate(
+        items.unpivot("_merge_group", None, "column_name", "item").where("item IS NOT NULL"),
+        ["column_name", "_merge_group"],
+        "count(*) AS n",
+        f"approx_top_k_accumulate(item, {tracked}) AS sketch",
+    )
+    merged = aggregate(
+        partial, ["column_name"], "sum(n) AS n_total", "approx_top_k_combine(sketch) AS sketch"
     )
+    leading = f"inline(approx_top_k_estimate(sketch, {reported})) AS (item, n_estimate)"
     return (
-        sketches.selectExpr("column_name", "n_total", "inline(leading) AS (item, n_estimate)")
+        merged.selectExpr("column_name", "n_total", leading)
         .where(f"n_estimate >= {double(0.75 * share)} * n_total")
         .select("column_name", "item", "n_total", "n_estimate")
     )
@@ -126,25 +127,25 @@ def dominant_items(rows: DataFrame, columns: Sequence[str], share: float = 0.01)
 
 def estimate_cleaning_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate each column's fill value (`q50`) and outlier fences in a single pass."""
-    summary = aggregate(
-        numeric_cells(rows, columns),
-        ["column_name"],
-        "count(number) AS n",
-        "count_if(number IS NULL) - 1 AS n_missing",
-        f"percentile_approx(number, array(0.05, 0.5, 0.95), {_CLEANING_ACCURACY}) AS quantiles",
-    )
-    return summary.selectExpr(
-        "* EXCEPT (quantiles)",
-        *(f"quantiles[{no}] AS {name}" for no, name in enumerate(["q05", "q50", "q95"])),
-        *fences("quantiles[0]", "quantiles[2]"),
+    profile = sketch_profile(rows, columns, quantile_size=_CLEANING_QUANTILE_SIZE)
+    return estimates(profile).selectExpr(
+        "column_name", "n", "n_rows - n AS n_missing", "q05", "q50", "q95", *fences("q05", "q95")
     )
 
 
-def _cell(column: str, data_type: str) -> str:
-    """The name, the number if it is one, and a hash that stands for the value when counting."""
+def _figures(column: str, data_type: str, quantile_size: int) -> dict[str, str]:
     value = present(column, data_type)
-    number = f"CAST({value if is_numeric(data_type) else 'NULL'} AS DOUBLE)"
-    return f"{text(column)}, {number}, if({value} IS NULL, NULL, xxhash64({value}))"
+    number = f"double({value if is_numeric(data_type) else 'NULL'})"
+    identity = f"if({value} IS NULL, NULL, xxhash64({value}))"
+    return {
+        "n_rows": "count(_merge_group)",
+        "n": f"count({value})",
+        "total": f"sum({number})",
+        "min_value": f"min({number})",
+        "max_value": f"max({number})",
+        "distinct_sketch": f"hll_sketch_agg({identity}, {_DISTINCT_BITS})",
+        "quantile_sketch": f"kll_sketch_agg_double({number}, {quantile_size})",
+    }
 
 
 def _quantiles(shares: Sequence[float]) -> str:

@@ -6,14 +6,12 @@ read off the running totals of the column's value counts, so no task has to hold
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double, quoted, text_array
-from holdfast.functions.values import present
-from holdfast.operators.frames import aggregate, union_all
+from holdfast.functions.literals import double, quoted
+from holdfast.operators.frames import aggregate, per_column
 from holdfast.operators.ordering import running_totals
 
 # Outlier fences lie this many inter-quantile ranges beyond the two quantiles.
@@ -97,38 +95,27 @@ def quantile_bounds(
     )
 
 
-def numeric_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One `(column_name, number)` per cell, and a null for each column so that none is absent."""
-    types = dict(rows.dtypes)
-    numbers = [f"CAST({present(name, types[name])} AS DOUBLE) {quoted(name)}" for name in columns]
-    cells = rows.selectExpr(*numbers).unpivot([], None, "column_name", "number")
-    listed = rows.sparkSession.sql(f"SELECT explode({text_array(columns)}) AS column_name")
-    return union_all([cells, listed])
-
-
 def sigma_bounds(rows: DataFrame, columns: Sequence[str], factor: float = 6.0) -> DataFrame:
     """Fences at `factor` standard deviations from the mean, and the values that lie beyond."""
-    cells = numeric_cells(rows, columns)
-    moments = aggregate(
-        cells,
-        ["column_name"],
-        "count(number) AS n",
-        "avg(number) AS average",
-        "stddev_samp(number) AS deviation",
-        "min(number) AS min_value",
-        "max(number) AS max_value",
-    )
+    numbers = {name: f"nanvl(double({quoted(name)}), NULL)" for name in columns}
+    functions = {"n": "count", "average": "avg", "deviation": "stddev_samp"}
+    functions |= {"min_value": "min", "max_value": "max"}
+    first_pass = {
+        name: {figure: f"{function}({x})" for figure, function in functions.items()}
+        for name, x in numbers.items()
+    }
+    moments = per_column(rows, first_pass)
     bounds = moments.selectExpr("column_name", "n", *_moments("average", "deviation")).selectExpr(
         "*",
         f"mean - {double(factor)} * std AS lower_bound",
         f"mean + {double(factor)} * std AS upper_bound",
     )
-    # The broadcast side has one row per column.
-    return aggregate(
-        cells.join(F.broadcast(bounds), "column_name"),
-        bounds.columns,
-        "count_if(number < lower_bound OR number > upper_bound) AS n_outside",
-    )
+    second_pass = {}
+    for name, n, *figures in bounds.collect():
+        known, x = dict(zip(bounds.columns[2:], map(double, figures))), numbers[name]
+        outside = f"count_if({x} < {known['lower_bound']} OR {x} > {known['upper_bound']})"
+        second_pass[name] = {"n": f"{n}L", **known, "n_outside": outside}
+    return per_column(rows, second_pass)
 
 
 def _moments(mean: str, deviation: str) -> list[str]:
@@ -143,6 +130,6 @@ def _value_at(position: str) -> str:
     return f"max(if(n > 0 AND present_before <= {position}, number, NULL))"
 
 
-def _interpolate(position: str, value_at) -> str:
+def _interpolate(position: str, value_at: Callable[[str], str]) -> str:
     below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
     return f"({below} + ({above} - {below}) * max({position} - floor({position})))"

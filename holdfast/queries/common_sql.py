@@ -171,4 +171,5 @@ def scored(source: str, dataset: Dataset, versions: str = CURRENT_VERSIONS) -> s
             SELECT * EXCLUDE (owner, fills, lists), [{features}] AS vector
             FROM (SELECT *, {dataset.number} AS owner FROM ({source})) JOIN encoders USING (owner)
         )
-        SELECT * FROM vectors LEFT JOIN ({probabilities("vectors")}) USING (model_version, vector)"""
+        SELECT * FROM vectors
+        LEFT JOIN ({probabilities("vectors")}) USING (model_version, vector)"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.datasets import DATASETS, SHOP, TELCO
+from holdfast.datasets import DATASETS, SHOP, TELCO, Dataset
 from holdfast.operators import correlation, distributions, frequencies, profiling
 from holdfast.operators.frames import union_all
 from holdfast.operators.statistics import sort_values, summarize
@@ -122,7 +124,9 @@ def density_by_class(spark: SparkSession, folder: str, feature: str = "tenure")
     return distributions.kernel_density(counts, [SHOP.label]).drop("column_name")
 
 
-def _counts(spark: SparkSession, folder: str, columns_of) -> DataFrame:
+def _counts(
+    spark: SparkSession, folder: str, columns_of: Callable[[DataFrame, Dataset], list[str]]
+) -> DataFrame:
     return per_dataset(
         spark, folder, lambda rows, d: frequencies.value_counts(rows, columns_of(rows, d))
     )

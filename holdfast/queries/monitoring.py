@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.datasets import DATASETS, SHOP, TELCO, Dataset
@@ -13,7 +16,7 @@ from holdfast.plans import monitoring
 from holdfast.plans.daily_profiles import DailyProfiles
 from holdfast.queries.common import per_dataset
 from holdfast.runtime import checkpoint, scratch_folder, spread
-from holdfast.sources.payloads import log_entries, parse_payloads, read_records, typed_value
+from holdfast.sources.payloads import log_entries, read_records
 from holdfast.sources.tables import read_customers, read_table, write_tables
 from holdfast.tracking.registry import ModelRegistry
 
@@ -99,11 +102,13 @@ def frequent_items(spark: SparkSession, folder: str, top: int = 20) -> DataFrame
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated cardinality and quantiles of every feature in the raw request traffic."""
-    fields = {f"{d.number}:{field.column}": field for d in DATASETS for field in d.feature_fields}
-    values = parse_payloads(_requests(spark, folder), fields.values()).selectExpr(
-        *(f"{typed_value(field)} AS `{name}`" for name, field in fields.items())
-    )
-    return sketches.estimates(sketches.sketch_profile(values, list(fields))).selectExpr(
+    fields = [
+        replace(field, column=f"{dataset.number}:{field.column}")
+        for dataset in DATASETS
+        for field in dataset.feature_fields
+    ]
+    values = read_records(_requests(spark, folder), fields)
+    return sketches.estimates(sketches.sketch_profile(values, values.columns)).selectExpr(
         "bigint(split_part(column_name, ':', 1)) AS dataset",
         "split_part(column_name, ':', 2) AS column_name",
         *("n", "distinct_estimate", "min_value", "q05", "q50", "q95", "max_value"),
@@ -164,7 +169,9 @@ def _job_arguments(spark: SparkSession, folder: str, dataset: Dataset) -> tuple:
     return customers, _log(spark, folder), dataset, registry, scratch_folder(spark, "drift")
 
 
-def _feature_drift(spark: SparkSession, folder: str, columns_of) -> DataFrame:
+def _feature_drift(
+    spark: SparkSession, folder: str, columns_of: Callable[[Dataset], list[str]]
+) -> DataFrame:
     log = _log(spark, folder)
     counts = per_dataset(
         spark, folder, lambda rows, d: monitoring.feature_counts(rows, log, d, columns_of(d))

@@ -43,7 +43,8 @@ def drift_tests(sides: str, dataset: Dataset, key: str = "column_name") -> str:
             WINDOW whole AS (PARTITION BY {key})
         ), statistics AS (
             SELECT {key},
-                   if(column_name IN {dataset.continuous_features}, 'ks', 'chi_square') AS test_name,
+                   if(column_name IN {dataset.continuous_features}, 'ks', 'chi_square')
+                       AS test_name,
                    sum(a)::BIGINT AS n_baseline, sum(b)::BIGINT AS n_current,
                    count(*) FILTER (a + b > 0) AS n_values,
                    CASE WHEN least(n_baseline, n_current) = 0 THEN NULL

@@ -23,7 +23,8 @@ _LOGGED = per_dataset(
 def _answers(versions: str) -> str:
     """The given versions, each with the label and its answer for every customer."""
     answers = per_dataset(
-        lambda d: f"""SELECT model_version, customer_id, {label(d)} AS actual, probability, predicted
+        lambda d: f"""SELECT model_version, customer_id, {label(d)} AS actual,
+                             probability, predicted
                       FROM ({scored(customers(d), d, versions)})"""
     )
     return f"""SELECT * FROM model_versions LEFT JOIN ({answers}) USING (dataset, model_version)

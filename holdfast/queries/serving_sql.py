@@ -36,7 +36,8 @@ _FITS = f"""
                bool_and(kind = 'NULL' OR if(is_text, kind = 'VARCHAR',
                                             kind IN ('BIGINT', 'UBIGINT', 'DOUBLE'))) AS well_typed,
                list(if(is_text, list_position(categories, text) - 1,
-                       coalesce(try_cast(text AS DOUBLE), fill_value)) ORDER BY feature_no) AS vector
+                       coalesce(try_cast(text AS DOUBLE), fill_value))
+                    ORDER BY feature_no) AS vector
         FROM sent JOIN expected USING (key, width)
         GROUP BY payload, model_version, width HAVING count(*) = width
     ), fits AS MATERIALIZED (

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.runtime import local_table
 from holdfast.sources import folders
+from holdfast.sources.tables import read_if_present
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,7 @@ class AppendTable:
     partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        if not folders.exists(self.spark, self.path):
-            return local_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        stored = read_if_present(self.spark, self.path, self.schema)
         return stored.selectExpr(*StructType.fromDDL(self.schema).names)
 
     def unseen(self, rows: DataFrame, within: str = "true") -> DataFrame:

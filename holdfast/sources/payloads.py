@@ -1,84 +1,87 @@
 """Customer records as JSON: strict reading of request bodies, and writing of them.
 
 Only standard JSON objects count. Keys match in exact case, and of a repeated key the last value
-counts. Values are parsed as variants, which keep their JSON type, so that "3" is never taken for 3.
+counts. A string needs a JSON string, a double any number, and a bigint a number within 64 bits
+that is written without fraction or exponent. Anything else reads as null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from holdfast.datasets import DATASETS, Dataset, Field
-from holdfast.functions.literals import case, quoted
+from holdfast.functions.literals import all_of, let, quoted
 from holdfast.functions.values import label_code, present
+from holdfast.operators.frames import compute_once, union_all
 from holdfast.runtime import spread
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
+    " 'columnNameOfCorruptRecord', '_corrupt')"
 )
+# Nothing but white space follows the first closing brace. The first test is a cheap special case.
+_ENDS_AT_FIRST_BRACE = (
+    "octet_length(substring_index(payload, '}', 1)) + 1 = octet_length(payload)"
+    r" OR payload RLIKE r'\A[^}]*+\}[ \t\r\n]*+\z'"
+)
+# How a JSON value that is not a string can begin.
+_NOT_TEXT = ", ".join(str(ord(character)) for character in "-0123456789[ft{")
+# How the names of the variant types that each column type accepts begin.
+_ACCEPTED = {"string": "'STR'", "bigint": "'BIG'", "double": "'BIG', 'DEC', 'DOU'"}
+
 
+def parse_payloads(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a typed column for each field of the `payload` column.
 
-def parse_payloads(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """Parse the `payload` column once.
+    Also adds `is_object`, `has_wrong_type` (one of the fields holds another kind of value) and
+    the top-level `keys`, repeats included, which are null unless the payload is an object.
 
-    Adds `is_object`, the distinct top-level `keys` (null unless it is an object) and one variant
-    column per field, which `json_value` names and `typed_value` reads.
+    Spark's typed parser is quick, but it ignores what trails the object, makes text of any value
+    and keeps an earlier value of a key if a later one does not fit. Its result is used wherever
+    none of that can have happened, and the few other payloads are parsed again with care.
     """
+    # Without this, a repeated key inside a nested value would void the whole payload.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    columns = {field.name: json_value(field) for field in fields}
-    members = "".join(f"{quoted(name)} variant, " for name in columns)
-    schema = f"items array<struct<{members}_seal string>>, corrupt string"
-    # Spark ignores whatever follows the first JSON value. So the payload is parsed as the first of
-    # two array elements; the second, which it cannot forge, is reached only if nothing trails it.
-    seal = "string(xxhash64(payload))"
-    sealed = f"""concat('{{"items":[', payload, ',{{"_seal":', {seal}, '}}]}}')"""
-    is_object = (
-        "coalesce(_parsed.corrupt IS NULL AND get(_parsed.items, 0) IS NOT NULL"
-        f" AND get(_parsed.items, 1)._seal = {seal}, false)"
+    by_name = "".join(f"{quoted(field.name)} {field.type}, " for field in fields)
+    by_column = "".join(f"{quoted(field.column)} {field.type}, " for field in fields)
+    parsed = f"from_json(payload, '{by_name}_seal string, _corrupt string', {_STRICT})"
+    quick = f"CAST({parsed} AS struct<{by_column}_seal string, _corrupt string>) AS _quick"
+
+    values = {field: f"_quick.{quoted(field.column)}" for field in fields}
+    is_plain = all_of(
+        [
+            "_quick._corrupt IS NULL",
+            *(f"(ascii({v}) IN ({_NOT_TEXT})) IS NOT TRUE" for f, v in values.items() if f.is_text),
+            _ENDS_AT_FIRST_BRACE,
+        ]
     )
-    # Filters on the output of a generator stay above it, and so never parse the payload again.
-    record = f"posexplode_outer(if({is_object}, slice(_parsed.items, 1, 1), NULL)) AS (_at, _record)"
-    renamed = f"struct<{''.join(f'{column} variant, ' for column in columns.values())}_seal string>"
-    return (
-        rows.selectExpr("*", f"from_json({sealed}, '{schema}', {_STRICT}) AS _parsed")
-        .selectExpr(*map(quoted, rows.columns), record)
-        .selectExpr(
-            *map(quoted, rows.columns),
-            "_at IS NOT NULL AS is_object",
-            "if(_at IS NULL, NULL, array_distinct(json_object_keys(payload))) AS keys",
-            f"CAST(_record AS {renamed}) AS _record",
-        )
-        .selectExpr("* EXCEPT (_record)", "_record.* EXCEPT (_seal)")
+    record = f"if({is_plain}, {_record(values, 'false')}, {_careful_record(fields)})"
+    return compute_once(rows.selectExpr("*", quick), rows.columns, _record=record).selectExpr(
+        *map(quoted, rows.columns),
+        "_record.*",
+        "_record IS NOT NULL AS is_object",
+        "if(_record IS NULL, NULL, json_object_keys(payload)) AS keys",
     )
 
 
-def json_value(field: Field) -> str:
-    """The variant column of a field. Spark ignores case in names, so capitals are marked."""
-    return quoted("json_" + "".join(f"^{c}" if c.isupper() else c for c in field.name))
-
-
-def typed_value(field: Field, data_type: str | None = None) -> str:
-    """SQL for a field's value; null if it is absent, null or of another JSON type.
-
-    A string needs a JSON string and a double any number. A bigint needs a number within 64 bits
-    that is written without fraction or exponent.
-    """
-    data_type = data_type or field.type
-    accepted = {"string": "'STR'", "bigint": "'BIG'", "double": "'BIG', 'DEC', 'DOU'"}[data_type]
-    kind = f"left(schema_of_variant({json_value(field)}), 3)"
-    return f"if({kind} IN ({accepted}), try_cast({json_value(field)} AS {data_type}), NULL)"
+def read_records(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns and a typed column for each field of the payload."""
+    return parse_payloads(rows, fields).selectExpr(*keep, *(quoted(f.column) for f in fields))
 
 
-def typed_columns(fields: Iterable[Field]) -> list[str]:
-    return [f"{typed_value(field)} AS {field.column}" for field in fields]
+def records_with_key(rows: DataFrame, fields: Sequence[Field], marker: Field) -> DataFrame:
+    """`parse_payloads` for the distinct rows whose payload has the marker's key, with any value."""
+    may_have_it = rf"contains(payload, '\"{marker.name}\"') OR contains(payload, r'\u')"
+    parsed = parse_payloads(rows.where(may_have_it).distinct(), fields)
+    return parsed.where(f"{marker.column} IS NOT NULL OR array_contains(keys, '{marker.name}')")
 
 
-def read_records(rows: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns and a typed column for each field of the payload."""
-    return parse_payloads(rows, fields).selectExpr(*keep, *typed_columns(fields))
+def qualified(dataset: Dataset, field: Field) -> Field:
+    """The field under a column name that no other dataset uses."""
+    return replace(field, column=f"{dataset.name}_{field.column}")
 
 
 def log_entries(
@@ -91,16 +94,12 @@ def log_entries(
 
 def with_customer_id(log: DataFrame) -> DataFrame:
     """Add `customer_id` to log entries of any dataset."""
-    keys = {dataset: dataset.field(dataset.key) for dataset in DATASETS}
-    values = {dataset: typed_value(field) for dataset, field in keys.items()}
-    return _with_value(log, keys.values(), values, "customer_id")
+    return _with_value(log, "customer_id", lambda d: d.key, lambda field: field.column)
 
 
 def with_label(log: DataFrame) -> DataFrame:
     """Add `actual` to log entries of any dataset: the valid label sent along, as 0 or 1."""
-    labels = {dataset: dataset.field(dataset.label) for dataset in DATASETS}
-    values = {dataset: label_code(typed_value(f), f.type) for dataset, f in labels.items()}
-    return _with_value(log, labels.values(), values, "actual")
+    return _with_value(log, "actual", lambda d: d.label, lambda f: label_code(f.column, f.type))
 
 
 def to_payload(dataset: Dataset) -> str:
@@ -109,8 +108,48 @@ def to_payload(dataset: Dataset) -> str:
     return f"to_json(struct({members}), map('ignoreNullFields', 'false'))"
 
 
+def _record(values: dict[Field, str], has_wrong_type: str) -> str:
+    members = "".join(f"{value} AS {quoted(field.column)}, " for field, value in values.items())
+    return f"struct({members}{has_wrong_type} AS has_wrong_type)"
+
+
+def _careful_record(fields: Sequence[Field]) -> str:
+    """Parse the values as variants, which keep their JSON type; null for anything but an object.
+
+    The payload is parsed as the first of two array elements. The second holds its hash, which it
+    cannot forge, and is reached only if nothing trails the payload.
+    """
+    seal = "string(xxhash64(payload))"
+    sealed = f"""concat('{{"items":[', payload, ',{{"_seal":', {seal}, '}}]}}')"""
+    by_name = "".join(f"{quoted(field.name)} variant, " for field in fields)
+    by_column = "".join(f"{quoted(field.column)} variant, " for field in fields)
+    schema = "struct<items array<struct<{}_seal string>>, _corrupt string>"
+    parsed = f"from_json({sealed}, '{schema.format(by_name)}', {_STRICT})"
+
+    values, wrong = {}, ["false"]
+    for field in fields:
+        variant = f"whole.items[0].{quoted(field.column)}"
+        fits = f"left(schema_of_variant({variant}), 3) IN ({_ACCEPTED[field.type]})"
+        values[field] = f"if({fits}, try_cast({variant} AS {field.type}), NULL)"
+        wrong.append(f"NOT ({fits} OR is_variant_null({variant}))")
+    is_object = (
+        "whole._corrupt IS NULL AND get(whole.items, 0) IS NOT NULL"
+        f" AND get(whole.items, 1)._seal = {seal}"
+    )
+    record = _record(values, f"array_max(array({', '.join(wrong)}))")
+    whole = f"CAST({parsed} AS {schema.format(by_column)})"
+    return let("whole", whole, f"if({is_object}, {record}, NULL)")
+
+
 def _with_value(
-    log: DataFrame, fields: Iterable[Field], values: Mapping[Dataset, str], name: str
+    log: DataFrame, name: str, column_of: Callable[[Dataset], str], read: Callable[[Field], str]
 ) -> DataFrame:
-    value = case({f"dataset = {dataset.number}": sql for dataset, sql in values.items()})
-    return parse_payloads(log, fields).selectExpr(*log.columns, f"{value} AS {name}")
+    fields = {d.number: qualified(d, d.field(column_of(d))) for d in DATASETS}
+    # Datasets may declare one key with different types, so each parses its own entries.
+    parts = (
+        parse_payloads(log.where(f"dataset = {number}"), [field]).selectExpr(
+            *log.columns, f"{read(field)} AS {name}"
+        )
+        for number, field in fields.items()
+    )
+    return union_all(parts)

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.datasets import SHOP, TELCO, Dataset
-from holdfast.runtime import run_together
+from holdfast.runtime import local_table, run_together
+from holdfast.sources import folders
 
 SCHEMAS = {
     "shop_customers": SHOP.schema,
@@ -59,6 +60,13 @@ def read_customers(spark: SparkSession, folder: str, dataset: Dataset) -> DataFr
     return read_table(spark, folder, f"{dataset.name}_customers")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table that comes into being with its first rows, and is empty until then."""
+    if not folders.exists(spark, path):
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's result into its output folder, in place of that of an earlier run.
 

@@ -175,7 +175,7 @@ class ModelRegistry:
         run_together(self.spark, writes)
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        """Write the partitions of unlisted versions, over anything that a stopped job left there."""
+        """Write the partitions of unlisted versions, over whatever a stopped job left there."""
         writer = rows.coalesce(1).write.partitionBy("model_version").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.folder, name))
 
