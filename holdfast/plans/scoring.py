@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.datasets import DATASETS, Dataset
+from holdfast.datasets import Dataset
 from holdfast.functions.literals import text
 from holdfast.functions.values import label_code
 from holdfast.operators import metrics
@@ -85,7 +85,7 @@ def ranking_quality(tables: Mapping[Dataset, DataFrame], registry: ModelRegistry
 
 def rescore_log(log: DataFrame, registry: ModelRegistry, output: str) -> DataFrame:
     """Replay the prediction log through the current models, into the table `rescored`."""
-    models = registry.load_all(registry.current_of(DATASETS))
+    models = registry.load_all(registry.current())
     entries = spread(log.selectExpr("log_id", "dataset", "prediction AS old_prediction", "payload"))
     rescored = rescore(entries, models).selectExpr(
         *("log_id", "dataset", "model_version", "old_prediction"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.datasets import DATASETS, SHOP
+from holdfast.datasets import SHOP
 from holdfast.operators.frames import aggregate
 from holdfast.operators.requests import Deployment, admit
 from holdfast.plans.training import publish_trees
@@ -126,7 +126,7 @@ def _serve(
 def _admitted(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct request, with its `n_copies`, checked against the current models."""
     registry = ModelRegistry(spark, folder)
-    signatures = registry.signatures(registry.current_of(DATASETS))
+    signatures = registry.signatures(registry.current())
     requests = read_table(spark, folder, "score_requests").drop("sent_at")
     distinct = aggregate(requests, requests.columns, "count(*) AS n_copies")
     return admit(distinct, [Deployment(*version) for version in signatures.items()])

@@ -20,7 +20,7 @@ from holdfast.runtime import cached, run_together
 from holdfast.sources.incremental import AppendTable, UpsertTable
 from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.job import StreamJob, days_of
-from holdfast.tracking.registry import ModelLoadError, ModelRegistry, Version
+from holdfast.tracking.registry import ModelRegistry, Version
 
 _REQUEST = f"{SCHEMAS['score_requests']}, log_day date"
 _REJECTED = f"{_REQUEST}, reason string"
@@ -50,9 +50,7 @@ class ModelsInService:
             listed = self._registry.versions() if earliest else []
             self._deploy(_in_force_between(listed, earliest, latest))
         elif not self._models:
-            self._deploy(list({v.dataset: v for v in self._registry.versions()}.values()))
-            if not self._models:
-                raise ModelLoadError(f"{self._registry.folder} has no versions")
+            self._deploy(self._registry.current())
 
     def admit(self, requests: DataFrame) -> DataFrame:
         return admit(requests, self._deployments)

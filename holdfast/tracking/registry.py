@@ -85,7 +85,14 @@ class ModelRegistry:
         """The given version of a dataset, or else its current one: the highest."""
         return self._pick(self.versions(), dataset, model_version)
 
+    def current(self) -> list[Version]:
+        """The highest version of each dataset that has one. There must be at least one."""
+        if listed := self.versions():
+            return list({version.dataset: version for version in listed}.values())
+        raise ModelLoadError(f"{self.folder} has no versions")
+
     def current_of(self, datasets: Iterable[Dataset]) -> list[Version]:
+        """The highest version of each given dataset, all of which must have one."""
         listed = self.versions()
         return [self._pick(listed, dataset, None) for dataset in datasets]
 
