@@ -20,7 +20,7 @@ from holdfast.operators.sampling import (
     stratified_folds,
     with_draw,
 )
-from holdfast.runtime import checkpoint, spread
+from holdfast.runtime import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class TrainingSet:
         if dataset.key_is_unique:
             drawn = with_draw(rows, dataset.key, seed)
         else:
-            drawn = checkpoint(with_draw(rows, None, seed))
+            drawn = materialize(with_draw(rows, None, seed))
         if balance:
             split = balanced_split(drawn, dataset.label, test_share)
         else:

@@ -16,6 +16,7 @@ from holdfast.runtime import INLINE_NODES
 
 # Deeper nesting than this would strain the stack of Spark's parser.
 _MAX_INLINE_DEPTH = 24
+_FEW_NODES = 128
 
 # Whole-stage code generation puts a projection into one method. For a large one, that is too long
 # for the JVM to compile to machine code, and runs several times slower. A lambda anywhere in the
@@ -41,7 +42,7 @@ class Node(NamedTuple):
         return self.feature < 0
 
 
-# The root is node 0, and a node comes before its children.
+# The root is node 0. A node comes before its children, and the right child just after the left.
 Tree = tuple[Node, ...]
 
 
@@ -75,6 +76,15 @@ def find_leaves(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
     `nodes` is a tree as an array, one Node per line, and `columns` has one line per feature.
     """
+    if len(nodes) < _FEW_NODES:
+        # Testing every split on whole columns is quicker than picking out each row's own.
+        at, number = np.zeros(columns.shape[1], np.uint8), columns.dtype.type
+        for no, (feature, threshold, left) in enumerate(nodes[:, :3].tolist()):
+            if feature >= 0:
+                goes_right = columns[int(feature)] > number(threshold)
+                at += (at == no).view(np.uint8) * (goes_right.view(np.uint8) + int(left - no))
+        return at.astype(np.intp)
+
     feature, threshold = nodes[:, 0].astype(np.intp), nodes[:, 1]
     children = nodes[:, 2:4].astype(np.intp).ravel()
     n_rows, cells = columns.shape[1], columns.ravel()

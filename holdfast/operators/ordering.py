@@ -12,9 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.frames import aggregate
+from holdfast.operators.frames import aggregate, with_columns
 from holdfast.runtime import WINDOW_ROWS, checkpoint
 
+_MAX_RANGES = 20_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -31,14 +33,12 @@ def running_totals(
     """
     rows = checkpoint(rows)
     if rows.rdd.getNumPartitions() <= 1:
-        # Telling Spark that there is one partition spares the windows a shuffle.
+        # Spark found the rows few enough for one partition. Saying so spares the windows a shuffle.
         rows = rows.coalesce(1)
-    if rows.count() > WINDOW_ROWS.of(rows.sparkSession):
-        return _totals_by_ranges(rows, by, order, weights, previous)
-    columns = _window_totals(by, order, weights)
-    if previous:
-        columns.append(f"lag({previous}) OVER ({_window(by, order)}) AS previous_{previous}")
-    return rows.selectExpr("*", *columns)
+    elif (n_rows := rows.count()) > (limit := WINDOW_ROWS.of(rows.sparkSession)):
+        n_ranges = max(min(n_rows // limit + 1, _MAX_RANGES), rows.rdd.getNumPartitions())
+        return _totals_by_ranges(rows, n_ranges, by, order, weights, previous)
+    return rows.selectExpr("*", *_window_totals(by, order, weights, previous))
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -50,7 +50,8 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """Keep the first `n` rows of each group and number them in `place`.
 
-    Spark applies the limit in every task before the shuffle, so groups may be of any size.
+    For an `n` of up to 1,000, Spark applies the limit in every task before the shuffle, so groups
+    may be of any size. Beyond that, filter the result of `number_rows`.
     """
     place = f"row_number() OVER ({_window(by, order)}) AS place"
     return rows.selectExpr("*", place).where(f"place <= {n}")
@@ -64,45 +65,54 @@ def first_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
 def _totals_by_ranges(
     rows: DataFrame,
+    n_ranges: int,
     by: Sequence[str],
     order: Sequence[str],
     weights: Mapping[str, str],
     previous: str | None,
 ) -> DataFrame:
     # Range bounds come from a sample. The checkpoint pins them for the two readers below.
-    ranges = rows.repartitionByRange(*map(F.expr, [*by, *order]))
+    ranges = rows.repartitionByRange(n_ranges, *map(F.expr, [*by, *order]))
     ranges = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
     part = [*by, "_range"]
+    within = ranges.repartitionById(n_ranges, "_range").selectExpr(
+        "*", *_window_totals(part, order, weights, previous)
+    )
 
     subtotals = [f"sum({weight}) AS _{name}" for name, weight in weights.items()]
-    carried = _window_totals(by, ["_range"], {f"_{name}": f"_{name}" for name in weights})
-    columns = []
-    for name, weight in weights.items():
-        columns.append(f"_{name}_before + {_sum_before(weight, part, order)} AS {name}_before")
-        columns.append(f"_{name}_total AS {name}_total")
+    corrected = {}
+    for name in weights:
+        corrected[f"{name}_before"] = f"{name}_before + coalesce(_{name}_before, 0)"
+        corrected[f"{name}_total"] = f"coalesce(_{name}_total, {name}_total)"
     if previous:
         subtotals.append(f"max({previous}) AS _last")
-        carried.append(f"lag(_last) OVER ({_window(by, ['_range'])}) AS _previous")
-        within = f"lag({previous}) OVER ({_window(part, order)})"
-        columns.append(f"coalesce({within}, _previous) AS previous_{previous}")
-
-    offsets = aggregate(ranges, part, *subtotals).selectExpr(*part, *carried)
-    return ranges.join(offsets, part).selectExpr(*rows.columns, *columns)
-
-
-def _window_totals(by: Sequence[str], order: Sequence[str], weights: Mapping[str, str]) -> list:
+        corrected[f"previous_{previous}"] = f"coalesce(previous_{previous}, previous__last)"
+    carried = {f"_{name}": f"_{name}" for name in weights}
+    across = aggregate(ranges, part, *subtotals).selectExpr(
+        *part,
+        *_window_totals(by, ["_range"], carried, previous and "_last"),
+        f"count(*) OVER ({_window(by, [])}) AS _n_parts",
+    )
+    # Only groups that a bound cuts need correcting, which is at most two rows per range.
+    joined = within.join(F.broadcast(across.where("_n_parts > 1")), part, "left")
+    return with_columns(joined, **corrected).selectExpr(*within.columns).drop("_range")
+
+
+def _window_totals(
+    by: Sequence[str], order: Sequence[str], weights: Mapping[str, str], previous: str | None
+) -> list[str]:
+    # With the same partitioning and order, both frames are computed by one window operator.
+    earlier = f"{_window(by, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    whole = f"{_window(by, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     columns = []
     for name, weight in weights.items():
-        columns.append(f"{_sum_before(weight, by, order)} AS {name}_before")
-        columns.append(f"sum({weight}) OVER ({_window(by, [])}) AS {name}_total")
+        columns.append(f"coalesce(sum({weight}) OVER ({earlier}), 0) AS {name}_before")
+        columns.append(f"sum({weight}) OVER ({whole}) AS {name}_total")
+    if previous:
+        columns.append(f"lag({previous}) OVER ({_window(by, order)}) AS previous_{previous}")
     return columns
 
 
-def _sum_before(weight: str, by: Sequence[str], order: Sequence[str]) -> str:
-    frame = f"{_window(by, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"coalesce(sum({weight}) OVER ({frame}), 0)"
-
-
 def _window(by: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(by)} " if by else ""
     return partition + (f"ORDER BY {', '.join(order)}" if order else "")

@@ -48,13 +48,18 @@ def with_draw(rows: DataFrame, key: str | None, seed: int = DEFAULT_SEED) -> Dat
     if key is not None:
         return rows.selectExpr("*", f"{draw(seed, 'order', quoted(key))} AS draw")
     columns = [quoted(name) for name in rows.columns]
-    content = f"to_json(struct({', '.join(columns)}))"
+    # Unlike the hash of the columns themselves, that of their JSON tells which of them are null.
+    distinct = aggregate(rows, columns, "count(*) AS _copies").selectExpr(
+        "*",
+        f"xxhash64(to_json(struct({', '.join(columns)}))) AS _content",
+        f"explode(sequence(1L, _copies, {_COPIES_PER_TASK}L)) AS _first",
+    )
+    further_runs = distinct.where(f"_copies > {_COPIES_PER_TASK} AND _first > 1")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     last_copy = f"least(_first + {_COPIES_PER_TASK - 1}, _copies)"
     return (
-        aggregate(rows, columns, "count(*) AS _copies")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_TASK}L)) AS _first")
-        .selectExpr("*", f"xxhash64({content}) AS _content")
-        .repartition("_content", "_first")
+        distinct.where("_first = 1")
+        .union(further_runs.repartition(tasks, "_content", "_first"))
         .selectExpr("*", f"explode(sequence(_first, {last_copy})) AS _copy")
         .selectExpr(*columns, f"{draw(seed, 'order', '_content', '_copy')} AS draw")
     )

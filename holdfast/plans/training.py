@@ -13,7 +13,7 @@ from holdfast.learning.examples import TrainingSet
 from holdfast.learning.mllib import fit_decision_tree
 from holdfast.operators.metrics import classification_report, confusion_counts, with_accuracy
 from holdfast.plans.sweep import Sweep, SweepResult, run_sweep
-from holdfast.runtime import cached, run_together, scratch_folder
+from holdfast.runtime import cached, materialize, run_together
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.tables import write_table, write_tables
 from holdfast.tracking.registry import ModelRegistry, Submission, Version
@@ -90,10 +90,9 @@ def _admit(deliveries: Deliveries, folder: str) -> DataFrame:
     if not deliveries.are_files:
         write_table(records.where("outcome <> 'ok'"), folder, "quarantine")
         return deliveries.records().select(*columns)
-    parsed = scratch_folder(deliveries.spark, "parsed")
     with cached(records):
         writes = [
-            partial(write_table, records.where("outcome = 'ok'").select(*columns), parsed, "rows"),
+            partial(materialize, records.where("outcome = 'ok'").select(*columns)),
             partial(write_table, records.where("outcome <> 'ok'"), folder, "quarantine"),
         ]
         return run_together(deliveries.spark, writes)[0]

@@ -12,7 +12,8 @@ from holdfast.operators.sketches import estimate_cleaning_statistics
 from holdfast.plans import preparation
 from holdfast.queries.common import per_dataset, shop_workbooks, telco_files
 from holdfast.runtime import scratch_folder
-from holdfast.sources.tables import read_customers
+from holdfast.sources.deliveries import Deliveries
+from holdfast.sources.tables import read_customers, table_path
 from holdfast.tracking.registry import ModelRegistry
 
 
@@ -28,6 +29,13 @@ def prepare_telco_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.prepare_dataset(deliveries, output, remove_outliers=True)["training"]
 
 
+def preprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric training table that the shop's typed table gives, without tenure outliers."""
+    customers = Deliveries(spark, SHOP, table_path(folder, "shop_customers"))
+    output = scratch_folder(spark, "prepare")
+    return preparation.prepare_dataset(customers, output, remove_outliers=True)["training"]
+
+
 def label_to_binary(spark: SparkSession, folder: str) -> DataFrame:
     """The telco label as 0 or 1, beside its text. Other spellings are marked, never guessed."""
     labels = read_customers(spark, folder, TELCO).selectExpr(

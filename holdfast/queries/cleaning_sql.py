@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `holdfast.queries.cleaning`."""
 
-from holdfast.datasets import SHOP, TELCO
+from holdfast.datasets import SHOP, TELCO, Dataset
 from holdfast.queries.common_sql import (
     cells,
     customers,
@@ -19,15 +19,21 @@ _NUMBERS = per_dataset(
     lambda d: union([cells(customers(d), d, d.numeric_features), names(d.numeric_features)])
 )
 
-_TELCO_INLIERS = f"""
-    SELECT * FROM (
-        SELECT * REPLACE ({", ".join(f"{filled(c)} AS {c}" for c in TELCO.numeric_features)})
-        FROM ({CSV_SCAN}) WHERE churn IN ('No', 'Yes') AND {text_is_complete(TELCO)}
-    ) QUALIFY {is_inlier("tenure")}"""
 
-PREPARE_TELCO_DATASET = f"""
-    SELECT customer_id, {", ".join(TELCO.features)}, {label(TELCO)} AS churn
-    FROM ({encoded(_TELCO_INLIERS, TELCO)})"""
+def _prepared(source: str, dataset: Dataset) -> str:
+    gaps = ", ".join(f"{filled(column)} AS {column}" for column in dataset.numeric_features)
+    inliers = f"""
+        SELECT * FROM (
+            SELECT * REPLACE ({gaps}, {label(dataset)} AS churn) FROM ({source})
+            WHERE {label(dataset)} IS NOT NULL AND {text_is_complete(dataset)}
+        ) QUALIFY {is_inlier("tenure")}"""
+    columns = (column for column in dataset.columns if column != "updated_at")
+    return f"SELECT {', '.join(columns)} FROM ({encoded(inliers, dataset)})"
+
+
+PREPARE_TELCO_DATASET = _prepared(CSV_SCAN, TELCO)
+
+PREPROCESS = _prepared(customers(SHOP), SHOP)
 
 LABEL_TO_BINARY = f"""
     SELECT updated_at, customer_id, churn AS churn_text, {label(TELCO)} AS churn,

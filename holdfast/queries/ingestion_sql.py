@@ -4,6 +4,7 @@ from holdfast.datasets import SHOP, TELCO
 from holdfast.queries.common_sql import customers, entries, members, with_fields
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
+_HEADER = ",".join(f'({name}|"{name}")' for name in TELCO.header)
 _IS_INTEGER = "(regexp_full_match({0}, '-?[0-9]+') AND try_cast({0} AS BIGINT) IS NOT NULL)"
 _IS_DECIMAL = r"regexp_full_match({0}, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')"
 _HAS_TYPE = {"bigint": _IS_INTEGER, "double": _IS_DECIMAL, "string": "true"}
@@ -11,8 +12,9 @@ _HAS_TYPE = {"bigint": _IS_INTEGER, "double": _IS_DECIMAL, "string": "true"}
 _LINES = rf"""
     WITH files AS (
         SELECT file_id,
-               string_split_regex(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS texts,
-               texts[1] = '{",".join(TELCO.header)}' AS has_header
+               string_split_regex(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n|\r$')
+                   AS texts,
+               regexp_full_match(texts[1], '{_HEADER}') AS has_header
         FROM telco_files
     ), lines AS (
         SELECT file_id, CASE WHEN regexp_full_match(line || ',', '(({_FIELD}),)*') THEN [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.datasets import DATASETS, SHOP, TELCO, Dataset
 from holdfast.operators import drift, frequencies, sketches
+from holdfast.operators.cleaning import nan_to_null
 from holdfast.operators.distributions import histogram
 from holdfast.operators.frames import aggregate
 from holdfast.operators.frequencies import value_counts
@@ -43,6 +44,13 @@ def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.selectExpr("column_name", *sides, "statistic", "category")
 
 
+def drift_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """What the log is compared with: the shop table with predictions in place of its labels."""
+    registry = ModelRegistry(spark, folder)
+    customers = nan_to_null(read_customers(spark, folder, SHOP).drop(SHOP.label))
+    return registry.load(registry.find(SHOP)).score(customers).drop("probability")
+
+
 def numeric_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of every continuous feature of both datasets."""
     report = _feature_drift(spark, folder, lambda dataset: dataset.continuous_features)

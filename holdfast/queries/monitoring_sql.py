@@ -73,6 +73,10 @@ def _sides(dataset: Dataset, columns: Sequence[str]) -> str:
     )
 
 
+DRIFT_BASELINE = f"""
+    SELECT customer_id, {", ".join(SHOP.features)}, predicted AS prediction
+    FROM ({scored(customers(SHOP), SHOP)})"""
+
 NUMERIC_DRIFT = f"""
     SELECT dataset, column_name, n_baseline, n_current, statistic, p_value, category
     FROM ({per_dataset(lambda d: drift_tests(_sides(d, d.continuous_features), d))})"""

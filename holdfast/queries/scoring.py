@@ -70,14 +70,19 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.classification_report(counts, ["dataset"])
 
 
+def log_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The accuracy and balanced accuracy of all of each dataset's logged predictions."""
+    return _accuracy(spark, folder)
+
+
 def daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy and balanced accuracy of the logged predictions, day by day."""
-    return _accuracy_by(spark, folder, "to_date(logged_at)", "log_day")
+    return _accuracy(spark, folder, log_day="to_date(logged_at)")
 
 
 def caller_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy and balanced accuracy of the logged predictions for each calling system."""
-    return _accuracy_by(spark, folder, "caller_id", "caller_id")
+    return _accuracy(spark, folder, caller_id="caller_id")
 
 
 def _labelled_log(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -85,8 +90,8 @@ def _labelled_log(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     return with_label(spread(log.selectExpr("dataset", "prediction", "payload", *keep)))
 
 
-def _accuracy_by(spark: SparkSession, folder: str, group: str, name: str) -> DataFrame:
-    entries = _labelled_log(spark, folder, f"{group} AS {name}")
-    counts = metrics.confusion_counts(entries, "actual", ["dataset", name])
+def _accuracy(spark: SparkSession, folder: str, **by: str) -> DataFrame:
+    entries = _labelled_log(spark, folder, *(f"{group} AS {name}" for name, group in by.items()))
+    counts = metrics.confusion_counts(entries, "actual", ["dataset", *by])
     measured = metrics.with_accuracy(counts).where("n_evaluated > 0")
-    return measured.selectExpr("dataset", name, "n_evaluated AS n_labelled", *_ACCURACIES)
+    return measured.selectExpr("dataset", *by, "n_evaluated AS n_labelled", *_ACCURACIES)

@@ -12,7 +12,7 @@ from holdfast.operators.frames import aggregate
 from holdfast.operators.requests import Deployment, admit
 from holdfast.plans.training import publish_trees
 from holdfast.queries.common import customer_tables
-from holdfast.runtime import scratch_folder
+from holdfast.runtime import scratch_folder, spread
 from holdfast.sources.tables import read_customers, read_table, table_path
 from holdfast.streaming import log, serving
 from holdfast.tracking.registry import ModelRegistry
@@ -127,6 +127,7 @@ def _admitted(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct request, with its `n_copies`, checked against the current models."""
     registry = ModelRegistry(spark, folder)
     signatures = registry.signatures(registry.current())
-    requests = read_table(spark, folder, "score_requests").drop("sent_at")
-    distinct = aggregate(requests, requests.columns, "count(*) AS n_copies")
-    return admit(distinct, [Deployment(*version) for version in signatures.items()])
+    requests = spread(read_table(spark, folder, "score_requests").drop("sent_at"))
+    admitted = admit(requests, [Deployment(*version) for version in signatures.items()])
+    request = ["request_id", "caller_id", "endpoint", "dataset", "fell_back", "reason"]
+    return aggregate(admitted, request, "count(*) AS n_copies")

@@ -32,6 +32,8 @@ class Limit:
 
 # Pre-aggregated rows that one window may sort; longer tables are sorted by ranges.
 WINDOW_ROWS = Limit("spark.holdfast.windowRows", 250_000)
+# Rows that may be broadcast in a join; longer tables are shuffled.
+BROADCAST_ROWS = Limit("spark.holdfast.broadcastRows", 200_000)
 # Categories that may be written into a plan; larger vocabularies are joined.
 INLINE_CATEGORIES = Limit("spark.holdfast.inlineCategories", 1_000)
 # Tree nodes that may be compiled into a plan; larger models are walked in Arrow batches.
@@ -79,6 +81,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: for long tables whose readers need only some columns."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(checkpointed: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcasting, if counting its rows shows that this is safe."""
+    is_small = checkpointed.count() <= BROADCAST_ROWS.of(checkpointed.sparkSession)
+    return checkpointed.hint("broadcast" if is_small else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""
@@ -92,10 +107,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give CPU-heavy work on a small scan one partition per core.
 
-    A scan that has that many partitions already, as every large one does, is not shuffled.
+    A scan that keeps most cores busy already, as every large one does, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -29,6 +29,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the first data file at or under `path` is a Parquet file."""
     file_system, location = _resolve(spark, path)

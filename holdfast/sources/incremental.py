@@ -37,15 +37,25 @@ class AppendTable:
         stored = read_if_present(self.spark, self.path, self.schema)
         return stored.selectExpr(*StructType.fromDDL(self.schema).names)
 
-    def unseen(self, rows: DataFrame, within: str = "true") -> DataFrame:
-        """The rows whose key is not stored yet. `within` limits the partitions to look in."""
-        if not folders.exists(self.spark, self.path):
+    def unseen(self, rows: DataFrame, **partitions: Sequence) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        `partitions` gives the values of partition columns under which the keys could be. No other
+        folder is read, or even listed.
+        """
+        levels = [
+            f"{name}={{{','.join(map(str, partitions[name]))}}}" if name in partitions else "*=*"
+            for name in self.partition_by
+        ]
+        found = folders.matching(self.spark, "/".join([self.path, *levels]))
+        if not found:
             return rows
-        return rows.join(self.read().where(within).select(*self.key), list(self.key), "left_anti")
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found)
+        return rows.join(stored.select(*self.key), list(self.key), "left_anti")
 
-    def append(self, rows: DataFrame, within: str = "true") -> None:
+    def append(self, rows: DataFrame, **partitions: Sequence) -> None:
         """Add the `unseen` rows. `rows` must not repeat a key."""
-        self.append_new(self.unseen(rows, within))
+        self.append_new(self.unseen(rows, **partitions))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add rows whose keys are known not to be stored."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
+from datetime import date
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,7 @@ class StreamJob(ABC):
         """Store one micro-batch. After a stop, Spark offers the last one a second time."""
 
 
-def days_of(rows: DataFrame, day: str) -> str:
-    """A filter for the days that occur in a column, with which a lookup skips all other days."""
-    found = collect_bounded(rows.select(day).distinct(), _MAX_DAYS, "days in one batch")
-    listed = ", ".join(f"DATE '{row[0]}'" for row in found)
-    return f"{day} IN ({listed})" if found else "false"
+def days_of(rows: DataFrame, timestamp: str) -> list[date]:
+    """The days on which a batch has rows. Lookups in stored tables skip all other days."""
+    days = rows.selectExpr(f"to_date({timestamp})").distinct()
+    return [row[0] for row in collect_bounded(days, _MAX_DAYS, "days in one batch")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.datasets import Dataset
 from holdfast.operators.drift import discrete_drift_by_group
@@ -35,8 +36,8 @@ class LogArchive(_LogJob):
         self.log = AppendTable(spark, f"{output}/log", schema, ["log_id"], ["dataset", "log_day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = batch.selectExpr("*", _DAY)
-        self.log.append(entries.distinct(), days_of(entries, "log_day"))
+        entries = batch.distinct().selectExpr("*", _DAY)
+        self.log.append(entries, log_day=days_of(batch, "logged_at"))
 
     def daily_volume(self) -> DataFrame:
         return aggregate(
@@ -122,7 +123,7 @@ class DailyDrift(_LogJob):
         features = self._dataset.discrete_features
         entries = log_entries(batch, self._dataset, features, keep=[_DAY])
         self._counts.merge(value_counts(entries, features, ["log_day"]), batch_id)
-        touched = self._counts.read().where(days_of(batch.selectExpr(_DAY), "log_day"))
+        touched = self._counts.read().where(F.col("log_day").isin(days_of(batch, "logged_at")))
         verdicts = discrete_drift_by_group(self._baseline, touched, "log_day")
         self._verdicts.merge(verdicts.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 

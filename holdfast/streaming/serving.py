@@ -6,8 +6,8 @@ recognised by a lookup in the stored output of that one day, at any distance in
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,13 @@ from holdfast.functions.values import hour_start
 from holdfast.learning.model import Model
 from holdfast.operators.frames import aggregate, union_all
 from holdfast.operators.requests import Deployment, admit, answer, route
-from holdfast.runtime import cached, run_together
+from holdfast.runtime import cached, run_together, spread
 from holdfast.sources.incremental import AppendTable, UpsertTable
 from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.job import StreamJob, days_of
 from holdfast.tracking.registry import ModelRegistry, Version
 
+_DAY = "to_date(sent_at) AS log_day"
 _REQUEST = f"{SCHEMAS['score_requests']}, log_day date"
 _REJECTED = f"{_REQUEST}, reason string"
 # The columns of the prediction log, so that the monitoring jobs can read it, and a few more.
@@ -43,20 +44,17 @@ class ModelsInService:
         self._deployments: list[Deployment] = []
         self._models: dict[int, Model] = {}
 
-    def prepare_for(self, batch: DataFrame) -> None:
-        """Bring in the versions that a batch of requests needs, and let go of the others."""
+    def admit(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
+        """`admit` requests that were sent on the given days."""
         if self._refresh:
-            earliest, latest = batch.selectExpr("min(sent_at)", "max(sent_at)").first()
-            listed = self._registry.versions() if earliest else []
-            self._deploy(_in_force_between(listed, earliest, latest))
+            self._deploy(_in_force_on(self._registry.versions(), days))
         elif not self._models:
             self._deploy(self._registry.current())
-
-    def admit(self, requests: DataFrame) -> DataFrame:
         return admit(requests, self._deployments)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        return answer(self.admit(requests), self._models)
+    def answer(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
+        admitted = self.admit(requests, days)
+        return answer(admitted, self._models)
 
     def _deploy(self, versions: list[Version]) -> None:
         unloaded = [version for version in versions if version.model_version not in self._models]
@@ -71,20 +69,6 @@ class ModelsInService:
 class _RequestJob(StreamJob):
     source_table = "score_requests"
 
-    def __init__(self, spark: SparkSession, output: str, models: ModelsInService | None) -> None:
-        super().__init__(spark, output)
-        self._models = models
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._models is not None:
-            self._models.prepare_for(batch)
-        dated = batch.selectExpr("*", "to_date(sent_at) AS log_day")
-        self.handle(dated.distinct(), days_of(dated, "log_day"), batch_id)
-
-    @abstractmethod
-    def handle(self, requests: DataFrame, days: str, batch_id: int) -> None:
-        """Store the distinct requests of a batch, some of which earlier batches may have had."""
-
     def _table(self, name: str, schema: str, *partition_by: str) -> AppendTable:
         path = f"{self.output}/{name}"
         return AppendTable(self.spark, path, schema, ["request_id"], [*partition_by, "log_day"])
@@ -96,14 +80,17 @@ class ScoringService(_RequestJob):
     def __init__(
         self, spark: SparkSession, registry: ModelRegistry, output: str, refresh: bool = False
     ) -> None:
-        super().__init__(spark, output, ModelsInService(registry, refresh))
+        super().__init__(spark, output)
+        self._models = ModelsInService(registry, refresh)
         self.log = self._table("log", _ANSWERED, "dataset")
         self.rejects = self._table("rejects", _REJECTED)
 
-    def handle(self, requests: DataFrame, days: str, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        days, fresh = days_of(batch, "sent_at"), batch.distinct().selectExpr("*", _DAY)
         # Both tables are consulted, since a newer model might accept what an older one rejected.
-        fresh = self.rejects.unseen(self.log.unseen(requests, days), days)
-        with cached(self._models.answer(fresh)) as answers:
+        for table in (self.log, self.rejects):
+            fresh = table.unseen(fresh, log_day=days)
+        with cached(self._models.answer(fresh, days)) as answers:
             scored = answers.where("reason IS NULL").selectExpr(
                 "*", "string(request_id) AS log_id", "sent_at AS logged_at"
             )
@@ -123,29 +110,35 @@ class RequestRouter(_RequestJob):
     """Lays the requests out in `routed`, by the dataset of their first choice."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output, None)
+        super().__init__(spark, output)
         self.routed = self._table("routed", f"{_REQUEST}, n_keys int, dataset bigint", "dataset")
 
-    def handle(self, requests: DataFrame, days: str, batch_id: int) -> None:
-        self.routed.append_new(route(self.routed.unseen(requests, days)))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        requests = batch.distinct().selectExpr("*", _DAY)
+        fresh = self.routed.unseen(requests, log_day=days_of(batch, "sent_at"))
+        self.routed.append_new(route(fresh))
 
 
 class RejectCollector(_RequestJob):
     """Collects in `rejects` the requests that fit no current model, without scoring the others."""
 
     def __init__(self, spark: SparkSession, registry: ModelRegistry, output: str) -> None:
-        super().__init__(spark, output, ModelsInService(registry))
+        super().__init__(spark, output)
+        self._models = ModelsInService(registry)
         self.rejects = self._table("rejects", _REJECTED)
 
-    def handle(self, requests: DataFrame, days: str, batch_id: int) -> None:
-        self.rejects.append(self._models.admit(requests).where("reason IS NOT NULL"), days)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        days, requests = days_of(batch, "sent_at"), spread(batch).selectExpr("*", _DAY)
+        rejected = self._models.admit(requests, days).where("reason IS NOT NULL")
+        self.rejects.append(rejected.select(*requests.columns, "reason").distinct(), log_day=days)
 
 
 class HourlyTraffic(_RequestJob):
     """Counts requests and predicted leavers by hour and dataset. Dataset 0 is the rejected ones."""
 
     def __init__(self, spark: SparkSession, registry: ModelRegistry, output: str) -> None:
-        super().__init__(spark, output, ModelsInService(registry))
+        super().__init__(spark, output)
+        self._models = ModelsInService(registry)
         self._counted = self._table("counted", "request_id bigint, log_day date")
         sums = ("sum(n_requests) AS n_requests", "sum(n_churn) AS n_churn")
         self._hours = UpsertTable(
@@ -155,28 +148,26 @@ class HourlyTraffic(_RequestJob):
             lambda rows: aggregate(rows, ["hour_start", "dataset"], *sums),
         )
 
-    def handle(self, requests: DataFrame, days: str, batch_id: int) -> None:
-        fresh = self._counted.unseen(requests, days)
-        counts = self._models.answer(fresh).selectExpr(
-            f"{hour_start('sent_at')} AS hour_start",
-            "coalesce(dataset, 0) AS dataset",
-            "1L AS n_requests",
-            "prediction AS n_churn",
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        days = days_of(batch, "sent_at")
+        # Copies are removed after scoring, so that no payload has to be shuffled.
+        answers = self._models.answer(spread(batch), days).selectExpr(
+            *("request_id", _DAY, f"{hour_start('sent_at')} AS hour_start"),
+            *("coalesce(dataset, 0) AS dataset", "1L AS n_requests", "prediction AS n_churn"),
         )
-        # In this order, a replay either counts the same requests or only completes their ids.
-        self._hours.merge(counts, batch_id)
-        self._counted.append_new(fresh)
+        with cached(self._counted.unseen(answers.distinct(), log_day=days)) as fresh:
+            # In this order, a replay either counts the same requests or only completes their ids.
+            self._hours.merge(fresh, batch_id)
+            self._counted.append_new(fresh)
 
     def read(self) -> DataFrame:
         return self._hours.read().selectExpr("*", "n_churn / n_requests AS churn_share")
 
 
-def _in_force_between(listed: list[Version], earliest: datetime, latest: datetime) -> list[Version]:
-    """The versions that a request sent within the span may get."""
-    at_start = {v.dataset: v.model_version for v in listed if v.created_at <= earliest}
-    return [
-        version
-        for version in listed
-        if version.created_at <= latest
-        and version.model_version >= at_start.get(version.dataset, version.model_version)
-    ]
+def _in_force_on(listed: Sequence[Version], days: Sequence[date]) -> list[Version]:
+    """The versions with which one of the days began, and those that appeared during one."""
+    needed = set()
+    for day in days:
+        needed.update({v.dataset: v for v in listed if v.created_at.date() < day}.values())
+        needed.update(v for v in listed if v.created_at.date() == day)
+    return sorted(needed)

@@ -20,6 +20,7 @@ from holdfast.sources.tables import SCHEMAS
 
 NAN = float("nan")
 TELCO_HEADER = ",".join(TELCO.header)
+QUOTED_TELCO_HEADER = ",".join(f'"{name}"' for name in TELCO.header)
 TELCO_LINE = "202407,1,F,No,Yes,12,Yes,No,Yes,No,50.5,600.25,No"
 
 _SHOP_VALUES = (1, 0, 4.0, "Desktop", 1, 12.0, "Bank Card", "F", 3.0, 3, "Apparel", 3, "Wed", 4, 0)

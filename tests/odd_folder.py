@@ -10,6 +10,7 @@ from holdfast.datasets import SHOP, TELCO
 from holdfast.sources.tables import SCHEMAS, table_path
 from tests.builders import (
     NAN,
+    QUOTED_TELCO_HEADER,
     TELCO_HEADER,
     TELCO_LINE,
     entry,
@@ -94,6 +95,7 @@ def _telco_files() -> list[dict]:
     texts = [
         "\n".join([TELCO_HEADER, *lines]),
         "\N{BYTE ORDER MARK}" + "\r\n".join([TELCO_HEADER, *lines, ""]),
+        f"{QUOTED_TELCO_HEADER}\r\n{TELCO_LINE}\r",
         TELCO_HEADER,
         "",
         f"\n{TELCO_HEADER}\n{TELCO_LINE}",
