@@ -1,8 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.learning import histograms
+from holdfast.learning import boosting_search, histograms
 from holdfast.learning.boosting_search import search_boosting
 from holdfast.learning.exact import TreeSpec, grow_exact_trees
 from holdfast.learning.forest_search import search_forests
@@ -104,7 +106,7 @@ def test_every_boosted_candidate_scores_as_if_grown_alone(validation, monkeypatc
     monkeypatch.setattr(histograms, "_DIRECT_MERGE_BYTES", 200_000)
     grid = {"n_estimators": (1, 3), "eta": (0.1, 0.9), "gamma": (0, 3), "max_depth": (1, 2)}
     grid |= {"min_child_weight": (0, 6), "max_delta_step": (0, 1), "lambda": (0, 2)}
-    search = search_boosting(validation, grid, keep_share=1)
+    search = search_boosting(replace(validation, exhaustive=True), grid)
 
     assert len(search.candidates) == 128 and not search.stopped_after
     for no, candidate in enumerate(search.candidates):
@@ -114,9 +116,11 @@ def test_every_boosted_candidate_scores_as_if_grown_alone(validation, monkeypatc
         assert _leaf_sums(search.refit([no])[0]) == pytest.approx(margins[2], abs=1e-5)
 
 
-def test_halving_keeps_the_strongest_of_each_pace(validation):
+def test_halving_keeps_the_strongest_of_each_pace(validation, monkeypatch):
+    monkeypatch.setattr(boosting_search, "_FINALISTS", 2)
+    monkeypatch.setattr(boosting_search, "_KEEP_SHARE", 0.5)
     grid = {"n_estimators": (3,), "eta": (0.1, 0.4), "max_depth": (1,), "lambda": (900, 300, 90, 1)}
-    search = search_boosting(validation, grid, keep_share=0.5)
+    search = search_boosting(validation, grid)
     assert search.stopped_after == {0: 1, 1: 1, 2: 2, 4: 1, 5: 1, 6: 2}
     assert search.best("roc_auc") in (3, 7)
 
