@@ -27,9 +27,11 @@ from holdfast.plans import (
 )
 from holdfast.plans.daily_profiles import DailyProfiles
 from holdfast.plans.sweep import Sweep
+from holdfast.queries.catalog import all_queries
 from holdfast.runtime import build_session
+from holdfast.sources.csv_files import export_customers
 from holdfast.sources.deliveries import Deliveries
-from holdfast.sources.tables import SCHEMAS, read_if_present, read_table
+from holdfast.sources.tables import SCHEMAS, read_if_present, read_table, write_table
 from holdfast.streaming import log as log_jobs
 from holdfast.streaming import serving
 from holdfast.streaming.job import StreamJob
@@ -49,6 +51,9 @@ _OPTIONS = {
     "workspace": {"required": True, "help": "the folder with the runs and the registry"},
     "job-id": {"required": True, "help": "names this job; give it again to resume after a stop"},
     "source": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "data": {"required": True, "help": "a folder with the tables, each as NAME.parquet"},
+    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
+    "format": {"choices": ("csv", "json"), "default": "csv"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of catching up"},
     "max-files": {"type": int, "help": "the most files in one micro-batch"},
     "refresh": {"action": "store_true", "help": "take up new model versions while running"},
@@ -88,6 +93,23 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return quarantine.groupBy("outcome", "reason").count()
 
 
+@_command("dataset input output format")
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write customers as CSV files, or as request bodies with one JSON object per line."""
+    customers = _customers(spark, args)
+    if args.format == "json":
+        return ingestion.export_payloads(customers, args.dataset, args.output).groupBy().count()
+    return export_customers(customers, args.dataset, args.output, "data_csv").groupBy().count()
+
+
+@_command("dataset input output")
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a monthly extract into the table of each customer's newest record."""
+    latest = ingestion.LatestRecords(spark, args.dataset, f"{args.output}/latest_records")
+    latest.merge(_customers(spark, args))
+    return latest.read().groupBy("updated_at").count()
+
+
 @_command("dataset input output remove-outliers")
 def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and encode customers into a numeric training table."""
@@ -195,6 +217,18 @@ def serve(spark: SparkSession, args: Namespace) -> StreamJob:
     return serving.ScoringService(spark, _registry(spark, args), args.output, args.refresh)
 
 
+@_command(_STREAM_OPTIONS)
+def route(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Stream: lay scoring requests out by the model that they are meant for."""
+    return serving.RequestRouter(spark, args.output)
+
+
+@_command(f"{_STREAM_OPTIONS} registry")
+def collect_rejects(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Stream: collect the requests that no model accepts."""
+    return serving.RejectCollector(spark, _registry(spark, args), args.output)
+
+
 @_command(f"{_STREAM_OPTIONS} registry")
 def hourly_traffic(spark: SparkSession, args: Namespace) -> StreamJob:
     """Stream: count requests and predicted leavers by the hour."""
@@ -225,6 +259,12 @@ def daily_drift(spark: SparkSession, args: Namespace) -> StreamJob:
     return log_jobs.DailyDrift(spark, _customers(spark, args), args.dataset, args.output)
 
 
+@_command("name data output")
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of tables, and write its result under its name."""
+    return write_table(all_queries()[args.name](spark, args.data), args.output, args.name)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -240,8 +280,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = args.command(build_session(f"holdfast {args.command.__name__}"), args)
     if isinstance(result, StreamJob):
         result.start(args.source, args.every, args.max_files).awaitTermination()
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result = result.read().drop("payload")
+    result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:

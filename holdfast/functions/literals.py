@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Mapping
 
@@ -25,7 +26,9 @@ def text_array(values: Iterable[str]) -> str:
 
 def double(value: float | None) -> str:
     """A double constant that reads back as exactly the same number."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"{float(value)!r}D"
+    if value is None:
+        return "double(NULL)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def case(branches: Mapping[str, object], otherwise: object = "NULL") -> str:

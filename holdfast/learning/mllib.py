@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.learning.examples import TrainingSet
 from holdfast.learning.model import BOOSTED_TREES, DECISION_TREE, MAX_NODES, RANDOM_FOREST, Model
 from holdfast.learning.trees import Node, build_tree
-from holdfast.runtime import cached, collect_bounded, scratch_folder
+from holdfast.runtime import cached, collect_bounded, temporary_folder
 
 _BINS = 64
 
@@ -66,10 +66,11 @@ def _fit(classifier: str, estimator: Estimator, training: TrainingSet) -> Model:
     features = array_to_vector(F.expr(f"array({', '.join(training.inputs)})")).alias("features")
     examples = training.examples().select(features, "label")
     spark = examples.sparkSession
-    # MLlib shows the nodes of a model only in its saved form.
-    saved = scratch_folder(spark, classifier)
     with cached(examples):
         fitted = estimator.setMaxBins(_BINS).setSeed(training.seed).fit(examples)
+
+    # MLlib shows the nodes of a model only in its saved form.
+    saved = f"{temporary_folder(spark)}/model"
     fitted.save(saved)
     stored = spark.read.parquet(f"{saved}/data").selectExpr("treeID", "nodeData.*")
     described = stored.selectExpr(

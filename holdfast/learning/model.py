@@ -99,7 +99,7 @@ class Model:
         return self.signature.dataset
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `probability` and `prediction` to raw rows; both are null for unscorable ones."""
+        """Set `probability` and `prediction` on raw rows; both are null for unscorable ones."""
         require_fields(rows, self.dataset.feature_fields)
         return score_by_case(rows, {self.signature.is_scorable(): self})
 
@@ -129,6 +129,17 @@ class Model:
         return f"{leaf_sum} / {len(self.trees)}"
 
 
+def score_by_version(
+    rows: DataFrame, models: Mapping[int, Model], value_of: ValueOf = _own_column
+) -> DataFrame:
+    """Score each row with the model that its `model_version` column names, if that model can."""
+    conditions = {
+        f"model_version = {number} AND {model.signature.is_scorable(value_of)}": model
+        for number, model in models.items()
+    }
+    return score_by_case(rows, conditions, value_of)
+
+
 def score_by_case(
     rows: DataFrame, models: Mapping[str, Model], value_of: ValueOf = _own_column
 ) -> DataFrame:
@@ -137,6 +148,7 @@ def score_by_case(
     A condition must hold only for rows that its model can score. Rows that meet none get a null
     `probability` and `prediction`.
     """
+    rows = rows.drop("probability", "prediction")
     if not models:
         return rows.selectExpr("*", "double(NULL) AS probability", "bigint(NULL) AS prediction")
     chosen = {f"_model = {no}": model for no, model in enumerate(models.values())}

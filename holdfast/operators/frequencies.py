@@ -63,6 +63,12 @@ def value_counts(
     )
 
 
+def add_counts(counts: DataFrame, weights: Sequence[str] = ("n",)) -> DataFrame:
+    """Add up the `value_counts` of several groups or tables, to one row per value."""
+    value = ["column_name", "data_type", "number", "item", "is_present"]
+    return aggregate(counts, value, *(f"coalesce(sum({name}), 0) AS {name}" for name in weights))
+
+
 def ranked_items(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All items of each column, numbered in `place` from the commonest."""
     items = counts.where("is_present").select(*by, "column_name", "item", "n")

@@ -37,7 +37,12 @@ def table_info(rows: DataFrame) -> DataFrame:
 
 def missing_report(rows: DataFrame) -> DataFrame:
     """The columns with gaps, worst first. `ratio` is a percentage, rounded half to even."""
-    gaps = table_info(rows).selectExpr("column_name", "n_rows", "n_rows - n_present AS n_miss")
+    return rank_gaps(table_info(rows))
+
+
+def rank_gaps(info: DataFrame) -> DataFrame:
+    """The `missing_report` that follows from a `table_info`."""
+    gaps = info.selectExpr("column_name", "n_rows", "n_rows - n_present AS n_miss")
     # Decimals keep an exact half exact; in doubles it could land on either side.
     percent = "CAST(100 * n_miss AS DECIMAL(20)) / CAST(n_rows AS DECIMAL(17))"
     return gaps.where("n_miss > 0").selectExpr(

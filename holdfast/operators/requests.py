@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.datasets import DATASETS, SHOP, TELCO, Dataset, Field
 from holdfast.functions.literals import case, let, text, text_array
-from holdfast.learning.model import Model, Signature, score_by_case
+from holdfast.learning.model import Model, Signature, score_by_case, score_by_version
 from holdfast.operators.frames import compute_once
 from holdfast.sources.payloads import parse_payloads, qualified
 
@@ -108,11 +108,7 @@ def rescore(entries: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     typed = parse_payloads(entries, _FEATURES).selectExpr(
         *entries.columns, f"{version} AS model_version", *_VALUES
     )
-    conditions = {
-        f"model_version = {number} AND {model.signature.is_scorable(_value)}": model
-        for number, model in models.items()
-    }
-    return score_by_case(typed, conditions, _value).drop(*_VALUES)
+    return score_by_version(typed, models, _value).drop(*_VALUES)
 
 
 def _value(dataset: Dataset, field: Field) -> str:

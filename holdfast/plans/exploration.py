@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.datasets import Dataset
-from holdfast.functions.literals import text
+from holdfast.functions.literals import text, text_array
+from holdfast.functions.values import label_code
 from holdfast.operators import profiling
-from holdfast.operators.cleaning import binary_label, fill_gaps, labelled, require_fields
+from holdfast.operators.cleaning import binary_label, labelled, require_fields
 from holdfast.operators.correlation import correlation_matrix, label_correlation
 from holdfast.operators.distributions import class_histograms, column_distributions
 from holdfast.operators.encoding import Encoder
-from holdfast.operators.frames import aggregate
-from holdfast.operators.frequencies import describe_items, value_counts
+from holdfast.operators.frames import aggregate, with_columns
+from holdfast.operators.frequencies import add_counts, describe_items, value_counts
 from holdfast.operators.statistics import sort_values, summarize
 from holdfast.runtime import checkpoint, run_together, spread
 from holdfast.sources.tables import write_tables
@@ -32,10 +33,19 @@ def explore(customers: DataFrame, dataset: Dataset, output: str) -> dict[str, Da
     `missing_before` and `missing_after` filling with the medians.
     """
     require_fields(customers, dataset.fields)
-    steps = (_write_table_reports, _write_column_reports, _write_class_reports)
+    steps = (_write_table_reports, _write_value_reports)
     actions = [partial(step, customers, dataset, output) for step in steps]
-    parts = run_together(customers.sparkSession, actions)
-    return {name: report for part in parts for name, report in part.items()}
+    of_table, of_values = run_together(actions)
+
+    # Filling closes all gaps of every numeric feature that has a value to take the median of.
+    columns = of_table["column_types"]
+    is_numeric = f"array_contains({text_array(dataset.numeric_features)}, column_name)"
+    unfilled = columns.where(f"NOT {is_numeric} OR n_present = 0")
+    gaps = {
+        "missing_before": profiling.rank_gaps(columns),
+        "missing_after": profiling.rank_gaps(unfilled),
+    }
+    return of_table | of_values | write_tables(gaps, output)
 
 
 def class_counts(customers: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
@@ -83,29 +93,24 @@ def _write_table_reports(customers: DataFrame, dataset: Dataset, output: str) ->
         "column_types": profiling.table_info(customers),
         "class_balance": profiling.class_balance(customers, dataset.label),
         "correlation_matrix": correlation_matrix(numbers, numeric),
-        "missing_before": profiling.missing_report(customers),
     }
     return write_tables(reports, output)
 
 
-def _write_column_reports(customers: DataFrame, dataset: Dataset, output: str) -> dict:
-    counts = checkpoint(value_counts(customers, [dataset.label, *dataset.features]))
-    reports = {
-        "numeric_summary": summarize(sort_values(counts.where("data_type <> 'string'"))),
-        "text_summary": describe_items(counts.where("data_type = 'string'")),
-        "column_distributions": column_distributions(counts),
-    }
-    reports = write_tables(reports, output)
-    medians = dict(reports["numeric_summary"].select("column_name", "q50").collect())
-    filled = fill_gaps(customers, {name: medians[name] for name in dataset.numeric_features})
-    return reports | write_tables({"missing_after": profiling.missing_report(filled)}, output)
-
-
-def _write_class_reports(customers: DataFrame, dataset: Dataset, output: str) -> dict:
-    counts = checkpoint(class_counts(customers, dataset, dataset.numeric_features))
-    charted = counts.where(f"column_name = {text(dataset.outlier_column)}")
+def _write_value_reports(customers: DataFrame, dataset: Dataset, output: str) -> dict:
+    """All of these come from one count of each class's values; no valid label is a class too."""
+    label = dataset.label
+    classed = with_columns(customers, _class=label_code(label, dataset.field(label).type))
+    counts = checkpoint(value_counts(classed, [label, *dataset.features], ["_class"]))
+    overall = checkpoint(add_counts(counts))
+    by_class = counts.where("_class IS NOT NULL AND data_type <> 'string'")
+    by_class = by_class.withColumnRenamed("_class", label)
+    charted = by_class.where(f"column_name = {text(dataset.outlier_column)}")
     reports = {
-        "class_histograms": class_histograms(charted, dataset.label),
-        "class_contrast": class_contrast(customers, dataset, counts),
+        "numeric_summary": lambda: summarize(sort_values(overall.where("data_type <> 'string'"))),
+        "text_summary": describe_items(overall.where("data_type = 'string'")),
+        "column_distributions": column_distributions(overall),
+        "class_histograms": class_histograms(charted, label),
+        "class_contrast": lambda: class_contrast(customers, dataset, by_class),
     }
     return write_tables(reports, output)

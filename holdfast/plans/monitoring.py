@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +12,10 @@ from holdfast.learning.model import Model
 from holdfast.operators import drift
 from holdfast.operators.distributions import histogram
 from holdfast.operators.frames import aggregate, union_all
-from holdfast.operators.frequencies import value_counts
+from holdfast.operators.frequencies import add_counts, value_counts
 from holdfast.operators.sampling import DEFAULT_SEED, redraw
 from holdfast.operators.statistics import sort_values, summarize
-from holdfast.runtime import checkpoint, run_together
+from holdfast.runtime import checkpoint
 from holdfast.sources.payloads import log_entries
 from holdfast.sources.tables import write_table, write_tables
 from holdfast.tracking.registry import ModelRegistry
@@ -30,8 +29,6 @@ CHARTED_FEATURES = {
 SKEWED_CODES = (0, 0, 0, 1)
 HISTOGRAM_BINS = 30
 
-_VALUE = ("column_name", "data_type", "number", "item", "is_present")
-
 
 def feature_counts(
     customers: DataFrame, log: DataFrame, dataset: Dataset, columns: Sequence[str]
@@ -64,19 +61,15 @@ def check_drift(
     """
     counts = checkpoint(scored_counts(customers, log, registry.load(registry.find(dataset))))
     charted = CHARTED_FEATURES.get(dataset.name, ()) if charted is None else charted
-    is_charted = f"array_contains({text_array(charted)}, column_name)"
+    of_charted = counts.where(f"array_contains({text_array(charted)}, column_name)")
+    of_prediction = counts.where("column_name = 'prediction'")
     reports = {
-        "scores": partial(drift.drift_report, counts),
-        "profiles": partial(drift.side_profiles, counts),
-        "histograms": partial(
-            histogram, counts.where(is_charted), HISTOGRAM_BINS, weights=drift.SIDE_COUNTS
-        ),
-        "prediction_difference": partial(
-            drift.frequency_difference, counts.where("column_name = 'prediction'")
-        ),
+        "scores": lambda: drift.drift_report(counts),
+        "profiles": lambda: drift.side_profiles(counts),
+        "histograms": histogram(of_charted, HISTOGRAM_BINS, weights=drift.SIDE_COUNTS),
+        "prediction_difference": drift.frequency_difference(of_prediction),
     }
-    built = run_together(customers.sparkSession, reports.values())
-    return write_tables(dict(zip(reports, built)), output)
+    return write_tables(reports, output)
 
 
 def write_drift_report(
@@ -119,11 +112,9 @@ def measure_sensitivity(
     redrawn = model.score(redraw(customers, feature, choices, dataset.key, seed))
 
     recounted = value_counts(redrawn, [feature, "prediction"], weights={"n_redrawn": "1"})
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in (*drift.SIDE_COUNTS, "n_redrawn"))
-    counts = aggregate(union_all([scored_counts(customers, log, model), recounted]), _VALUE, *sums)
-    stages = checkpoint(counts).selectExpr(
-        *_VALUE,
-        "n_current",
+    both = union_all([scored_counts(customers, log, model), recounted])
+    stages = checkpoint(add_counts(both, [*drift.SIDE_COUNTS, "n_redrawn"])).selectExpr(
+        "* EXCEPT (n_baseline, n_redrawn)",
         "stack(2, 'before', n_baseline, 'after', n_redrawn) AS (stage, n_baseline)",
     )
     stages = stages.where(f"stage = 'before' OR column_name IN ({text(feature)}, 'prediction')")

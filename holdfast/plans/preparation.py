@@ -68,7 +68,7 @@ def prepare_dataset(
             typed = records.where("outcome IN ('ok', 'bad_record')")
             actions.append(partial(export_customers, typed, dataset, output, "data_csv"))
             actions.append(partial(export_dictionary, deliveries, output))
-        return run_together(deliveries.spark, actions)[0]
+        return run_together(actions)[0]
 
 
 def filter_outliers(customers: DataFrame, dataset: Dataset, output: str) -> DataFrame:

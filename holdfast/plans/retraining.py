@@ -49,7 +49,7 @@ def retrain_on_drift(
     drifted = sorted((d for d in tables if n_drifted[d.number]), key=lambda d: d.number)
 
     retrainings = [partial(_retrain, tables[d], log, d, workspace, job_id) for d in drifted]
-    runs = run_together(spark, retrainings)
+    runs = run_together(retrainings)
     versions = workspace.promote([run.run_id for run in runs], job_id)
 
     decisions = {

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from holdfast.datasets import Dataset
-from holdfast.functions.literals import text
+from holdfast.functions.literals import case, text
 from holdfast.functions.values import label_code
+from holdfast.learning.model import score_by_version
 from holdfast.operators import metrics
 from holdfast.operators.cleaning import require_fields
-from holdfast.operators.frames import union_all
+from holdfast.operators.frames import union_all, with_blank_row, with_columns
 from holdfast.operators.requests import rescore
 from holdfast.runtime import checkpoint, spread
 from holdfast.sources.tables import write_table, write_tables
-from holdfast.tracking.registry import ModelRegistry, Version
+from holdfast.tracking.registry import ModelLoadError, ModelRegistry, Version
 
-_VERSION = ("dataset", "model_version", "classifier")
+_VERSION = ("dataset", "model_version")
 
 
 def batch_score(
@@ -73,14 +74,9 @@ def compare_versions(tables: Mapping[Dataset, DataFrame], registry: ModelRegistr
 
 def ranking_quality(tables: Mapping[Dataset, DataFrame], registry: ModelRegistry) -> DataFrame:
     """The exact ROC AUC of each dataset's current model, with the other `ranking_metrics`."""
-    versions = registry.current_of(tables)
-    counts = [
-        _tagged(metrics.probability_counts(scored, "actual"), version)
-        for version, scored in _scored(tables, registry, versions).items()
-    ]
-    nobody = registry.spark.sql("SELECT 0L AS leavers, 0L AS stayers")
-    listed = [_tagged(nobody, version) for version in versions]
-    return metrics.ranking_metrics(union_all(counts + listed), _VERSION)
+    scored = _scored(tables, registry, registry.current_of(tables))
+    counts = union_all(metrics.probability_counts(rows, "actual", _VERSION) for rows in scored)
+    return metrics.ranking_metrics(counts, _VERSION)
 
 
 def rescore_log(log: DataFrame, registry: ModelRegistry, output: str) -> DataFrame:
@@ -97,32 +93,31 @@ def rescore_log(log: DataFrame, registry: ModelRegistry, output: str) -> DataFra
 
 def _scored(
     tables: Mapping[Dataset, DataFrame], registry: ModelRegistry, versions: Sequence[Version]
-) -> dict[Version, DataFrame]:
-    """Each version's answers on its dataset's table, beside the valid label in `actual`."""
-    models, scored = registry.load_all(versions), {}
-    for version in versions:
-        model = models[version.model_version]
-        customers, label = tables[model.dataset], model.dataset.label
-        actual = label_code(label, dict(customers.dtypes)[label])
-        scored[version] = model.score(customers).selectExpr(
-            f"{actual} AS actual", "probability", "prediction"
+) -> Iterator[DataFrame]:
+    """For each dataset, from one scan: every version's answers beside the label in `actual`.
+
+    Each version also gets one blank row, so that it is reported even for an empty table.
+    """
+    models = registry.load_all(versions)
+    for dataset, customers in tables.items():
+        own = {number: model for number, model in models.items() if model.dataset == dataset}
+        if not own:
+            raise ModelLoadError(f"{registry.folder} has no version for the {dataset.name} dataset")
+        require_fields(customers, [*dataset.feature_fields, dataset.field(dataset.label)])
+        actual = label_code(dataset.label, dataset.field(dataset.label).type)
+        rows = customers.selectExpr(f"{actual} AS actual", *dataset.features)
+        rows = with_blank_row(spread(rows) if len(own) > 1 else rows).selectExpr(
+            "*",
+            f"{dataset.number}L AS dataset",
+            f"explode(array({', '.join(f'{number}L' for number in own)})) AS model_version",
         )
-    return scored
+        yield score_by_version(rows, own)
 
 
 def _confusion(
     tables: Mapping[Dataset, DataFrame], registry: ModelRegistry, versions: Sequence[Version]
 ) -> DataFrame:
-    return union_all(
-        _tagged(metrics.confusion_counts(scored, "actual"), version)
-        for version, scored in _scored(tables, registry, versions).items()
-    )
-
-
-def _tagged(rows: DataFrame, version: Version) -> DataFrame:
-    return rows.selectExpr(
-        f"{version.dataset}L AS dataset",
-        f"{version.model_version}L AS model_version",
-        f"{text(version.classifier)} AS classifier",
-        "*",
-    )
+    scored = _scored(tables, registry, versions)
+    counts = union_all(metrics.confusion_counts(rows, "actual", _VERSION) for rows in scored)
+    classifiers = {f"model_version = {v.model_version}": text(v.classifier) for v in versions}
+    return with_columns(counts, n_rows="n_rows - 1", classifier=case(classifiers))

@@ -81,7 +81,7 @@ def publish_trees(
         return Submission.of(fit_decision_tree(training), run_ids[dataset])
 
     fits = [partial(fit, dataset) for dataset in tables if run_ids[dataset] not in published]
-    registry.publish(run_together(registry.spark, fits), job_id)
+    registry.publish(run_together(fits), job_id)
 
 
 def _admit(deliveries: Deliveries, folder: str) -> DataFrame:
@@ -95,4 +95,4 @@ def _admit(deliveries: Deliveries, folder: str) -> DataFrame:
             partial(materialize, records.where("outcome = 'ok'").select(*columns)),
             partial(write_table, records.where("outcome <> 'ok'"), folder, "quarantine"),
         ]
-        return run_together(deliveries.spark, writes)[0]
+        return run_together(writes)[0]

@@ -27,7 +27,7 @@ def per_dataset(
         rows = report(read_customers(spark, folder, dataset), dataset)
         return rows.selectExpr(f"{dataset.number}L AS dataset", "*")
 
-    return union_all(run_together(spark, [partial(tagged, dataset) for dataset in DATASETS]))
+    return union_all(run_together([partial(tagged, dataset) for dataset in DATASETS]))
 
 
 def shop_workbooks(spark: SparkSession, folder: str) -> Deliveries:

@@ -95,6 +95,8 @@ CLASSIFICATION_REPORT = f"""
            sum(support)::BIGINT
     FROM classes GROUP BY 1"""
 
+LOG_ACCURACY = f"SELECT dataset, count(*) AS n_labelled, {_ACCURACIES} FROM ({_LOGGED}) GROUP BY 1"
+
 DAILY_ACCURACY = f"""
     SELECT dataset, logged_at::DATE AS log_day, count(*) AS n_labelled, {_ACCURACIES}
     FROM ({_LOGGED}) GROUP BY 1, 2"""

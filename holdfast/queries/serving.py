@@ -41,15 +41,14 @@ def stream_score_trained(spark: SparkSession, folder: str) -> DataFrame:
 def route_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The model that each request is sent to first, by its endpoint or its number of keys."""
     job = serving.RequestRouter(spark, scratch_folder(spark, "routing"))
-    return job.catch_up(_requests(folder)).routed.read().select("request_id", "n_keys", "dataset")
+    return job.catch_up(_requests(folder)).read().select("request_id", "n_keys", "dataset")
 
 
 def reject_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that fit neither current model, each with its reason."""
     registry = ModelRegistry(spark, folder)
     job = serving.RejectCollector(spark, registry, scratch_folder(spark, "rejects"))
-    rejects = job.catch_up(_requests(folder)).rejects.read()
-    return rejects.select("request_id", "caller_id", "reason")
+    return job.catch_up(_requests(folder)).read().select("request_id", "caller_id", "reason")
 
 
 def stream_hourly_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +119,7 @@ def _serve(
     spark: SparkSession, folder: str, registry: ModelRegistry, refresh: bool = False
 ) -> DataFrame:
     service = serving.ScoringService(spark, registry, scratch_folder(spark, "service"), refresh)
-    return service.catch_up(_requests(folder)).outcomes()
+    return service.catch_up(_requests(folder)).read()
 
 
 def _admitted(spark: SparkSession, folder: str) -> DataFrame:

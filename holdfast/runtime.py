@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -75,6 +77,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/holdfast/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a new folder on shared storage that is removed when the application ends."""
+    return folders.create_temporary(spark, f"{shared_folder(spark)}/holdfast")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -83,7 +90,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for long tables whose readers need only some columns."""
-    path = scratch_folder(rows.sparkSession, "rows")
+    path = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -127,8 +134,13 @@ def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions at once and return their results in order."""
+def run_together(actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Submit independent Spark actions at once and return their results in order.
+
+    The actions inherit the caller's job group, so cancelling it cancels them all.
+    """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max_workers=8) as pool:
+        # Wrapping each action anew gives each thread its own copy of the local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

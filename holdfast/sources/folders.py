@@ -68,6 +68,15 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def create_temporary(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name in `parent`. It alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +76,16 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """`write_table` for several results side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(spark, writes)))
+def write_tables(
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """`write_table` for several results side by side.
+
+    A result that takes Spark jobs to set up may be given as a function, so that these overlap too.
+    """
+
+    def write(name: str) -> DataFrame:
+        rows = tables[name]
+        return write_table(rows if isinstance(rows, DataFrame) else rows(), folder, name)
+
+    return dict(zip(tables, run_together(partial(write, name) for name in tables)))

@@ -66,6 +66,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. After a stop, Spark offers the last one a second time."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far. This works while it runs, and from any application."""
+
 
 def days_of(rows: DataFrame, timestamp: str) -> list[date]:
     """The days on which a batch has rows. Lookups in stored tables skip all other days."""

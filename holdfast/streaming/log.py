@@ -39,9 +39,12 @@ class LogArchive(_LogJob):
         entries = batch.distinct().selectExpr("*", _DAY)
         self.log.append(entries, log_day=days_of(batch, "logged_at"))
 
+    def read(self) -> DataFrame:
+        return self.log.read()
+
     def daily_volume(self) -> DataFrame:
         return aggregate(
-            self.log.read(),
+            self.read(),
             ["dataset", "log_day"],
             "count(*) AS n_entries",
             "count_if(prediction = 1) AS n_churn",

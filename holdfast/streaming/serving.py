@@ -98,9 +98,9 @@ class ScoringService(_RequestJob):
                 partial(self.log.append_new, scored),
                 partial(self.rejects.append_new, answers.where("reason IS NOT NULL")),
             ]
-            run_together(self.spark, writes)
+            run_together(writes)
 
-    def outcomes(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows of both tables, with `outcome` 'scored' or 'rejected'."""
         scored = self.log.read().selectExpr("*", "'scored' AS outcome")
         return union_all([scored, self.rejects.read().selectExpr("*", "'rejected' AS outcome")])
@@ -118,6 +118,9 @@ class RequestRouter(_RequestJob):
         fresh = self.routed.unseen(requests, log_day=days_of(batch, "sent_at"))
         self.routed.append_new(route(fresh))
 
+    def read(self) -> DataFrame:
+        return self.routed.read()
+
 
 class RejectCollector(_RequestJob):
     """Collects in `rejects` the requests that fit no current model, without scoring the others."""
@@ -132,6 +135,9 @@ class RejectCollector(_RequestJob):
         rejected = self._models.admit(requests, days).where("reason IS NOT NULL")
         self.rejects.append(rejected.select(*requests.columns, "reason").distinct(), log_day=days)
 
+    def read(self) -> DataFrame:
+        return self.rejects.read()
+
 
 class HourlyTraffic(_RequestJob):
     """Counts requests and predicted leavers by hour and dataset. Dataset 0 is the rejected ones."""

@@ -102,8 +102,7 @@ class ModelRegistry:
     def load_all(self, versions: Sequence[Version]) -> dict[int, Model]:
         """Load several models with one read of each table, by version number."""
         signatures, nodes = run_together(
-            self.spark,
-            [partial(self.signatures, versions), partial(self._rows, "model_nodes", versions)],
+            [partial(self.signatures, versions), partial(self._rows, "model_nodes", versions)]
         )
         models = {}
         for version in versions:
@@ -162,7 +161,7 @@ class ModelRegistry:
             for name in _ARTIFACTS
             if folders.exists(self.spark, table_path(source.folder, name))
         ]
-        run_together(self.spark, copies)
+        run_together(copies)
         self._listing.append_new(self._table("model_versions", map(asdict, missing)))
 
     def _pick(self, listed: list[Version], dataset: Dataset, number: int | None) -> Version:
@@ -179,7 +178,7 @@ class ModelRegistry:
         for name, rows_of in zip(_ARTIFACTS, (_feature_rows, _node_rows)):
             rows = ({"model_version": no} | row for no, m in models.items() for row in rows_of(m))
             writes.append(partial(self._write, name, self._table(name, rows)))
-        run_together(self.spark, writes)
+        run_together(writes)
 
     def _write(self, name: str, rows: DataFrame) -> None:
         """Write the partitions of unlisted versions, over whatever a stopped job left there."""

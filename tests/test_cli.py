@@ -30,6 +30,29 @@ def test_from_delivered_files_to_a_drift_check(run, tiny, output):
     assert "true" not in run("rescore", **models, log=log)
 
 
+@pytest.mark.parametrize(
+    "command, options, shown",
+    [
+        ("ingest", "dataset input output", "bad_line"),
+        ("export", "dataset input output", "count"),
+        ("merge", "dataset input output", "202407"),
+        ("prepare", "dataset input output", "percent_of_rows"),
+        ("evaluate", "dataset input registry output", "balanced_accuracy"),
+        ("compare", "dataset input registry", "random_forest"),
+        ("sensitivity", "dataset input log registry output", "statistic_after"),
+        ("profile-days", "dataset log output day", "2025-01-06"),
+        ("log-status", "source output", "newest_log_id"),
+        ("query", "name data output", "percentage"),
+    ],
+)
+def test_commands_show_their_result(command, options, shown, run, tiny, output):
+    log = table_path(tiny, "prediction_log")
+    values = {"dataset": "telco", "input": table_path(tiny, "telco_files"), "output": output}
+    values |= {"registry": tiny, "log": log, "source": log, "day": "2025-01-08"}
+    values |= {"name": "class_balance", "data": tiny}
+    assert shown in run(command, **{name: values[name] for name in options.split()})
+
+
 def test_an_unknown_dataset_is_refused(run):
     with pytest.raises(SystemExit):
         run("explore", dataset="bank", input="in", output="out")

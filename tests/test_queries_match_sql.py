@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-import pkgutil
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from holdfast import queries
+from holdfast.queries.catalog import all_queries
 from holdfast.runtime import INLINE_CATEGORIES, INLINE_NODES, WINDOW_ROWS
 from tests.comparing import assert_matches_sql
 from tests.odd_folder import write_folder
 
 
-def _stated_queries() -> dict:
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
-            code, statements = import_module(module.name[:-4]), import_module(module.name)
-            for name, function in vars(code).items():
-                is_query = getattr(function, "__module__", None) == code.__name__ and name[0] != "_"
-                if is_query and hasattr(statements, name.upper()):
-                    found[name] = (function, getattr(statements, name.upper()))
-    return found
+def _sql_of(query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
-STATED = _stated_queries()
+STATED = {name: (query, _sql_of(query)) for name, query in all_queries().items() if _sql_of(query)}
 
 
 @pytest.fixture(scope="module")

@@ -1,3 +1,5 @@
+import threading
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -31,9 +33,22 @@ def test_a_collect_fails_rather_than_exceed_its_bound(spark):
         runtime.collect_bounded(spark.range(3), 2, "ids")
 
 
+def test_actions_inherit_local_properties_without_sharing_them(spark):
+    context, both_set = spark.sparkContext, threading.Barrier(2)
+
+    def action(name: str) -> tuple:
+        context.setLocalProperty("own", name)
+        both_set.wait(30)
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    results = runtime.run_together(partial(action, name) for name in "ab")
+    assert results == [("yes", "a"), ("yes", "b")]
+
+
 def test_constants_reach_spark_unchanged(spark):
     texts = ["", "it's", "back\\slash", "${env:HOME}", "a\nb", "📱", "-- /* ;"]
-    numbers = [0.1 + 0.2, -1e-300, 1e22, None]
+    numbers = [0.1 + 0.2, -1e-300, 1e22, float("-inf"), None]
     row = spark.range(1).selectExpr(*map(text, texts), *map(double, numbers)).first()
     assert list(row) == texts + numbers
 

@@ -25,61 +25,40 @@ from holdfast.tracking.registry import ModelRegistry, Submission
 from tests.builders import payload, request, write_rows
 from tests.comparing import assert_same_rows, connect, rows_of
 
-# For each job: how to make it, how to read its state, and the SQL for that state.
+
+def _with_registry(job, **options):
+    return lambda spark, data, output: job(spark, ModelRegistry(spark, data), output, **options)
+
+
+def _plain(job):
+    return lambda spark, _, output: job(spark, output)
+
+
+def _daily_drift(spark, data, output):
+    return log.DailyDrift(spark, read_customers(spark, data, SHOP), SHOP, output)
+
+
+# For each job: how to make it, and the SQL for its final state.
 JOBS = {
-    "service": (
-        lambda s, data, out: serving.ScoringService(s, ModelRegistry(s, data), out),
-        serving.ScoringService.outcomes,
-        serving_sql.SERVE_REQUEST_STREAM,
-    ),
+    "service": (_with_registry(serving.ScoringService), serving_sql.SERVE_REQUEST_STREAM),
     "refreshing service": (
-        lambda s, data, out: serving.ScoringService(s, ModelRegistry(s, data), out, refresh=True),
-        serving.ScoringService.outcomes,
+        _with_registry(serving.ScoringService, refresh=True),
         serving_sql.SERVE_WITH_MODEL_REFRESH,
     ),
-    "router": (
-        lambda s, data, out: serving.RequestRouter(s, out),
-        lambda job: job.routed.read(),
-        serving_sql.ROUTE_REQUESTS,
-    ),
-    "rejects": (
-        lambda s, data, out: serving.RejectCollector(s, ModelRegistry(s, data), out),
-        lambda job: job.rejects.read(),
-        serving_sql.REJECT_REQUESTS,
-    ),
-    "hourly": (
-        lambda s, data, out: serving.HourlyTraffic(s, ModelRegistry(s, data), out),
-        serving.HourlyTraffic.read,
-        serving_sql.STREAM_HOURLY_PREDICTIONS,
-    ),
-    "archive": (
-        lambda s, data, out: log.LogArchive(s, out),
-        log.LogArchive.daily_volume,
-        serving_sql.PREDICTION_LOG_APPEND,
-    ),
-    "status": (
-        lambda s, data, out: log.LogStatus(s, out),
-        log.LogStatus.read,
-        serving_sql.LOG_STATUS,
-    ),
-    "latest": (
-        lambda s, data, out: log.LatestPredictions(s, out),
-        log.LatestPredictions.read,
-        serving_sql.STREAM_LATEST_PREDICTION,
-    ),
-    "daily drift": (
-        lambda s, data, out: log.DailyDrift(s, read_customers(s, data, SHOP), SHOP, out),
-        log.DailyDrift.read,
-        serving_sql.STREAM_DAILY_DRIFT,
-    ),
+    "router": (_plain(serving.RequestRouter), serving_sql.ROUTE_REQUESTS),
+    "rejects": (_with_registry(serving.RejectCollector), serving_sql.REJECT_REQUESTS),
+    "hourly": (_with_registry(serving.HourlyTraffic), serving_sql.STREAM_HOURLY_PREDICTIONS),
+    "archive": (_plain(log.LogArchive), "SELECT * FROM prediction_log"),
+    "status": (_plain(log.LogStatus), serving_sql.STREAM_LOG_STATUS),
+    "latest": (_plain(log.LatestPredictions), serving_sql.STREAM_LATEST_PREDICTION),
+    "daily drift": (_daily_drift, serving_sql.STREAM_DAILY_DRIFT),
 }
 
 
 def _assert_state(name: str, job, data: str) -> None:
-    _, read, sql = JOBS[name]
     with connect(data) as connection:
-        expected = connection.sql(sql).to_arrow_table()
-    assert_same_rows(rows_of(read(job).select(*expected.column_names)), rows_of(expected))
+        expected = connection.sql(JOBS[name][1]).to_arrow_table()
+    assert_same_rows(rows_of(job.read().select(*expected.column_names)), rows_of(expected))
 
 
 def _run_with_a_stop(name: str, spark, data: str, folder: Path) -> None:
@@ -155,7 +134,7 @@ def test_a_running_service_takes_up_a_new_version(spark, registry, tmp_path, out
     finally:
         query.stop()
     assert_same_rows(
-        rows_of(service.outcomes().select("request_id", "model_version", "prediction", "reason")),
+        rows_of(service.read().select("request_id", "model_version", "prediction", "reason")),
         [
             (1, 1, 0, None),
             (2, None, None, "unknown_category"),

@@ -35,7 +35,7 @@ def results(spark, small) -> dict:
         model_roundtrip grid_search experiment_sweep train_and_register train_and_register_telco
         retrain_on_drift""".split()
     actions = [lambda name=name: getattr(queries, name)(spark, small).toPandas() for name in names]
-    return dict(zip(names, run_together(spark, actions)))
+    return dict(zip(names, run_together(actions)))
 
 
 @pytest.mark.parametrize(
