@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.datasets import find_dataset
 from holdfast.learning.model import CLASSIFIERS
 from holdfast.learning.search import TUNING_METRICS
+from holdfast.operators.cleaning import SchemaError
 from holdfast.operators.drift import drifted_columns
 from holdfast.plans import (
     exploration,
@@ -35,7 +36,7 @@ from holdfast.sources.tables import SCHEMAS, read_if_present, read_table, write_
 from holdfast.streaming import log as log_jobs
 from holdfast.streaming import serving
 from holdfast.streaming.job import StreamJob
-from holdfast.tracking.registry import ModelRegistry
+from holdfast.tracking.registry import ModelLoadError, ModelRegistry
 from holdfast.tracking.workspace import Workspace
 
 _SHOWN_ROWS = 50
@@ -277,7 +278,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.command(build_session(f"holdfast {args.command.__name__}"), args)
+    try:
+        result = args.command(build_session(f"holdfast {args.command.__name__}"), args)
+    except (FileNotFoundError, ModelLoadError, SchemaError) as error:
+        parser.exit(1, f"holdfast: {error}\n")
     if isinstance(result, StreamJob):
         result.start(args.source, args.every, args.max_files).awaitTermination()
         result = result.read().drop("payload")

@@ -40,7 +40,11 @@ def case(branches: Mapping[str, object], otherwise: object = "NULL") -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`, evaluated once."""
+    """`body`, in which `name` stands for `value`, evaluated once.
+
+    No code is generated for `body`, which keeps long and rarely taken branches out of the method
+    that the JVM has to compile.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

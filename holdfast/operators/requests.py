@@ -73,16 +73,17 @@ def admit(requests: DataFrame, deployments: Sequence[Deployment]) -> DataFrame:
     for deployment in sorted(deployments, key=lambda d: d.model_version, reverse=True):
         version = f"{deployment.model_version}L"
         in_force.setdefault(_applies(deployment), version)
-        scorable[f"_version = {version}"] = deployment.signature.is_scorable(_value)
+        scorable[f"version = {version}"] = deployment.signature.is_scorable(_value)
     faults = {
         "NOT is_object": "'malformed'",
         "_shape IS NULL": "'wrong_fields'",
         "has_wrong_type": "'wrong_type'",
-        "_version IS NULL": "'no_model'",
+        "version IS NULL": "'no_model'",
         f"NOT {case(scorable, 'false')}": "'unknown_category'",
     }
     versioned = shaped.selectExpr("*", f"{case(in_force, 'bigint(NULL)')} AS _version")
-    return compute_once(versioned, versioned.columns, reason=case(faults)).selectExpr(
+    reason = let("version", "_version", case(faults))
+    return compute_once(versioned, versioned.columns, reason=reason).selectExpr(
         *requests.columns,
         "reason",
         "if(reason IS NULL, _shape, NULL) AS dataset",

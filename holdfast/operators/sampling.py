@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import case, quoted
 from holdfast.functions.values import draw
 from holdfast.operators.frames import aggregate, with_columns
+from holdfast.runtime import collect_bounded
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
 
 _DIGIT_BITS = 12
+_MAX_COUNTS = 1_000_000
 _COPIES_PER_TASK = 100_000
 
 
@@ -185,7 +187,7 @@ class _DrawOrder:
     @staticmethod
     def _count(draws: DataFrame, shift: int) -> list:
         counts = aggregate(draws, ["grp", f"shiftright(draw, {shift}) AS prefix"], "count(*) AS n")
-        return sorted(counts.collect())
+        return sorted(collect_bounded(counts, _MAX_COUNTS, "counts of draws; too many classes?"))
 
     @staticmethod
     def _locate(counts: list, group: int, rank: int) -> tuple[int, int, int]:

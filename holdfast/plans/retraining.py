@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from holdfast.datasets import Dataset
 from holdfast.learning.examples import TrainingSet
 from holdfast.learning.mllib import fit_decision_tree
-from holdfast.operators.drift import drift_report
+from holdfast.operators.drift import drift_report, paired_counts
 from holdfast.operators.frames import aggregate, union_all
-from holdfast.plans.monitoring import feature_counts
-from holdfast.runtime import local_table, run_together
+from holdfast.runtime import local_table, materialize, run_together
 from holdfast.sources.payloads import log_entries
 from holdfast.sources.tables import write_table
 from holdfast.tracking.registry import utc_now
@@ -37,18 +36,18 @@ def retrain_on_drift(
     its model in the workspace's registry. Returns a row per dataset. A job that is resumed trains
     and publishes only what it had not yet.
     """
-    spark = workspace.spark
+    # The payloads are parsed once, for both the test and the training.
+    typed = (log_entries(log, dataset, dataset.columns, keep=()) for dataset in tables)
+    entries = dict(zip(tables, run_together(partial(materialize, rows) for rows in typed)))
     counts = union_all(
-        feature_counts(customers, log, dataset, dataset.features).selectExpr(
-            f"{dataset.number}L AS dataset", "*"
-        )
-        for dataset, customers in tables.items()
+        paired_counts(tables[d], entries[d], d.features).selectExpr(f"{d.number}L AS dataset", "*")
+        for d in tables
     )
     scores = write_table(drift_report(counts, ["dataset"]), workspace.folder, "drift_scores")
     n_drifted = dict(aggregate(scores, ["dataset"], "count_if(category = 'DRIFT')").collect())
     drifted = sorted((d for d in tables if n_drifted[d.number]), key=lambda d: d.number)
 
-    retrainings = [partial(_retrain, tables[d], log, d, workspace, job_id) for d in drifted]
+    retrainings = [partial(_retrain, tables[d], entries[d], d, workspace, job_id) for d in drifted]
     runs = run_together(retrainings)
     versions = workspace.promote([run.run_id for run in runs], job_id)
 
@@ -64,18 +63,17 @@ def retrain_on_drift(
             "test_accuracy": run.metrics["test_accuracy"],
             "new_version": version.model_version,
         }
-    return local_table(spark, decisions.values(), _DECISIONS_SCHEMA)
+    return local_table(workspace.spark, decisions.values(), _DECISIONS_SCHEMA)
 
 
 def _retrain(
-    customers: DataFrame, log: DataFrame, dataset: Dataset, workspace: Workspace, job_id: str
+    customers: DataFrame, entries: DataFrame, dataset: Dataset, workspace: Workspace, job_id: str
 ) -> Run:
     run_id = f"{job_id}-retrain-{dataset.name}"
     if on_record := workspace.run_log.finished([run_id]):
         return on_record[run_id]
 
     started_at, clock = utc_now(), time.monotonic()
-    entries = log_entries(log, dataset, dataset.columns, keep=())
     pool = customers.select(*dataset.columns).unionByName(entries)
     training = TrainingSet.prepare(pool, replace(dataset, key_is_unique=False))
     training.require_rows()

@@ -38,11 +38,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the first data file at or under `path` is a Parquet file."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    root = file_system.makeQualified(location).toString()
     files = file_system.listFiles(location, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name.endswith(".parquet")
+        file = files.next().getPath().toString()
+        if not any(hidden in file.removeprefix(root) for hidden in ("/_", "/.")):
+            return file.endswith(".parquet")
     return False
 
 

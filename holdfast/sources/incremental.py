@@ -90,21 +90,27 @@ class UpsertTable:
         return self.combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
-        """Insert and update from one delivery. A `batch_id` that is not new is a replay."""
+        """Insert and update from one delivery.
+
+        A stream passes its `batch_id`, and one that is not new is skipped as a replay. Those ids
+        mean nothing to another stream, so the table takes batches from a single checkpoint only.
+        """
         last = self._last_commit()
-        if batch_id is not None and batch_id <= last["batch_id"]:
-            return
+        progress = {"stream": last["stream"], "batch_id": last["batch_id"]}
+        if batch_id is not None:
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if last["stream"] not in (None, stream):
+                raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
+            if batch_id <= last["batch_id"]:
+                return
+            progress = {"stream": stream, "batch_id": batch_id}
         number = last["number"] + 1
         n_kept = number.bit_count() - 1
         kept, folded = last["parts"][:n_kept], last["parts"][n_kept:]
         part = f"{number}-{uuid.uuid4().hex}"
         merged = self.combine(self._scan(folded).unionByName(delivery, allowMissingColumns=True))
         merged.write.parquet(f"{self.path}/parts/{part}")
-        commit = {
-            "number": number,
-            "batch_id": last["batch_id"] if batch_id is None else batch_id,
-            "parts": [*kept, part],
-        }
+        commit = {"number": number, "parts": [*kept, part], **progress}
         folders.create_text(self.spark, self._commit_path(number), json.dumps(commit))
 
     def superseded_parts(self) -> list[str]:
@@ -134,5 +140,5 @@ class UpsertTable:
             else:
                 step //= 2
         if number == 0:
-            return {"number": 0, "batch_id": -1, "parts": []}
+            return {"number": 0, "parts": [], "stream": None, "batch_id": -1}
         return json.loads(folders.read_text(self.spark, self._commit_path(number)))

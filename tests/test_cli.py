@@ -56,3 +56,9 @@ def test_commands_show_their_result(command, options, shown, run, tiny, output):
 def test_an_unknown_dataset_is_refused(run):
     with pytest.raises(SystemExit):
         run("explore", dataset="bank", input="in", output="out")
+
+
+def test_a_missing_input_is_named(run, output, capsys):
+    with pytest.raises(SystemExit):
+        run("explore", dataset="shop", input=f"{output}/absent", output=output)
+    assert "absent does not exist" in capsys.readouterr().err

@@ -112,6 +112,17 @@ def test_a_write_that_was_cut_short_is_completed(name, spark, tiny, output, monk
     _assert_state(name, make(spark, tiny, output).catch_up(source), tiny)
 
 
+def test_a_table_of_counts_refuses_a_stream_with_another_checkpoint(spark, tiny, output):
+    class WithOwnCheckpoint(log.LatestPredictions):
+        """Checkpoints go by the name of the job's class."""
+
+    source = table_path(tiny, "prediction_log")
+    job = log.LatestPredictions(spark, output).catch_up(source)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        WithOwnCheckpoint(spark, output).catch_up(source)
+    _assert_state("latest", job, tiny)
+
+
 def test_a_running_service_takes_up_a_new_version(spark, registry, tmp_path, output):
     stored = replace(registry.load(registry.find(SHOP)), classifier=DECISION_TREE)
     categories = {**stored.signature.categories, "gender": ["F", "X"]}
