@@ -1,8 +1,14 @@
-"""Expressions on single values: gaps, labels, bins, hours and repeatable draws."""
+"""Expressions on single values: gaps, labels, category codes, bins, hours and repeatable draws."""
 
 from __future__ import annotations
 
-from holdfast.functions.literals import double, quoted, text
+import json
+import zlib
+from collections.abc import Mapping
+
+from holdfast.functions.literals import double, quoted, text, text_array
+
+_CODES_PER_MAP = 16
 
 
 def present(column: str, data_type: str) -> str:
@@ -22,6 +28,21 @@ def label_code(label: str, data_type: str) -> str:
     return f"CASE {label} WHEN {stayed} THEN 0L WHEN {left} THEN 1L END"
 
 
+def category_code(value: str, codes: Mapping[str, int]) -> str:
+    """The code of a text as a double; null if it has none.
+
+    Spark searches a map from end to end, so many codes are spread over short maps by a hash.
+    """
+    if len(codes) <= _CODES_PER_MAP:
+        numbers = f"CAST(array({', '.join(map(str, codes.values()))}) AS ARRAY<DOUBLE>)"
+        return f"map_from_arrays({text_array(codes)}, {numbers})[{value}]"
+    maps = [{} for _ in range(2 * len(codes) // _CODES_PER_MAP)]
+    for category, code in codes.items():
+        maps[zlib.crc32(category.encode()) % len(maps)][category] = code
+    constant = f"from_json({text(json.dumps(maps))}, 'array<map<string, double>>')"
+    return f"{constant}[int(crc32({value}) % {len(maps)})][{value}]"
+
+
 def equal_width_bin(number: str, low: str, high: str, bins: int) -> str:
     """The bin of a number, counted from 0. The last bin includes `high`."""
     position = f"CAST(floor({bins} * ({number} - {low}) / ({high} - {low})) AS INT)"

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.datasets import Dataset, Field
-from holdfast.functions.literals import all_of, case, names_where, quoted, text_array
-from holdfast.functions.values import filled
+from holdfast.functions.literals import all_of, case, names_where, quoted
+from holdfast.functions.values import category_code, filled
 from holdfast.learning.trees import ZERO_OUTSIDE_CODEGEN, Tree, with_leaf_sums
 from holdfast.operators.cleaning import require_fields
-from holdfast.operators.encoding import Encoder, category_code
+from holdfast.operators.encoding import Encoder
 from holdfast.operators.frames import with_columns
 from holdfast.runtime import collect_bounded, local_table
 
@@ -54,8 +54,9 @@ class Signature:
 
         A number that had no values in training has no median. No tree uses it, and it reads as 0.
         """
+        codes = self._codes(value_of)
         return [
-            category_code(value_of(self.dataset, field), self.categories[field.column])
+            codes[field.column]
             if field.is_text
             else filled(value_of(self.dataset, field), self.fill_values[field.column] or 0.0)
             for field in self.dataset.feature_fields
@@ -63,24 +64,23 @@ class Signature:
 
     def is_scorable(self, value_of: ValueOf = _own_column) -> str:
         """SQL for whether every text feature is exactly one of its categories."""
-        return all_of(self._is_listed(value_of).values())
+        return all_of(f"{code} IS NOT NULL" for code in self._codes(value_of).values())
 
     def unknown_columns(self) -> str:
         """SQL for the comma-separated names of the text features that make a row unscorable."""
-        listed = self._is_listed(_own_column)
-        return names_where({column: f"NOT {known}" for column, known in listed.items()})
+        return names_where({column: f"{code} IS NULL" for column, code in self._codes().items()})
 
     def encode_text(self, rows: DataFrame) -> DataFrame:
         """Replace the text features by their codes, and add `unknown_columns`."""
-        codes = {name: category_code(name, listed) for name, listed in self.categories.items()}
-        return with_columns(rows, **codes, unknown_columns=self.unknown_columns())
+        return with_columns(rows, **self._codes(), unknown_columns=self.unknown_columns())
 
-    def _is_listed(self, value_of: ValueOf) -> dict[str, str]:
+    def _codes(self, value_of: ValueOf = _own_column) -> dict[str, str]:
         return {
-            field.column: f"(array_contains({text_array(self.categories[field.column])},"
-            f" {value_of(self.dataset, field)}) IS TRUE)"
-            for field in self.dataset.feature_fields
-            if field.is_text
+            column: category_code(
+                value_of(self.dataset, self.dataset.field(column)),
+                {category: code for code, category in enumerate(self.categories[column])},
+            )
+            for column in self.dataset.text_features
         }
 
 

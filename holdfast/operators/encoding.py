@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.datasets import Dataset
-from holdfast.functions.literals import quoted, text, text_array
+from holdfast.functions.literals import quoted, text
+from holdfast.functions.values import category_code
 from holdfast.operators.cleaning import fill_gaps
 from holdfast.operators.frames import aggregate, with_columns
 from holdfast.operators.frequencies import value_counts
@@ -21,11 +22,6 @@ CATEGORIES_SCHEMA = "column_name string, category string, code bigint, n bigint"
 FILL_VALUES_SCHEMA = "column_name string, fill_value double"
 
 
-def category_code(value: str, categories: Sequence[str]) -> str:
-    """SQL for the place of a text in `categories`, from 0, as a double; null if it is not there."""
-    return f"double(nullif(array_position({text_array(categories)}, {value}), 0) - 1)"
-
-
 @dataclass(frozen=True)
 class Encoder:
     """The fill values and the category codes that were learned from a table.
@@ -52,7 +48,10 @@ class Encoder:
         """Replace every feature by a double. Null and unknown text becomes null."""
         rows = fill_gaps(rows, self.fill_values)
         common, is_complete = self._commonest
-        codes = {name: _lookup(name, common.get(name, {})) for name in self.dataset.text_features}
+        codes = {
+            column: category_code(quoted(column), common.get(column, {}))
+            for column in self.dataset.text_features
+        }
         if is_complete:
             return with_columns(rows, **codes)
         for column, code in codes.items():
@@ -108,8 +107,3 @@ def _categories(values: DataFrame) -> DataFrame:
     return values.where("data_type = 'string' AND is_present").selectExpr(
         "column_name", "item AS category", "distinct_before AS code", "n"
     )
-
-
-def _lookup(column: str, codes: Mapping[str, int]) -> str:
-    numbers = f"CAST(array({', '.join(map(str, codes.values()))}) AS ARRAY<DOUBLE>)"
-    return f"try_element_at(map_from_arrays({text_array(codes)}, {numbers}), {quoted(column)})"

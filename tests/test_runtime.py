@@ -6,7 +6,9 @@ import pytest
 
 from holdfast import runtime
 from holdfast.functions.literals import double, text
+from holdfast.functions.values import category_code
 from holdfast.queries import exploration, ingestion, monitoring, sampling, serving
+from tests.odd_folder import ODD_TEXTS
 
 
 def _plan(rows) -> str:
@@ -53,6 +55,15 @@ def test_constants_reach_spark_unchanged(spark):
     assert list(row) == texts + numbers
 
 
+@pytest.mark.parametrize("n_others", [0, 500])
+def test_categories_are_found_among_few_or_many(n_others, spark):
+    codes = {text: no for no, text in enumerate([*ODD_TEXTS, *map(str, range(n_others))])}
+    asked = [*codes, "unknown", None]
+    rows = runtime.local_table(spark, ({"x": x} for x in asked), "x string")
+    found = rows.selectExpr("x", category_code("x", codes)).collect()
+    assert dict(found) == {x: codes.get(x) for x in asked}
+
+
 def test_filters_and_projections_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<churn:bigint>" in _plan(exploration.class_balance(spark, tiny))
     scan = _plan(ingestion.prediction_log_scan(spark, tiny))
