@@ -13,6 +13,8 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.learning.examples import TrainingSet
@@ -65,23 +67,25 @@ def _fit(classifier: str, estimator: Estimator, training: TrainingSet) -> Model:
         return Model(classifier, training.signature, ((Node(),),))
     features = array_to_vector(F.expr(f"array({', '.join(training.inputs)})")).alias("features")
     examples = training.examples().select(features, "label")
-    spark = examples.sparkSession
     with cached(examples):
         fitted = estimator.setMaxBins(_BINS).setSeed(training.seed).fit(examples)
 
-    # MLlib shows the nodes of a model only in its saved form.
-    saved = f"{temporary_folder(spark)}/model"
-    fitted.save(saved)
-    stored = spark.read.parquet(f"{saved}/data").selectExpr("treeID", "nodeData.*")
-    described = stored.selectExpr(
-        *("treeID", "id", "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)"),
-        *("leftChild", "rightChild", "prediction", "gain * rawCount"),
-    )
-
     # MLlib weights boosted trees separately, and its margin is half the log-odds.
     scales = [2 * weight if classifier == BOOSTED_TREES else 1 for weight in fitted.treeWeights]
     nodes: dict[int, dict[int, Node]] = defaultdict(dict)
-    for tree_no, node_no, *split, value, gain in collect_bounded(described, MAX_NODES, "nodes"):
+    for tree_no, node_no, *split, value, gain in _node_rows(examples.sparkSession, fitted):
         nodes[tree_no][node_no] = Node(*split, value * scales[tree_no], gain)
     trees = tuple(build_tree(0, nodes[tree_no].pop) for tree_no in sorted(nodes))
     return Model(classifier, training.signature, trees)
+
+
+def _node_rows(spark: SparkSession, fitted: MLWritable) -> list[Row]:
+    """MLlib shows the nodes of a model only in its saved form."""
+    with temporary_folder(spark) as folder:
+        fitted.save(f"{folder}/model")
+        stored = spark.read.parquet(f"{folder}/model/data").selectExpr("treeID", "nodeData.*")
+        nodes = stored.selectExpr(
+            *("treeID", "id", "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)"),
+            *("leftChild", "rightChild", "prediction", "gain * rawCount"),
+        )
+        return collect_bounded(nodes, MAX_NODES, "nodes in one model")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -86,7 +87,9 @@ class Signature:
 
 @dataclass(frozen=True)
 class Model:
-    """The probability of leaving is the mean of the trees' answers or, if they are boosted, the
+    """A decision tree, a random forest or boosted trees.
+
+    The probability of leaving is the mean of the trees' answers or, if they are boosted, the
     logistic function of their sum. The prediction is 1 if that is above one half.
     """
 
@@ -151,23 +154,22 @@ def score_by_case(
     rows = rows.drop("probability", "prediction")
     if not models:
         return rows.selectExpr("*", "double(NULL) AS probability", "bigint(NULL) AS prediction")
-    chosen = {f"_model = {no}": model for no, model in enumerate(models.values())}
-    encodings = {when: model.signature.encoded(value_of) for when, model in chosen.items()}
-    inputs = {
-        f"_x{no}": case({when: sql[no] for when, sql in encodings.items() if no < len(sql)})
-        for no in range(max(map(len, encodings.values())))
-    }
-    choice = case({when: no for no, when in enumerate(models)}, otherwise=-1)
-    if len(models) > 1:
-        inputs["_x0"] += f" + {ZERO_OUTSIDE_CODEGEN}"
+    choice = case({condition: no for no, condition in enumerate(models)}, otherwise=-1)
+    features, forests, applies, probabilities = defaultdict(dict), {}, {}, {}
+    for no, model in enumerate(models.values()):
+        is_chosen, leaf_sum = f"_model = {no}", f"_sum{no}"
+        for position, value in enumerate(model.signature.encoded(value_of)):
+            features[f"_x{position}"][is_chosen] = value
+        forests[leaf_sum], applies[leaf_sum] = model.trees, is_chosen
+        probabilities[is_chosen] = model.probability(leaf_sum)
+
+    # Inputs that are never null spare every split a null check.
+    zero = ZERO_OUTSIDE_CODEGEN if len(models) > 1 else "0D"
     encoded = rows.selectExpr("*", f"{choice} AS _model").selectExpr(
-        "*", *(f"coalesce({value}, 0D) AS {name}" for name, value in inputs.items())
+        "*", *(f"coalesce({case(values)}, {zero}) AS {name}" for name, values in features.items())
     )
-    sums = {f"_sum{no}": when for no, when in enumerate(chosen)}
-    forests = {name: chosen[when].trees for name, when in sums.items()}
-    probability = case({when: chosen[when].probability(name) for name, when in sums.items()})
-    return with_leaf_sums(encoded, list(inputs), forests, sums).selectExpr(
+    return with_leaf_sums(encoded, list(features), forests, applies).selectExpr(
         *map(quoted, rows.columns),
-        f"{probability} AS probability",
-        f"bigint({probability} > 0.5) AS prediction",
+        f"{case(probabilities)} AS probability",
+        f"bigint({case(probabilities)} > 0.5) AS prediction",
     )

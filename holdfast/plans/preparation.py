@@ -27,7 +27,7 @@ from holdfast.operators.frames import aggregate, union_all
 from holdfast.operators.profiling import missing_report
 from holdfast.operators.sampling import Split
 from holdfast.plans.ingestion import export_dictionary
-from holdfast.runtime import cached, run_together
+from holdfast.runtime import run_together, staged
 from holdfast.sources.csv_files import export_customers
 from holdfast.sources.deliveries import Deliveries, reject
 from holdfast.sources.tables import write_table, write_tables
@@ -45,7 +45,7 @@ def prepare_dataset(
     Medians are taken before outliers are removed, and categories afterwards.
     """
     dataset = deliveries.dataset
-    with cached(deliveries.training_records()) as records:
+    with staged(deliveries.training_records()) as records:
         accepted = records.where("outcome = 'ok'").select(*dataset.columns)
         if remove_outliers:
             fences = outlier_fences(accepted, dataset.numeric_features)

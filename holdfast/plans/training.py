@@ -13,7 +13,7 @@ from holdfast.learning.examples import TrainingSet
 from holdfast.learning.mllib import fit_decision_tree
 from holdfast.operators.metrics import classification_report, confusion_counts, with_accuracy
 from holdfast.plans.sweep import Sweep, SweepResult, run_sweep
-from holdfast.runtime import cached, materialize, run_together
+from holdfast.runtime import materialize, run_together
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.tables import write_table, write_tables
 from holdfast.tracking.registry import ModelRegistry, Submission, Version
@@ -85,14 +85,9 @@ def publish_trees(
 
 
 def _admit(deliveries: Deliveries, folder: str) -> DataFrame:
-    """Quarantine what cannot be learned from, and return the customers. Files are parsed once."""
-    records, columns = deliveries.training_records(), deliveries.dataset.columns
-    if not deliveries.are_files:
-        write_table(records.where("outcome <> 'ok'"), folder, "quarantine")
-        return deliveries.records().select(*columns)
-    with cached(records):
-        writes = [
-            partial(materialize, records.where("outcome = 'ok'").select(*columns)),
-            partial(write_table, records.where("outcome <> 'ok'"), folder, "quarantine"),
-        ]
-        return run_together(writes)[0]
+    """Note in the quarantine what training will skip, and return all rows, parsed only once."""
+    records = deliveries.training_records()
+    if deliveries.are_files:
+        records = materialize(records)
+    write_table(records.where("outcome <> 'ok'"), folder, "quarantine")
+    return records.select(*deliveries.dataset.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.sources import folders
+from holdfast.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -77,9 +77,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/holdfast/{purpose}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that is removed when the application ends."""
-    return folders.create_temporary(spark, f"{shared_folder(spark)}/holdfast")
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new folder on shared storage that does not outlast the application."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/holdfast")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -90,9 +90,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for long tables whose readers need only some columns."""
-    path = f"{temporary_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, temporary_folder(rows.sparkSession).path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` the rows for the length of a block, in which several writes draw on them."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _write_and_read(rows, folder)
 
 
 def broadcast_if_small(checkpointed: DataFrame) -> DataFrame:
@@ -144,3 +149,8 @@ def run_together(actions: Iterable[Callable[[], Any]]) -> list[Any]:
         # Wrapping each action anew gives each thread its own copy of the local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -71,13 +71,24 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def create_temporary(spark: SparkSession, parent: str) -> str:
-    """Create a folder of a new name in `parent`. It alone is removed when the application ends."""
-    path = f"{parent}/temporary-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder of a new name that is created in `parent`, and is all that is ever removed.
+
+    It goes at the end of a `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -16,7 +16,7 @@ from holdfast.functions.values import hour_start
 from holdfast.learning.model import Model
 from holdfast.operators.frames import aggregate, union_all
 from holdfast.operators.requests import Deployment, admit, answer, route
-from holdfast.runtime import cached, run_together, spread
+from holdfast.runtime import run_together, spread, staged
 from holdfast.sources.incremental import AppendTable, UpsertTable
 from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.job import StreamJob, days_of
@@ -86,11 +86,12 @@ class ScoringService(_RequestJob):
         self.rejects = self._table("rejects", _REJECTED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days, fresh = days_of(batch, "sent_at"), batch.distinct().selectExpr("*", _DAY)
+        days = days_of(batch, "sent_at")
+        fresh = self._models.answer(spread(batch), days).distinct().selectExpr("*", _DAY)
         # Both tables are consulted, since a newer model might accept what an older one rejected.
         for table in (self.log, self.rejects):
             fresh = table.unseen(fresh, log_day=days)
-        with cached(self._models.answer(fresh, days)) as answers:
+        with staged(fresh) as answers:
             scored = answers.where("reason IS NULL").selectExpr(
                 "*", "string(request_id) AS log_id", "sent_at AS logged_at"
             )
@@ -161,7 +162,7 @@ class HourlyTraffic(_RequestJob):
             *("request_id", _DAY, f"{hour_start('sent_at')} AS hour_start"),
             *("coalesce(dataset, 0) AS dataset", "1L AS n_requests", "prediction AS n_churn"),
         )
-        with cached(self._counted.unseen(answers.distinct(), log_day=days)) as fresh:
+        with staged(self._counted.unseen(answers.distinct(), log_day=days)) as fresh:
             # In this order, a replay either counts the same requests or only completes their ids.
             self._hours.merge(fresh, batch_id)
             self._counted.append_new(fresh)

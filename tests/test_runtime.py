@@ -8,6 +8,7 @@ from holdfast import runtime
 from holdfast.functions.literals import double, text
 from holdfast.functions.values import category_code
 from holdfast.queries import exploration, ingestion, monitoring, sampling, serving
+from holdfast.sources import folders
 from tests.odd_folder import ODD_TEXTS
 
 
@@ -29,6 +30,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert named.sparkContext.folder == "hdfs:///shared/"
 
 
+def test_staged_rows_are_removed_after_their_block(spark):
+    with runtime.staged(spark.range(3)) as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 3 and folders.exists(spark, files[0])
+    assert not folders.exists(spark, files[0])
+    assert folders.exists(spark, runtime.shared_folder(spark))
+
+
+@pytest.mark.parametrize("limit, join", [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_only_a_side_that_was_counted_small_is_broadcast(limit, join, spark, lower):
+    lower(runtime.BROADCAST_ROWS, limit)
+    assert join in _plan(spark.range(9).join(runtime.broadcast_if_small(spark.range(5)), "id"))
+
+
 def test_a_collect_fails_rather_than_exceed_its_bound(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
