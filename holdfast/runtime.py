@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -59,14 +58,11 @@ def build_session(app_name: str = "holdfast", master: str | None = None) -> Spar
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as the cluster names it.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    A session that names none gets one in its warehouse, which is shared too.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="holdfast-")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

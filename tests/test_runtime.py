@@ -16,16 +16,16 @@ def _plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def _session(master: str, settings: dict) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+def _session(settings: dict) -> SimpleNamespace:
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
     context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(_session("yarn", {}))
-    named = _session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse():
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert runtime.shared_folder(_session(settings)) == "hdfs:///warehouse/_checkpoints"
+    named = _session(settings | {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert runtime.scratch_folder(named, "job").startswith("hdfs:///shared/holdfast/job-")
     assert named.sparkContext.folder == "hdfs:///shared/"
 
