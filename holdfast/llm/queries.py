@@ -6,18 +6,29 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.near_duplicates import Similarity, find_near_duplicates
+from holdfast.llm.neighbours import build_index
 from holdfast.llm.packing import pack_pieces
+from holdfast.llm.pseudo_likelihood import train_masked_model
 from holdfast.llm.quality import QualityModel, train_quality_model
 from holdfast.llm.repetition import measure_repetition
+from holdfast.llm.sentence_pieces import encode_documents, load_model
 from holdfast.llm.substring_dedup import find_repeated_passages
 from holdfast.llm.tokenizing import token_pieces
-from holdfast.runtime import spread
+from holdfast.llm.url_filter import judge_urls
+from holdfast.runtime import local_table, spread
 from holdfast.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+URL_RULES = (
+    {"verdict": "block", "host": "net", "path": "/"},
+    {"verdict": "allow", "host": "example.net", "path": "/en/"},
+    {"verdict": "block", "host": "example.com", "path": "/de/"},
+    {"verdict": "allow", "host": "org", "path": "/fr/"},
+)
 
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -40,6 +51,36 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return build_index(vectors).search(vectors.where("vec_id % 100 = 0"))
+
+
+def sentence_pieces(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """The number and checksum of each document's piece ids, and whether they decode to its text."""
+    model = load_model(_tokenizer_file(tokenizer_folder, "piece_bpe_32k.model"))
+    return encode_documents(_texts(spark, folder), model).selectExpr(
+        "doc_id",
+        "bigint(nvl(array_size(ids), 0)) AS n_pieces",
+        "xxhash64(ids) AS ids_hash",
+        "round_trip",
+    )
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a masked language model, trained on the whole corpus, predicts each document."""
+    docs = _texts(spark, folder)
+    return train_masked_model(docs).score(docs)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that each document is, or holds as a paragraph or a line."""
+    return scan_licenses(_texts(spark, folder))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from training."""
     scores = fit_quality_model(spark, folder).score(_texts(spark, folder))
@@ -74,6 +115,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(_texts(spark, folder))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest of the `URL_RULES` that fits each page, and whether the page is allowed."""
+    rules = local_table(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(spark.read.parquet(table_path(folder, "pages")), rules)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_documents(spark, folder).select("doc_id", "text"))
 
