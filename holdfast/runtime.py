@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,8 +10,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,10 +39,14 @@ WINDOW_ROWS = Limit("spark.holdfast.windowRows", 250_000)
 BROADCAST_ROWS = Limit("spark.holdfast.broadcastRows", 200_000)
 # Categories that may be written into a plan; larger vocabularies are joined.
 INLINE_CATEGORIES = Limit("spark.holdfast.inlineCategories", 1_000)
+# Categories of one feature that a model may hold in memory; more stay a table and are joined.
+MODEL_CATEGORIES = Limit("spark.holdfast.modelCategories", 10_000)
 # Tree nodes that may be compiled into a plan; larger models are walked in Arrow batches.
 INLINE_NODES = Limit("spark.holdfast.inlineNodes", 4_000)
 # Training rows of a tree node that one task may finish; larger nodes are split by shuffles.
 SUBTREE_ROWS = Limit("spark.holdfast.subtreeRows", 400_000)
+# Binned examples that every task may boost on by itself; more are shared out among the tasks.
+BOOSTING_ROWS = Limit("spark.holdfast.boostingRows", 200_000)
 
 
 def build_session(app_name: str = "holdfast", master: str | None = None) -> SparkSession:
@@ -75,13 +81,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder on shared storage that does not outlast the application."""
-    return TemporaryFolder(spark, f"{shared_folder(spark)}/holdfast")
+    return TemporaryFolder.create(spark, f"{shared_folder(spark)}/holdfast")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them on shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now and keep them on shared storage, where they outlive any executor.
+
+    The files go when the application ends, if Spark's cleaner has not taken them before.
+    """
+    return _checkpoint(rows)[0]
+
+
+@contextmanager
+def passing_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """`checkpoint` the rows for the length of a block."""
+    stored, folder = _checkpoint(rows)
+    with folder:
+        yield stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -102,6 +118,11 @@ def broadcast_if_small(checkpointed: DataFrame) -> DataFrame:
     return checkpointed.hint("broadcast" if is_small else "merge")
 
 
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of bounded size with its code, so that executors need no copy of that."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""
@@ -129,6 +150,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def sum_over_tasks(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Turn each partition into a vector of `size` numbers, and add the vectors up in a tree."""
+
+    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"vector": [function(batches).astype(np.float64).tobytes()]})
+
+    vectors = rows.mapInArrow(as_row, "vector binary").rdd.map(lambda row: np.frombuffer(row[0]))
+    return np.zeros(size) + vectors.treeAggregate(0.0, np.add, np.add, depth=3)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """Make a DataFrame of a few in-memory rows without starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -147,6 +180,21 @@ def run_together(actions: Iterable[Callable[[], Any]]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as `value`. Spark's broadcasts would pickle its classes by name only."""
+
+    value: Any
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def _checkpoint(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    shared_folder(rows.sparkSession)
+    return TemporaryFolder.checkpoint(rows)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -72,16 +72,29 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder of a new name that is created in `parent`, and is all that is ever removed.
+    """A folder that this application has just made, and all that is ever removed.
 
     It goes at the end of a `with` block, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
-        self._file_system, self._location = _resolve(spark, self.path)
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str) -> TemporaryFolder:
+        """Make a folder of a new name in `parent`."""
+        return cls()._adopt(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+
+    @classmethod
+    def checkpoint(cls, rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+        """Write a new checkpoint of `rows`, and return it with its folder."""
+        stored = rows.checkpoint()
+        path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        return stored, cls()._adopt(rows.sparkSession, path)
+
+    def _adopt(self, spark: SparkSession, path: str) -> TemporaryFolder:
+        self.path = path
+        self._file_system, self._location = _resolve(spark, path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        return self
 
     def __enter__(self) -> str:
         return self.path
