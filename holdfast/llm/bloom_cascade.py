@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import combine, hash_strings
-from holdfast.runtime import checkpoint
+from holdfast.runtime import broadcast, checkpoint
 
 # What a level may take in every task; enough for some 200 million listed keys.
 MAX_LEVEL_BYTES = 512 << 20
@@ -69,7 +69,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
         n_hashes = _LATER_HASHES if levels else math.ceil(math.log2(2 + n_universe / n_keys))
         n_bits = math.ceil(n_keys * n_hashes / math.log(2))
         levels.append(_fill(BloomFilter(len(levels), n_hashes, n_bits), inside))
-        level = listed.sparkSession.sparkContext.broadcast(levels[-1])
+        level = broadcast(listed.sparkSession, levels[-1])
         passing = outside.mapInArrow(partial(_passing, level), "key string").distinct()
         if len(levels) == 1:
             passing = passing.subtract(inside)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import offsets_of, run_heads, run_starts, to_lists
 from holdfast.llm.centroid_graph import CentroidGraph, balanced_centroids, squared_distances
-from holdfast.runtime import Limit, local_table, materialize, staged
+from holdfast.runtime import Limit, broadcast, local_table, materialize, staged
 
 # Vectors, and queries, in one tile on average.
 TILE_ROWS = Limit("spark.holdfast.tileRows", 8_192)
@@ -161,7 +161,7 @@ def _probed_lists(
 
 def _lists_column(rows: DataFrame, choose: partial) -> Column:
     """The lists that `choose` gives, as pairs of row and list, for a matrix of embeddings."""
-    shared = rows.sparkSession.sparkContext.broadcast(choose)
+    shared = broadcast(rows.sparkSession, choose)
 
     def lists_of(embeddings):
         vectors, parts = _matrix(pa.table({"embedding": embeddings})), []

@@ -33,10 +33,10 @@ from holdfast.llm.arrays import (
     row_sums,
     to_lists,
 )
-from holdfast.llm.tasks import chunks, sum_over_tasks, text_function
+from holdfast.llm.tasks import chunks, text_function
 from holdfast.llm.window_network import Adam, WindowNetwork
 from holdfast.llm.words import Words
-from holdfast.runtime import Limit, materialize
+from holdfast.runtime import Limit, broadcast, materialize, sum_over_tasks
 
 # Words whose counts may be broadcast; rarer words are joined.
 BROADCAST_WORDS = Limit("spark.holdfast.broadcastWords", 500_000)
@@ -102,7 +102,7 @@ class MaskedLanguageModel:
         without words, has likelihood 0 and null perplexity. Null ids and repeated rows are scored
         like any other row, and other columns are ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.parameters, self.lexicon))
+        shared = broadcast(docs.sparkSession, (self.parameters, self.lexicon))
         score = text_function(partial(_score, self.network, shared), _SCORED)
         scored = docs.select("doc_id", score("text").alias("scored")).select("doc_id", "scored.*")
         scored = scored.selectExpr("*", "xxhash64(rare) AS key", "size(rare) AS n_rare")
@@ -132,7 +132,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     parameters = network.initial(lexicon.class_sizes / lexicon.class_sizes.sum())
     for number in range(training.n_averagings):
         part = texts.where(f"pmod(xxhash64(text), {training.n_averagings}) = {number}")
-        shared = docs.sparkSession.sparkContext.broadcast((parameters, lexicon))
+        shared = broadcast(docs.sparkSession, (parameters, lexicon))
         sums = sum_over_tasks(part, partial(_train, network, training, shared), len(parameters) + 1)
         parameters = parameters + (sums[:-1] / max(sums[-1], 1)).astype(np.float32)
         shared.destroy()

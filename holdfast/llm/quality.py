@@ -32,9 +32,9 @@ from holdfast.llm.arrays import (
     run_offsets,
     to_blobs,
 )
-from holdfast.llm.tasks import chunks, sum_over_tasks, text_function
+from holdfast.llm.tasks import chunks, text_function
 from holdfast.llm.words import Words
-from holdfast.runtime import broadcast_if_small, checkpoint, staged
+from holdfast.runtime import broadcast, broadcast_if_small, checkpoint, staged, sum_over_tasks
 
 _SHARD_BYTES = 16 << 20
 # A small shard is passed over until it has given this many updates in an epoch.
@@ -110,7 +110,7 @@ class QualityModel:
         return docs.where(self._score(docs) >= threshold)
 
     def _score(self, docs: DataFrame) -> Column:
-        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        weights = broadcast(docs.sparkSession, self.weights)
         return text_function(partial(_probabilities, self.features, weights), "double")("text")
 
 
@@ -141,7 +141,7 @@ def train_quality_model(
         shards = examples.repartitionById(n_shards, F.pmod(F.hash("doc_id"), F.lit(n_shards)))
         shards = shards.sortWithinPartitions(F.xxhash64("doc_id", "label", "text"))
         for _ in range(epochs):
-            start = docs.sparkSession.sparkContext.broadcast(state)
+            start = broadcast(docs.sparkSession, state)
             total = sum_over_tasks(shards, partial(_train_shard, features, ftrl, start), state.size)
             state = (total / n_shards).astype(np.float32).reshape(state.shape)
             start.destroy()

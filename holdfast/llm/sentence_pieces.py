@@ -39,6 +39,7 @@ from holdfast.llm.arrays import (
 from holdfast.llm.double_array import DoubleArrayTrie
 from holdfast.llm.tasks import byte_lengths, text_function
 from holdfast.llm.words import Words
+from holdfast.runtime import broadcast
 
 # SentencePiece's conventions: its white-space marker, the text of an unknown piece, the names of
 # byte pieces, and how far an unknown character scores below the worst piece.
@@ -158,7 +159,7 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
     gives null ids and empty text no ids. Of equally good paths, the one whose last pieces are the
     longest wins. Null ids and repeated rows are encoded like others; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
     encode = text_function(partial(_encode, shared), "ids array<int>, round_trip boolean")
     return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
 
@@ -169,7 +170,7 @@ def decode_documents(encoded: DataFrame, model: UnigramModel) -> DataFrame:
     A null list gives null text. An id that is null or out of range reads as the unknown piece, and
     bytes that are not UTF-8 as replacement characters.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(encoded.sparkSession, model)
 
     def decode(lists):
         parts = slices(np.diff(list_offsets(lists)), _DECODED_IDS)

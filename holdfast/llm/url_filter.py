@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import list_offsets, to_lists
 from holdfast.llm.bloom_cascade import build_cascade
-from holdfast.runtime import checkpoint
+from holdfast.runtime import broadcast, checkpoint
 
 _UNLISTED, _BLOCKED, _ALLOWED = range(3)
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     keyed = _with_keys(pages, rules)
     listed = build_cascade(rules.select("key"), keyed.selectExpr("explode(keys) AS key"))
     allowed = build_cascade(rules.where("allows").select("key"), rules.select("key"))
-    cascades = pages.sparkSession.sparkContext.broadcast((listed, allowed))
+    cascades = broadcast(pages.sparkSession, (listed, allowed))
 
     def look_up(lists):
         keys = lists.flatten().dictionary_encode()
