@@ -36,6 +36,7 @@ from holdfast.llm.arrays import (
 from holdfast.llm.tasks import chunks, text_function
 from holdfast.llm.window_network import Adam, WindowNetwork
 from holdfast.llm.words import Words
+from holdfast.operators.ordering import running_totals
 from holdfast.runtime import Limit, broadcast, materialize, sum_over_tasks
 
 # Words whose counts may be broadcast; rarer words are joined.
@@ -141,7 +142,12 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 
 def _lexicon(word_counts: DataFrame) -> Lexicon:
     limit = max(BROADCAST_WORDS.of(word_counts.sparkSession), _INPUT_WORDS)
-    common = word_counts.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    # The least count that leaves `limit` words at most is found first, so that no task sorts more.
+    levels = word_counts.groupBy("count").agg(F.expr("count(*) AS n"))
+    levels = running_totals(levels.selectExpr("*", "0 AS whole"), ["whole"], ["-count"], {"n": "n"})
+    least = levels.where(f"n_before + n <= {limit}").agg(F.min("count")).first()[0]
+    common = word_counts.where(F.col("count") >= F.lit(least)).toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     hashes, classes, counts = (common[name].to_numpy() for name in ("word", "class", "count"))
 
     # Every word counts once more than it was seen, and each class has room for one unseen word.

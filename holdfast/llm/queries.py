@@ -60,14 +60,10 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
-    """The number and checksum of each document's piece ids, and whether they decode to its text."""
+    """Each document's piece ids, their number, and whether they decode to its text."""
     model = load_model(_tokenizer_file(tokenizer_folder, "piece_bpe_32k.model"))
-    return encode_documents(_texts(spark, folder), model).selectExpr(
-        "doc_id",
-        "bigint(nvl(array_size(ids), 0)) AS n_pieces",
-        "xxhash64(ids) AS ids_hash",
-        "round_trip",
-    )
+    encoded = encode_documents(_texts(spark, folder), model)
+    return encoded.selectExpr("*", "bigint(nvl(array_size(ids), 0)) AS n_pieces")
 
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

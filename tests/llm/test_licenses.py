@@ -25,7 +25,7 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(spark):
     mit, bsd = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
     bulleted = bsd.replace("1.", "-").replace("2.", "(b)").replace("HOLDER OR", "OWNER OR")
     texts = [
-        f"MIT Licence\n\nCopyright (c) 2020 Ann Other\n\n{mit.replace('sublicense', 'sub-licence')}",
+        f"MIT Licence\n\nCopyright (c) 2020 Acme\n\n{mit.replace('sublicense', 'sub-licence')}",
         f"/* © 1999 Acme\n{commented(mit.upper().replace(' AND ', ' & '), 31)}\n */",
         f"Copyright 2001-2004, Acme.\nAll rights reserved.\n{commented(bulleted, 52)}",
         WORDINGS["BSD-2-Clause"].replace("above copyright", "above\ncopyright"),

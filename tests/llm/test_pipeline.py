@@ -56,5 +56,6 @@ def test_an_empty_table_passes_each_stage(name, stage, spark, tiny):
 
 def test_the_pipeline_packs_most_sample_documents(spark, tiny):
     packed = corpus_pipeline.run(spark, tiny)
-    assert 130 < packed.where("piece = 0").count() == packed.select("doc_id").distinct().count() < 180
+    n_documents = packed.select("doc_id").distinct().count()
+    assert 130 < packed.where("piece = 0").count() == n_documents < 180
     assert packed.where("offset + length > 2048").isEmpty()

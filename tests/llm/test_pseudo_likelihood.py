@@ -66,7 +66,7 @@ def test_held_out_sample_documents_are_likelier_than_their_words_in_reverse(spar
     docs = queries.read_documents(spark, small)
     model = train_masked_model(docs.where("doc_id % 5 > 0"))
     held_out = docs.where("doc_id % 5 = 0 AND n_chars > 1000")
-    backwards = held_out.selectExpr("doc_id", r"concat_ws(' ', reverse(split(text, r'\s'))) AS text")
+    backwards = held_out.selectExpr("doc_id", r"concat_ws(' ', reverse(split(text, r'\s'))) text")
     ours, theirs = (model.score(side).orderBy("doc_id").collect() for side in (held_out, backwards))
     assert np.mean([x.log_likelihood > y.log_likelihood for x, y in zip(ours, theirs)]) > 0.85
 

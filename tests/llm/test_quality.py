@@ -75,7 +75,7 @@ def test_without_examples_every_text_scores_a_half(spark):
 
 
 def test_held_out_sample_documents_are_classified_well(spark, small):
-    scores = queries.quality_scores(spark, small)
-    judged = scores.where("held_out").join(spark.read.parquet(table_path(small, "labels")), "doc_id")
+    scores = queries.quality_scores(spark, small).where("held_out")
+    judged = scores.join(spark.read.parquet(table_path(small, "labels")), "doc_id")
     recall = judged.selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality")
     assert [rate > 0.9 for _, rate in recall.avg("hit").collect()] == [True, True]

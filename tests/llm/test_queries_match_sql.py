@@ -13,5 +13,6 @@ def test_a_query_gives_the_rows_of_its_sql(name, spark, tiny):
             connection.read_parquet(table_path(tiny, table)).create_view(table)
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     found = getattr(queries, name)(spark, tiny).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(rows_of(found), rows_of(expected))

@@ -55,14 +55,14 @@ def made_up_models(spans_words: bool) -> tuple[UnigramModel, SentencePieceProces
 @settings(deadline=None, database=None)
 @given(st.sets(st.text("ab\x00ÿ", min_size=1, max_size=4)), st.text("ab\x00ÿ", max_size=30))
 def test_the_trie_finds_every_key_at_every_place(keys, text):
-    entries, data = {key.encode("latin-1"): no for no, key in enumerate(keys)}, text.encode("latin-1")
-    places = np.arange(len(data))
+    entries = {key.encode("latin-1"): no for no, key in enumerate(keys)}
+    data, places = text.encode("latin-1"), np.arange(len(text))
     found = DoubleArrayTrie.build(entries).matches(
         np.frombuffer(data, np.uint8), places, np.full(len(data), len(data))
     )
-    assert sorted(found.T.tolist()) == sorted(
-        [i, i + len(key), no] for key, no in entries.items() for i in places if data.startswith(key, i)
-    )
+    spans = ([i, i + len(key), no] for key, no in entries.items() for i in places)
+    expected = [[i, j, no] for i, j, no in spans if j <= len(data) and entries.get(data[i:j]) == no]
+    assert sorted(found.T.tolist()) == sorted(expected)
 
 
 @pytest.mark.parametrize("spans_words", [False, True])
@@ -85,7 +85,8 @@ def test_the_best_path_is_not_the_greedy_one():
 
 def test_odd_ids_are_decoded():
     lists = pa.array([None, [], [1, 2 + 65], [2 + 65, 9_999, None, -4], [2 + 0xC3]])
-    assert made_up_models(False)[0].decode(lists).to_pylist() == [None, "", "A", "A" + " ⁇ " * 3, "�"]
+    model, _ = made_up_models(spans_words=False)
+    assert model.decode(lists).to_pylist() == [None, "", "A", "A" + " ⁇ " * 3, "�"]
 
 
 def test_odd_rows_come_back_exactly(spark):

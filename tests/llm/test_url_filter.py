@@ -10,7 +10,8 @@ from tests.llm.corpus import unordered, with_clashing_columns
 
 
 def judge(spark, rows, rules=URL_RULES, **options):
-    pages = local_table(spark, ({"page_id": i, "url": u} for i, u in rows), "page_id long, url string")
+    records = ({"page_id": page_id, "url": url} for page_id, url in rows)
+    pages = local_table(spark, records, "page_id bigint, url string")
     pages = with_clashing_columns(pages, "host", "path", "keys", "rule", "verdict")
     rules = local_table(spark, rules, "verdict string, host string, path string")
     return judge_urls(pages, rules, **options)
