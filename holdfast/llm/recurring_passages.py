@@ -49,15 +49,20 @@ RANGE_BYTES = Limit("spark.holdfast.rangeBytes", 8 << 20)
 # Passages end at multiples of this many windows, so copies of a text share the same short ones.
 _GRID = 64
 
-# `version` tells apart different texts under one id.
-_ANCHOR = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("start", "i4"), ("n_windows", "i4")])
-_WINDOW = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("version", "u4"), ("start", "i4")])
-_SPAN = np.dtype([("start", "i4"), ("n_windows", "i4")])
-_ECHO = np.dtype([("source_id", "i8"), ("versions", "u4"), ("shift", "i4"), ("start", "i4")])
+# A record keeps only the high bytes of its hash, as the low ones have chosen its range. `version`
+# tells apart different texts under one id. Small numbers are big-endian, so that their leading
+# zeros compress together with the fields before them.
+_ANCHOR = np.dtype([("doc_id", "i8"), ("start", ">i4"), ("n_windows", "i4"), ("hash", ">u8")])
+_WINDOW = np.dtype([("doc_id", "i8"), ("version", "u2"), ("start", ">i4"), ("hash", "u8")])
+_SPAN = np.dtype([("doc_id", "i8"), ("start", ">i4"), ("n_windows", "i4")])
+_ECHO = np.dtype(
+    [("doc_id", "i8"), ("source_id", "i8"), ("versions", "u4"), ("shift", "i4"), ("start", ">i4")]
+)
+_ANCHOR_BITS, _WINDOW_BITS = 32, 48
 
 _PLACE = ["source_id", "source_start", "n_words"]
 _PLACE_TYPES = "source_id bigint, source_start int, n_words int"
-_DEALT = "hash_range bigint, records binary"
+_DEALT = "range int, records binary"
 
 
 def recurring_passages(docs: DataFrame, width: int, n_bytes: int) -> DataFrame:
@@ -69,12 +74,21 @@ def recurring_passages(docs: DataFrame, width: int, n_bytes: int) -> DataFrame:
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_ranges = max(n_bytes // RANGE_BYTES.of(docs.sparkSession), cores) + 1
+
+    def in_ranges(dealt: DataFrame, dtype: np.dtype, work: Callable, schema: str) -> DataFrame:
+        """Shuffle the blobs to their ranges, and apply `work` to the records of each."""
+        groups = dealt.repartitionById(n_ranges, "range").groupBy("range")
+        return groups.applyInArrow(
+            lambda rows: pa.table(work(from_blobs(rows["records"].combine_chunks(), dtype)[0])),
+            schema,
+        )
+
     anchors = docs.mapInArrow(partial(_anchors, width, n_ranges), _DEALT)
-    suspects = docs.join(_by_document(anchors, n_ranges, _recurring_spans), "doc_id")
-    windows = suspects.mapInArrow(partial(_windows, width, n_ranges), _DEALT)
-    leads = _by_document(windows, n_ranges, _echoes).mapInArrow(
-        partial(_merge_echoes, width), f"doc_id bigint, {_PLACE_TYPES}"
-    )
+    spans = in_ranges(anchors, _ANCHOR, partial(_recurring_spans, n_ranges), _DEALT)
+    suspects = in_ranges(spans, _SPAN, _spans_by_document, "doc_id bigint, spans binary")
+    windows = docs.join(suspects, "doc_id").mapInArrow(partial(_windows, width, n_ranges), _DEALT)
+    echoes = in_ranges(windows, _WINDOW, partial(_echoes, n_ranges), _DEALT)
+    leads = in_ranges(echoes, _ECHO, partial(_leads, width), f"doc_id bigint, {_PLACE_TYPES}")
 
     wanted = F.collect_list(F.struct("source_start", "n_words")).alias("wanted")
     places = leads.select(*_PLACE).distinct().groupBy(F.col("source_id").alias("doc_id"))
@@ -84,17 +98,6 @@ def recurring_passages(docs: DataFrame, width: int, n_bytes: int) -> DataFrame:
     return leads.join(passages, _PLACE).drop("n_words")
 
 
-def _by_document(dealt: DataFrame, n_ranges: int, match: Callable) -> DataFrame:
-    """Match the records of each range of hashes, and list the resulting blobs by document."""
-    by_range = dealt.withColumn("hash_range", F.col("hash_range").cast("int"))
-    by_range = by_range.repartitionById(n_ranges, "hash_range").groupBy("hash_range")
-    found = by_range.applyInArrow(
-        lambda rows: pa.table(match(rows["records"].combine_chunks())),
-        "doc_id bigint, records binary",
-    )
-    return found.groupBy("doc_id").agg(F.collect_list("records").alias("found"))
-
-
 def _anchors(width: int, n_ranges: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     phrase_words = (width + 1) // 2
     for chunk in chunks(batches):
@@ -116,19 +119,23 @@ def _anchors(width: int, n_ranges: int, batches: Iterator) -> Iterator[pa.Record
             start=firsts - words.offsets[owners],
             n_windows=np.diff(run_offsets(heads)),
         )
-        yield _deal(anchors, n_ranges)
+        yield _deal_by_hash(anchors, _ANCHOR_BITS, n_ranges)
+
 
+def _recurring_spans(n_ranges: int, anchors: np.ndarray) -> pa.RecordBatch:
+    anchors = _recurring(anchors)[0]
+    return _deal_by_document(_records(_SPAN, **{n: anchors[n] for n in _SPAN.names}), n_ranges)
 
-def _recurring_spans(blobs: pa.Array) -> dict[str, pa.Array]:
-    anchors = _recurring(from_blobs(blobs, _ANCHOR)[0])[0]
-    spans = _records(_SPAN, start=anchors["start"], n_windows=anchors["n_windows"])
-    return _pack(spans, "doc_id", anchors["doc_id"])
+
+def _spans_by_document(spans: np.ndarray) -> dict:
+    return dict(zip(["doc_id", "spans"], _pack(spans, spans["doc_id"])))
 
 
 def _windows(width: int, n_ranges: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
-        spans, owners = _unpack(chunk["found"], _SPAN)
+        spans, offsets = from_blobs(chunk["spans"], _SPAN)
+        owners = row_numbers(offsets)
         starts, limits = words.offsets[owners] + spans["start"], words.offsets[owners + 1]
         ends = np.minimum(starts + spans["n_windows"], limits)
         suspect = covered(np.minimum(starts, limits), ends, len(words.ids))
@@ -141,41 +148,40 @@ def _windows(width: int, n_ranges: int, batches: Iterator) -> Iterator[pa.Record
             version=row_sums(hashes, words.offsets)[owners],
             start=places - words.offsets[owners],
         )
-        yield _deal(windows, n_ranges)
+        yield _deal_by_hash(windows, _WINDOW_BITS, n_ranges)
 
 
-def _echoes(blobs: pa.Array) -> dict[str, pa.Array]:
+def _echoes(n_ranges: int, windows: np.ndarray) -> pa.RecordBatch:
     """Point each window at the earliest window with its fingerprint."""
-    windows = _recurring(from_blobs(blobs, _WINDOW)[0])[0]
+    windows = _recurring(windows)[0]
     sources = windows.take(run_starts(run_heads(windows["hash"])))
     is_later = (windows["doc_id"] != sources["doc_id"]) | (windows["start"] != sources["start"])
     windows, sources = windows.compress(is_later), sources.compress(is_later)
     echoes = _records(
         _ECHO,
+        doc_id=windows["doc_id"],
         source_id=sources["doc_id"],
-        versions=combine(windows["version"].astype(np.uint64), sources["version"]),
+        versions=windows["version"].astype(np.uint32) << 16 | sources["version"],
         shift=windows["start"] - sources["start"],
         start=sources["start"],
     )
-    return _pack(echoes, "doc_id", windows["doc_id"])
-
-
-def _merge_echoes(width: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        echoes, owners = _unpack(batch["found"], _ECHO)
-        keys = [owners, *(echoes[name] for name in _ECHO.names)]
-        order = np.lexsort(keys[::-1])
-        owners, source_ids, versions, shifts, starts = (key[order] for key in keys)
-        heads = run_heads(owners, source_ids, versions, shifts, starts // _GRID)
-        heads[1:] |= np.diff(starts) > 1
-        leads = {
-            "doc_id": batch["doc_id"].take(owners[heads]),
-            "source_id": source_ids[heads],
-            "source_start": starts[heads],
-            "n_words": starts[np.roll(heads, -1)] - starts[heads] + width,
-        }
-        distinct = pa.table(leads).group_by(list(leads), use_threads=False).aggregate([])
-        yield from distinct.to_batches()
+    return _deal_by_document(echoes, n_ranges)
+
+
+def _leads(width: int, echoes: np.ndarray) -> pa.Table:
+    """Merge the echoes that follow one another in both documents."""
+    keys = [echoes[name].astype(np.int64) for name in _ECHO.names]
+    order = np.lexsort(keys[::-1])
+    doc_ids, source_ids, versions, shifts, starts = (key[order] for key in keys)
+    heads = run_heads(doc_ids, source_ids, versions, shifts, starts // _GRID)
+    heads[1:] |= np.diff(starts) > 1
+    leads = {
+        "doc_id": doc_ids[heads],
+        "source_id": source_ids[heads],
+        "source_start": starts[heads].astype(np.int32),
+        "n_words": (starts[np.roll(heads, -1)] - starts[heads] + width).astype(np.int32),
+    }
+    return pa.table(leads).group_by(list(leads), use_threads=False).aggregate([])
 
 
 def _cut_passages(batches: Iterator) -> Iterator[pa.RecordBatch]:
@@ -190,23 +196,35 @@ def _cut_passages(batches: Iterator) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=[*_PLACE, "passage"])
 
 
-def _deal(records: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+def _deal_by_hash(records: np.ndarray, kept_bits: int, n_ranges: int) -> pa.RecordBatch:
     """Send the first record of each hash to its range, and equal records to a salted range."""
     recurring, single = _recurring(records)
-    firsts = np.concatenate([single, recurring.compress(run_heads(recurring["hash"]))])
+    firsts = recurring.compress(run_heads(recurring["hash"]))
     salt = records["doc_id"][:1].astype(np.uint64).sum()
-    hashes = np.concatenate([firsts["hash"], combine(recurring["hash"], salt)])
+    hashes = np.concatenate([single["hash"], firsts["hash"], combine(recurring["hash"], salt)])
+    records = np.concatenate([single, firsts, recurring], dtype=records.dtype)
+    records["hash"] >>= 64 - kept_bits
+    return _deal(records, hashes, n_ranges)
+
+
+def _deal_by_document(records: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+    records = records.take(np.argsort(records["doc_id"]))
+    return _deal(records, combine(records["doc_id"].astype(np.uint64), 0), n_ranges)
+
+
+def _deal(records: np.ndarray, hashes: np.ndarray, n_ranges: int) -> pa.RecordBatch:
     targets = (hashes % np.uint64(n_ranges)).astype(np.min_scalar_type(n_ranges))
-    return pa.record_batch(_pack(np.concatenate([firsts, recurring]), "hash_range", targets))
+    numbers, blobs = _pack(records, targets)
+    return pa.record_batch({"range": numbers.astype(np.int32), "records": blobs})
 
 
 def _recurring(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The records that share their hash, ordered by hash and place; and the other records."""
-    order = np.argsort(records["hash"])
-    shares = np.zeros(len(records), bool)
-    shares[order] = in_longer_run(run_heads(records["hash"][order]))
+    hashes = records["hash"].astype(np.uint64)
+    order, shares = np.argsort(hashes), np.zeros(len(records), bool)
+    shares[order] = in_longer_run(run_heads(hashes[order]))
     shared = records.compress(shares)
-    by_place = np.lexsort([shared["start"], shared["doc_id"], shared["hash"]])
+    by_place = np.lexsort([shared["start"], shared["doc_id"], hashes[shares]])
     return shared.take(by_place), records.compress(~shares)
 
 
@@ -217,17 +235,8 @@ def _records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _pack(records: np.ndarray, name: str, keys: np.ndarray) -> dict[str, pa.Array]:
-    """A blob of `records` for each distinct key."""
+def _pack(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The distinct keys, and a blob of the records of each."""
     order = np.argsort(keys, kind="stable")
     heads = run_heads(keys[order])
-    return {
-        name: pa.array(keys[order][heads], pa.int64()),
-        "records": to_blobs(records.take(order), run_offsets(heads)),
-    }
-
-
-def _unpack(lists: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in lists of blobs, and the list that each comes from."""
-    records, offsets = from_blobs(lists.flatten(), dtype)
-    return records, row_numbers(offsets[list_offsets(lists)])
+    return keys[order][heads], to_blobs(records.take(order), run_offsets(heads))

@@ -76,7 +76,8 @@ def _remove(docs: DataFrame, width: int) -> DataFrame:
     listed = F.collect_list(F.struct("source_id", "source_start", "passage")).alias("passages")
     passages = recurring_passages(placed, width, n_bytes).groupBy("doc_id").agg(listed)
     searched = placed.join(passages, "doc_id", "left")
-    searched = searched.unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)
+    # A union's first branch keeps its aliases, and would not share the shuffle.
+    searched = docs.where("doc_id IS NULL").unionByName(searched, allowMissingColumns=True)
     return searched.mapInArrow(_search, StructType.fromDDL(_RESULT).add(docs.schema["others"]))
 
 

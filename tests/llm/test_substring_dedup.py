@@ -66,8 +66,8 @@ def test_a_hot_fingerprint_is_spread_over_the_ranges():
     for chunk in range(200):
         records = np.zeros(100, recurring_passages._WINDOW)
         records["hash"], records["doc_id"] = 7, np.arange(100) + 100 * chunk
-        for row in recurring_passages._deal(records, 50).to_pylist():
-            load[row["hash_range"]] += len(row["records"])
+        for row in recurring_passages._deal_by_hash(records, 48, 50).to_pylist():
+            load[row["range"]] += len(row["records"])
     assert load.max() < 4 * load.mean()
 
 
