@@ -67,11 +67,11 @@ _OPTIONS = {
     "folds": {"nargs": "+", "type": int, "default": _SWEEP.fold_counts},
     "balance": {"choices": _BALANCING, "default": "no", "help": "undersample the larger class"},
     "grids": {"type": json.loads, "default": {}, "help": "JSON: classifier, parameter, values"},
-    "exhaustive": {"action": "store_true", "help": "stop no boosted candidate early"},
+    "bins": {"type": int, "default": _SWEEP.bins, "help": "per feature, for forests and boosting"},
     "test-share": {"type": float, "default": _SWEEP.test_share},
     "seed": {"type": int, "default": _SWEEP.seed},
 }
-_SWEEP_OPTIONS = "classifiers metrics folds balance grids test-share seed exhaustive"
+_SWEEP_OPTIONS = "classifiers metrics folds balance grids test-share seed bins"
 _STREAM_OPTIONS = "source output every max-files"
 
 # A command returns a table to show or a stream job to run.
@@ -128,7 +128,7 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune classifiers, record the runs and publish the best model."""
     runs = (args.classifiers, args.metrics, args.folds, _BALANCING[args.balance])
-    sweep = Sweep(*runs, args.grids, args.test_share, args.seed, args.exhaustive)
+    sweep = Sweep(*runs, args.grids, args.test_share, args.seed, args.bins)
     deliveries = _deliveries(spark, args)
     result = training.train_and_register(deliveries, args.workspace, args.job_id, sweep)
     return result.reports["accuracy"]

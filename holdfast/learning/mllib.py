@@ -22,10 +22,13 @@ from holdfast.learning.model import BOOSTED_TREES, DECISION_TREE, MAX_NODES, RAN
 from holdfast.learning.trees import Node, build_tree
 from holdfast.runtime import cached, collect_bounded, temporary_folder
 
-_BINS = 64
+# The quantile bins per feature between which MLlib looks for splits.
+DEFAULT_BINS = 64
 
 
-def fit_decision_tree(training: TrainingSet, max_depth: int = 7, min_leaf: int = 5) -> Model:
+def fit_decision_tree(
+    training: TrainingSet, max_depth: int = 7, min_leaf: int = 5, bins: int = DEFAULT_BINS
+) -> Model:
     """One tree that sees all rows and all features."""
     tree = RandomForestRegressor(
         numTrees=1,
@@ -34,7 +37,7 @@ def fit_decision_tree(training: TrainingSet, max_depth: int = 7, min_leaf: int =
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
     )
-    return _fit(DECISION_TREE, tree, training)
+    return _fit(DECISION_TREE, tree.setMaxBins(bins), training)
 
 
 def fit_random_forest(
@@ -43,6 +46,7 @@ def fit_random_forest(
     max_depth: int = 9,
     min_leaf: int = 1,
     max_features: str = "sqrt",
+    bins: int = DEFAULT_BINS,
 ) -> Model:
     """Trees on bootstrap resamples, with a random subset of the features for every split."""
     forest = RandomForestRegressor(
@@ -51,15 +55,19 @@ def fit_random_forest(
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
     )
-    return _fit(RANDOM_FOREST, forest, training)
+    return _fit(RANDOM_FOREST, forest.setMaxBins(bins), training)
 
 
 def fit_boosted_trees(
-    training: TrainingSet, n_estimators: int = 20, max_depth: int = 4, eta: float = 0.3
+    training: TrainingSet,
+    n_estimators: int = 20,
+    max_depth: int = 4,
+    eta: float = 0.3,
+    bins: int = DEFAULT_BINS,
 ) -> Model:
     """Gradient-boosted trees for the logistic loss, with learning rate `eta`."""
     boosting = GBTClassifier(maxIter=n_estimators, maxDepth=max_depth, stepSize=eta)
-    return _fit(BOOSTED_TREES, boosting, training)
+    return _fit(BOOSTED_TREES, boosting.setMaxBins(bins), training)
 
 
 def _fit(classifier: str, estimator: Estimator, training: TrainingSet) -> Model:
@@ -68,7 +76,7 @@ def _fit(classifier: str, estimator: Estimator, training: TrainingSet) -> Model:
     features = array_to_vector(F.expr(f"array({', '.join(training.inputs)})")).alias("features")
     examples = training.examples().select(features, "label")
     with cached(examples):
-        fitted = estimator.setMaxBins(_BINS).setSeed(training.seed).fit(examples)
+        fitted = estimator.setSeed(training.seed).fit(examples)
 
     # MLlib weights boosted trees separately, and its margin is half the log-odds.
     scales = [2 * weight if classifier == BOOSTED_TREES else 1 for weight in fitted.treeWeights]

@@ -12,7 +12,7 @@ from holdfast.learning.search import TUNING_METRICS, Validation, expand
 from holdfast.learning.subtree import _least_fractions
 from holdfast.learning.tree_search import search_trees
 from holdfast.learning.trees import Node, build_tree, depth_of, find_leaves, with_leaf_sums
-from holdfast.runtime import SUBTREE_ROWS, WINDOW_ROWS
+from holdfast.runtime import BOOSTING_ROWS, SUBTREE_ROWS, WINDOW_ROWS
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -56,7 +56,7 @@ def _assert_exact(spark, x, y, spec: TreeSpec) -> None:
 
 @pytest.mark.parametrize(
     "subtree_rows, window_rows, spec",
-    [(1000, 1000, TreeSpec()), (0, 5, TreeSpec(5, 3)), (150, 1000, TreeSpec(2, 6))],
+    [(1000, 1000, TreeSpec()), (0, 5, TreeSpec(5, 3)), (70, 1000, TreeSpec(2, 6))],
 )
 def test_the_tree_is_exact_wherever_it_grows(subtree_rows, window_rows, spec, spark, lower):
     lower(SUBTREE_ROWS, subtree_rows)
@@ -102,27 +102,44 @@ def test_every_tree_candidate_scores_as_if_grown_alone(validation):
         assert _leaf_sums(trees) == pytest.approx(probabilities(search.candidates[no], None))
 
 
-def test_every_boosted_candidate_scores_as_if_grown_alone(validation, monkeypatch):
-    monkeypatch.setattr(histograms, "_DIRECT_MERGE_BYTES", 200_000)
+def test_every_boosted_candidate_scores_as_if_grown_alone(validation):
     grid = {"n_estimators": (1, 3), "eta": (0.1, 0.9), "gamma": (0, 3), "max_depth": (1, 2)}
     grid |= {"min_child_weight": (0, 6), "max_delta_step": (0, 1), "lambda": (0, 2)}
-    search = search_boosting(replace(validation, exhaustive=True), grid)
+    search = search_boosting(validation, grid)
 
-    assert len(search.candidates) == 128 and not search.stopped_after
-    for no, candidate in enumerate(search.candidates):
+    for candidate, scores, trees in zip(
+        search.candidates, search.scores, search.refit(range(128)), strict=True
+    ):
         margins = [brute_force.boosted_margins(X, Y, FOLD != f, candidate) for f in (0, 1, None)]
         expected = _mean_scores(lambda fold: 1 / (1 + np.exp(-margins[fold])))
-        assert search.scores[no] == pytest.approx(expected, abs=0.003)
-        assert _leaf_sums(search.refit([no])[0]) == pytest.approx(margins[2], abs=1e-5)
+        assert scores == pytest.approx(expected, abs=0.003)
+        assert _leaf_sums(trees) == pytest.approx(margins[2], abs=1e-5)
 
 
-def test_halving_keeps_the_strongest_of_each_pace(validation, monkeypatch):
-    monkeypatch.setattr(boosting_search, "_FINALISTS", 2)
-    monkeypatch.setattr(boosting_search, "_KEEP_SHARE", 0.5)
-    grid = {"n_estimators": (3,), "eta": (0.1, 0.4), "max_depth": (1,), "lambda": (900, 300, 90, 1)}
-    search = search_boosting(validation, grid)
-    assert search.stopped_after == {0: 1, 1: 1, 2: 2, 4: 1, 5: 1, 6: 2}
-    assert search.best("roc_auc") in (3, 7)
+def test_weak_candidates_of_a_large_grid_get_all_their_hundred_trees(validation):
+    grid = {"eta": (0.01, 0.05), "gamma": (0, 1, 2), "max_depth": (1,), "max_delta_step": (0, 4)}
+    search = search_boosting(validation, grid | {"lambda": (900, 300, 90, 30, 9, 1)})
+    assert len(search.candidates) == 72 and len(search.refit([0])[0]) == 100
+    for candidate, scores in list(zip(search.candidates, search.scores))[::5]:
+        margins = [brute_force.boosted_margins(X, Y, FOLD != f, candidate) for f in (0, 1)]
+        expected = _mean_scores(lambda fold: 1 / (1 + np.exp(-margins[fold])))
+        assert scores == pytest.approx(expected, abs=0.001)
+
+
+def test_boosting_learns_the_same_in_any_groups_and_over_any_tasks(validation, lower, monkeypatch):
+    grid = {"n_estimators": (2,), "max_depth": (4,), "gamma": (0, 0.5, 2), "max_delta_step": (0, 4)}
+    together = search_boosting(validation, grid)
+    monkeypatch.setattr(boosting_search, "_TASK_CELLS", 1)
+    alone = search_boosting(validation, grid)
+    lower(BOOSTING_ROWS, 0)
+    spread = search_boosting(validation, grid)
+    assert together.scores == alone.scores == spread.scores
+    assert together.refit(range(6)) == alone.refit(range(6)) == spread.refit(range(6))
+
+
+def test_the_number_of_bins_limits_the_thresholds(validation):
+    (trees,) = search_boosting(replace(validation, bins=2), {"n_estimators": (5,)}).refit([0])
+    assert len({node.threshold for tree in trees for node in tree if node.feature == 0}) == 1
 
 
 def test_forest_candidates_keep_their_limits_and_score_as_if_grown_alone(validation, monkeypatch):

@@ -8,6 +8,7 @@ from holdfast import SHOP, TELCO
 from holdfast.learning import mllib
 from holdfast.learning.examples import TrainingSet
 from holdfast.learning.model import DECISION_TREE, RANDOM_FOREST
+from holdfast.learning.tuning import FULL_GRIDS
 from holdfast.operators.cleaning import SchemaError
 from holdfast.plans import retraining, sweep, training
 from holdfast.plans.promotion import promote_best_runs
@@ -105,10 +106,12 @@ def test_training_from_files_and_retraining_give_good_models(results):
     assert list(retrained.n_test) == [math.ceil(n / 5) for n in retrained.n_rows]
 
 
-def test_the_full_ensemble_grids_are_searched(spark, tiny):
-    rows = queries.ensemble_grid_search(spark, tiny, boosted_size=2).toPandas()
+def test_every_combination_of_the_ensemble_grids_is_validated(spark, tiny):
+    short = {"n_estimators": (3,), **FULL_GRIDS["boosted_trees"]}
+    rows = queries.ensemble_grid_search(spark, tiny, FULL_GRIDS | {"boosted_trees": short})
+    rows = rows.where("cv_accuracy > 0.5").toPandas()
     assert dict(rows.classifier.value_counts()) == {"boosted_trees": 5040, "random_forest": 1620}
-    for _, candidates in rows[rows.finished].groupby("classifier"):
+    for _, candidates in rows.groupby("classifier"):
         (best,) = candidates[candidates.is_best].itertuples()
         assert best.cv_accuracy == candidates.cv_accuracy.max() and best.test_accuracy > 0.8
 
