@@ -22,7 +22,7 @@ from holdfast.operators.frames import aggregate, union_all
 from holdfast.operators.frequencies import value_counts
 from holdfast.operators.ordering import running_totals, top_per_group
 from holdfast.operators.statistics import sort_values, summarize
-from holdfast.runtime import checkpoint
+from holdfast.runtime import broadcast_if_small, checkpoint
 
 SIDES = ("baseline", "current")
 SIDE_COUNTS = ("n_baseline", "n_current")
@@ -108,24 +108,27 @@ def continuous_drift_by_group(baseline: DataFrame, current: DataFrame, group: st
     """The Kolmogorov-Smirnov test of each group against one baseline, from their `value_counts`.
 
     A group's distribution is flat between its own values, so the largest gap lies at one of them
-    or just below it. The baseline is thus sorted once and only looked up by the groups, instead
-    of being repeated for each of them.
+    or just below it. The values of all groups are sorted in among the baseline's, and one running
+    total tells each of them how much of the baseline lies before it. A value that many groups have
+    is spread over the ranges of that sort.
     """
     point = ["column_name", "number"]
-    current = checkpoint(current.where("is_present").select(group, *point, "n"))
-    points = aggregate(
-        union_all([baseline.where("is_present").select(*point, "n"), current.select(*point)]),
-        point,
-        "coalesce(sum(n), 0) AS baseline",
-    )
-    baseline_steps = running_totals(points, ["column_name"], ["number"], {"baseline": "baseline"})
-    group_steps = running_totals(current, [group, "column_name"], ["number"], {"n": "n"})
-    gap_below = "abs(n_before / n_total - baseline_before / baseline_total)"
-    gap_at = "abs((n_before + n) / n_total - (baseline_before + baseline) / baseline_total)"
+    current = current.where("is_present").select(group, *point, "n")
+    steps = running_totals(current, [group, "column_name"], ["number"], {"n": "n"})
+    # A baseline value counts towards `upto` before the groups' equal values, and `below` after.
+    sides = "stack(2, 0, n, 0L, 2, 0L, n) AS (side, upto, below)"
+    both = [
+        baseline.where("is_present").selectExpr(*point, sides),
+        steps.selectExpr("*", "1 AS side", "0L AS upto", "0L AS below"),
+    ]
+    weights = {"upto": "upto", "below": "below"}
+    placed = running_totals(union_all(both), ["column_name"], ["number", "side", group], weights)
+    gap_below = "abs(n_before / n_total - below_before / upto_total)"
+    gap_at = "abs((n_before + n) / n_total - upto_before / upto_total)"
     tests = aggregate(
-        group_steps.join(baseline_steps.where("baseline_total > 0"), point),
+        placed.where("side = 1 AND upto_total > 0"),
         [group, "column_name"],
-        "max(baseline_total) AS n_baseline",
+        "max(upto_total) AS n_baseline",
         "sum(n) AS n_current",
         f"max(greatest({gap_below}, {gap_at})) AS statistic",
     )
@@ -139,6 +142,7 @@ def discrete_drift_by_group(baseline: DataFrame, current: DataFrame, group: str)
     for every group.
     """
     known = baseline.where("is_present").selectExpr("column_name", "item", "n AS baseline")
+    known = checkpoint(known)
     baseline_sizes = aggregate(
         known, ["column_name"], "sum(baseline) AS baseline_total", "count(*) AS baseline_items"
     )
@@ -146,9 +150,9 @@ def discrete_drift_by_group(baseline: DataFrame, current: DataFrame, group: str)
     group_sizes = aggregate(cells, [group, "column_name"], "sum(current) AS current_total")
     term = _chi_square_term("coalesce(baseline, 0)", "current", "baseline_total", "current_total")
     absent = "(baseline_total - coalesce(sum(baseline), 0)) / baseline_total * current_total"
-    # The broadcast side has one row per column.
+    # The baseline's sizes are one row per column.
     tests = aggregate(
-        cells.join(known, ["column_name", "item"], "left")
+        cells.join(broadcast_if_small(known), ["column_name", "item"], "left")
         .join(group_sizes, [group, "column_name"])
         .join(F.broadcast(baseline_sizes), "column_name", "left"),
         [group, "column_name", "baseline_total", "current_total"],
