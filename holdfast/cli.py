@@ -25,13 +25,15 @@ from holdfast.plans import (
     retraining,
     scoring,
     training,
+    undeclared,
 )
 from holdfast.plans.daily_profiles import DailyProfiles
 from holdfast.plans.sweep import Sweep
 from holdfast.queries.catalog import all_queries
 from holdfast.runtime import build_session
 from holdfast.sources.csv_files import export_customers
-from holdfast.sources.deliveries import Deliveries
+from holdfast.sources.deliveries import Deliveries, DeliveryError
+from holdfast.sources.latest_records import LatestRecords
 from holdfast.sources.tables import SCHEMAS, read_if_present, read_table, write_table
 from holdfast.streaming import log as log_jobs
 from holdfast.streaming import serving
@@ -54,6 +56,8 @@ _OPTIONS = {
     "source": {"required": True, "help": "the folder in which Parquet files arrive"},
     "data": {"required": True, "help": "a folder with the tables, each as NAME.parquet"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "%(choices)s"},
+    "label": {"required": True, "help": "the field that tells who left, as No/Yes or 0/1"},
+    "ids": {"nargs": "*", "default": (), "help": "further fields that are no features"},
     "format": {"choices": ("csv", "json"), "default": "csv"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of catching up"},
     "max-files": {"type": int, "help": "the most files in one micro-batch"},
@@ -90,7 +94,9 @@ def _command(options: str) -> Callable[[Command], Command]:
 @_command("dataset input output")
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read delivered files into a typed table and a quarantine."""
-    quarantine = ingestion.ingest(_deliveries(spark, args), args.output)["quarantine"]
+    deliveries = _deliveries(spark, args)
+    quarantine = ingestion.ingest(deliveries, args.output)["quarantine"]
+    deliveries.account_for(quarantine)
     return quarantine.groupBy("outcome", "reason").count()
 
 
@@ -106,8 +112,8 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset input output")
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a monthly extract into the table of each customer's newest record."""
-    latest = ingestion.LatestRecords(spark, args.dataset, f"{args.output}/latest_records")
-    latest.merge(_customers(spark, args))
+    latest = LatestRecords(spark, args.dataset, f"{args.output}/latest_records")
+    ingestion.merge_delivery(_deliveries(spark, args), latest, f"{args.output}/last_delivery")
     return latest.read().groupBy("updated_at").count()
 
 
@@ -118,6 +124,13 @@ def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     return preparation.prepare_dataset(deliveries, args.output, args.remove_outliers)["retention"]
 
 
+@_command("input label ids output")
+def prepare_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn CSV files of any layout into a numeric training table, inferring their schema."""
+    tables = undeclared.prepare_undeclared(spark, args.input, args.label, args.ids, args.output)
+    return tables["fields"].orderBy("field_no").select("name", "type", "role")
+
+
 @_command("dataset input output")
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the exploratory reports."""
@@ -148,17 +161,30 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the models in use, and the size and age of the log."""
     workspace = Workspace(spark, args.workspace)
     versions = read_table(spark, workspace.registry.folder, "model_versions")
+    versions = versions.where("model_size_bytes <> 0")
     return promotion.service_status(versions, *workspace.run_log.tables(), _log(spark, args))
 
 
 @_command("dataset input registry output model-version")
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score customers with a stored model."""
-    customers, registry = _customers(spark, args), _registry(spark, args)
-    tables = scoring.batch_score(customers, args.dataset, registry, args.output, args.model_version)
+    """Score customers with a stored model. They need no label."""
+    deliveries = _deliveries(spark, args)
+    settings = (_registry(spark, args), args.output, args.model_version)
+    if deliveries.are_files:
+        tables = scoring.score_deliveries(deliveries, *settings)
+    else:
+        tables = scoring.batch_score(deliveries.customers(), args.dataset, *settings)
     return tables["predictions"].groupBy("model_version", "prediction").count()
 
 
+@_command("dataset input registry output job-id")
+def refresh_scores(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a delivery into each customer's newest record, and score all of them anew."""
+    deliveries, registry = _deliveries(spark, args), _registry(spark, args)
+    scores = scoring.refresh_scores(deliveries, registry, args.output, args.job_id)
+    return scores.groupBy("model_version", "prediction").count()
+
+
 @_command("dataset input registry output")
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Test the current model on labelled customers."""
@@ -280,7 +306,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = args.command(build_session(f"holdfast {args.command.__name__}"), args)
-    except (FileNotFoundError, ModelLoadError, SchemaError) as error:
+    except (DeliveryError, FileNotFoundError, ModelLoadError, SchemaError) as error:
         parser.exit(1, f"holdfast: {error}\n")
     if isinstance(result, StreamJob):
         result.start(args.source, args.every, args.max_files).awaitTermination()
@@ -293,7 +319,7 @@ def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
 
 
 def _customers(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _deliveries(spark, args).customers()
+    return _deliveries(spark, args).customers(vars(args).get("output"))
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -30,7 +30,6 @@ class Dataset:
     name: str
     fields: tuple[Field, ...]
     delivered_as: str
-    key_is_unique: bool
     key: str = "customer_id"
     identifiers: tuple[str, ...] = ("customer_id",)
     label: str = "churn"
@@ -44,6 +43,10 @@ class Dataset:
     def header(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def unlabelled_header(self) -> list[str]:
+        return [field.name for field in self.fields if field.column != self.label]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.column} {field.type}" for field in self.fields)
@@ -88,7 +91,6 @@ SHOP = Dataset(
     number=1,
     name="shop",
     delivered_as="xlsx",
-    key_is_unique=True,
     fields=(
         Field("customer_id", "CustomerID", "bigint"),
         Field("churn", "Churn", "bigint"),
@@ -118,7 +120,6 @@ TELCO = Dataset(
     number=2,
     name="telco",
     delivered_as="csv",
-    key_is_unique=False,
     identifiers=("updated_at", "customer_id"),
     fields=(
         Field("updated_at", "UpdatedAt", "bigint"),

@@ -42,10 +42,13 @@ class TrainingSet:
         balance: bool = False,
         seed: int = DEFAULT_SEED,
     ) -> TrainingSet:
-        """Split the usable rows, and learn the medians from the training rows alone."""
+        """Split the usable rows, and learn the medians from the training rows alone.
+
+        Ids may repeat or be absent; the sizes of the subsets are exact all the same.
+        """
         require_fields(customers, [*dataset.feature_fields, dataset.field(dataset.label)])
         rows = usable(customers, dataset)
-        if dataset.key_is_unique:
+        if _identifies_rows(rows, dataset.key):
             drawn = with_draw(rows, dataset.key, seed)
         else:
             drawn = materialize(with_draw(rows, None, seed))
@@ -89,6 +92,7 @@ class TrainingSet:
             rows = rows.selectExpr("*", "0 AS fold")
         else:
             rows = stratified_folds(rows, self.dataset.label, folds)
+        rows = self.signature.looked_up(rows)
         encoded = [f"{sql} AS {name}" for name, sql in zip(self.inputs, self.signature.encoded())]
         return spread(rows.selectExpr(*encoded, f"{self.dataset.label} AS label", "draw", "fold"))
 
@@ -102,3 +106,7 @@ class TrainingSet:
             "test_accuracy": test.accuracy if test else None,
             "test_balanced_accuracy": test.balanced_accuracy if test else None,
         }
+
+
+def _identifies_rows(rows: DataFrame, key: str) -> bool:
+    return key in rows.columns and rows.selectExpr(f"count(DISTINCT {key}) = count(*)").first()[0]

@@ -7,23 +7,23 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.datasets import Dataset, Field
-from holdfast.functions.literals import all_of, case, names_where, quoted
+from holdfast.functions.literals import all_of, case, names_where, quoted, text
 from holdfast.functions.values import category_code, filled
 from holdfast.learning.trees import ZERO_OUTSIDE_CODEGEN, Tree, with_leaf_sums
 from holdfast.operators.cleaning import require_fields
 from holdfast.operators.encoding import Encoder
 from holdfast.operators.frames import with_columns
-from holdfast.runtime import collect_bounded, local_table
+from holdfast.runtime import MODEL_CATEGORIES, checkpoint, local_table
 
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 BOOSTED_TREES = "boosted_trees"
 CLASSIFIERS = (DECISION_TREE, RANDOM_FOREST, BOOSTED_TREES)
 
-# A model is held in memory wherever it scores. Beyond these sizes it is refused.
-MAX_CATEGORIES = 100_000
+# A model's trees are held in memory wherever it scores. Beyond this size it is refused.
 MAX_NODES = 5_000_000
 
 # Gives the SQL for the raw value of a dataset's field.
@@ -36,19 +36,39 @@ def _own_column(_: Dataset, field: Field) -> str:
 
 @dataclass(frozen=True)
 class Signature:
-    """What a model takes in: its dataset's features, their fill values and their categories."""
+    """What a model takes in: its dataset's features, their fill values and their categories.
+
+    A feature with very many categories lists none here. They are rows of `category_table`, and
+    the SQL of this class then needs rows that were `looked_up` in it.
+    """
 
     dataset: Dataset
     fill_values: Mapping[str, float | None]
     categories: Mapping[str, Sequence[str]]
+    category_table: DataFrame | None = None
 
     @classmethod
     def of(cls, encoder: Encoder) -> Signature:
-        found = collect_bounded(encoder.categories, MAX_CATEGORIES, "categories in one model")
+        limit = MODEL_CATEGORIES.of(encoder.categories.sparkSession)
+        found = encoder.categories.where(f"code <= {limit}").collect()
         categories = {column: [] for column in encoder.dataset.text_features}
         for row in sorted(found, key=lambda row: row.code):
             categories[row.column_name].append(row.category)
-        return cls(encoder.dataset, dict(encoder.fill_values), categories)
+        table = None
+        if large := {column: [] for column, listed in categories.items() if len(listed) > limit}:
+            rows = encoder.categories.where(f"column_name IN ({', '.join(map(text, large))})")
+            table = checkpoint(rows.select("column_name", "category", "code"))
+        return cls(encoder.dataset, dict(encoder.fill_values), categories | large, table)
+
+    def looked_up(self, rows: DataFrame, value_of: ValueOf = _own_column) -> DataFrame:
+        """Add a column with the code of each feature whose categories are a table."""
+        for column, name in self._joined_codes.items():
+            own = self.category_table.where(f"column_name = {text(column)}")
+            codes = own.selectExpr("category AS _category", f"double(code) AS {name}")
+            value = value_of(self.dataset, self.dataset.field(column))
+            is_listed = F.expr(f"{value} = _category")
+            rows = rows.drop(name).join(codes, is_listed, "left").drop("_category")
+        return rows
 
     def encoded(self, value_of: ValueOf = _own_column) -> list[str]:
         """SQL for each feature as the trees see it; null for text that is not a category.
@@ -73,7 +93,16 @@ class Signature:
 
     def encode_text(self, rows: DataFrame) -> DataFrame:
         """Replace the text features by their codes, and add `unknown_columns`."""
-        return with_columns(rows, **self._codes(), unknown_columns=self.unknown_columns())
+        columns = {**self._codes(), "unknown_columns": self.unknown_columns()}
+        return with_columns(self.looked_up(rows), **columns).drop(*self._joined_codes.values())
+
+    @property
+    def _joined_codes(self) -> dict[str, str]:
+        """The names of the columns that `looked_up` adds, which no other signature uses."""
+        if self.category_table is None:
+            return {}
+        large = (column for column, listed in self.categories.items() if not listed)
+        return {column: f"_code{id(self)}_{column}" for column in large}
 
     def _codes(self, value_of: ValueOf = _own_column) -> dict[str, str]:
         return {
@@ -82,7 +111,7 @@ class Signature:
                 {category: code for code, category in enumerate(self.categories[column])},
             )
             for column in self.dataset.text_features
-        }
+        } | self._joined_codes
 
 
 @dataclass(frozen=True)
@@ -156,7 +185,9 @@ def score_by_case(
         return rows.selectExpr("*", "double(NULL) AS probability", "bigint(NULL) AS prediction")
     choice = case({condition: no for no, condition in enumerate(models)}, otherwise=-1)
     features, forests, applies, probabilities = defaultdict(dict), {}, {}, {}
+    with_codes = rows
     for no, model in enumerate(models.values()):
+        with_codes = model.signature.looked_up(with_codes, value_of)
         is_chosen, leaf_sum = f"_model = {no}", f"_sum{no}"
         for position, value in enumerate(model.signature.encoded(value_of)):
             features[f"_x{position}"][is_chosen] = value
@@ -165,7 +196,7 @@ def score_by_case(
 
     # Inputs that are never null spare every split a null check.
     zero = ZERO_OUTSIDE_CODEGEN if len(models) > 1 else "0D"
-    encoded = rows.selectExpr("*", f"{choice} AS _model").selectExpr(
+    encoded = with_codes.selectExpr("*", f"{choice} AS _model").selectExpr(
         "*", *(f"coalesce({case(values)}, {zero}) AS {name}" for name, values in features.items())
     )
     return with_leaf_sums(encoded, list(features), forests, applies).selectExpr(

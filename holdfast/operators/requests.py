@@ -1,6 +1,7 @@
 """What the scoring service does with a request: route it, check it and answer or reject it.
 
-These are row-wise transformations without a shuffle, and work alike on batches and streams.
+These are row-wise transformations, and work alike on batches and streams. They need no shuffle,
+unless a model has so many categories that they are joined.
 """
 
 from __future__ import annotations
@@ -72,6 +73,7 @@ def admit(requests: DataFrame, deployments: Sequence[Deployment]) -> DataFrame:
     in_force, scorable = {}, {}
     for deployment in sorted(deployments, key=lambda d: d.model_version, reverse=True):
         version = f"{deployment.model_version}L"
+        shaped = deployment.signature.looked_up(shaped, _value)
         in_force.setdefault(_applies(deployment), version)
         scorable[f"version = {version}"] = deployment.signature.is_scorable(_value)
     faults = {

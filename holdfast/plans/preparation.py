@@ -68,7 +68,9 @@ def prepare_dataset(
             typed = records.where("outcome IN ('ok', 'bad_record')")
             actions.append(partial(export_customers, typed, dataset, output, "data_csv"))
             actions.append(partial(export_dictionary, deliveries, output))
-        return run_together(actions)[0]
+        written = run_together(actions)[0]
+    deliveries.account_for(written["quarantine"])
+    return written
 
 
 def filter_outliers(customers: DataFrame, dataset: Dataset, output: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -75,7 +74,7 @@ def _retrain(
 
     started_at, clock = utc_now(), time.monotonic()
     pool = customers.select(*dataset.columns).unionByName(entries)
-    training = TrainingSet.prepare(pool, replace(dataset, key_is_unique=False))
+    training = TrainingSet.prepare(pool, dataset)
     training.require_rows()
     model = fit_decision_tree(training)
     params = {"classifier": model.classifier, **training.settings}

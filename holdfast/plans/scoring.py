@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from holdfast.datasets import Dataset
-from holdfast.functions.literals import case, text
+from holdfast.functions.literals import case, quoted, text
 from holdfast.functions.values import label_code
 from holdfast.learning.model import score_by_version
 from holdfast.operators import metrics
 from holdfast.operators.cleaning import require_fields
 from holdfast.operators.frames import union_all, with_blank_row, with_columns
 from holdfast.operators.requests import rescore
-from holdfast.runtime import checkpoint, spread
+from holdfast.plans.ingestion import merge_delivery
+from holdfast.runtime import checkpoint, spread, staged
+from holdfast.sources.deliveries import Deliveries
+from holdfast.sources.latest_records import LatestRecords
 from holdfast.sources.tables import write_table, write_tables
 from holdfast.tracking.registry import ModelLoadError, ModelRegistry, Version
 
@@ -42,12 +46,57 @@ def batch_score(
         "probability",
         "prediction",
     )
-    unscorable = customers.where(f"NOT {model.signature.is_scorable()}").selectExpr(
-        "*", f"{model.signature.unknown_columns()} AS unknown_columns"
+    unscorable = model.signature.looked_up(customers).where(f"NOT {model.signature.is_scorable()}")
+    unscorable = unscorable.selectExpr(
+        *map(quoted, customers.columns), f"{model.signature.unknown_columns()} AS unknown_columns"
     )
     return write_tables({"predictions": predictions, "unscorable": unscorable}, output)
 
 
+def score_deliveries(
+    deliveries: Deliveries, registry: ModelRegistry, output: str, model_version: int | None = None
+) -> dict[str, DataFrame]:
+    """Score new customers straight from delivered files, which need no label.
+
+    Every record and every bad file ends in one of two tables: in `predictions`, or with a reason
+    in the `quarantine`. There, a record that the model cannot read has the outcome 'unscorable'.
+    """
+    deliveries, dataset = replace(deliveries, labelled=False), deliveries.dataset
+    version = registry.find(dataset, model_version)
+    model = registry.load(version)
+    is_scorable, unknown = model.signature.is_scorable(), model.signature.unknown_columns()
+    with staged(deliveries.records().drop(dataset.label)) as records:
+        checked = with_columns(
+            model.signature.looked_up(records),
+            outcome=f"if(reason IS NULL AND NOT {is_scorable}, 'unscorable', outcome)",
+            reason=f"coalesce(reason, 'unknown_category of ' || {unknown})",
+        ).select(*records.columns)
+        origins = [name for name in ("file_id", "file_name") if name in records.columns]
+        predictions = model.score(checked.where("outcome = 'ok'")).selectExpr(
+            *(*origins, *dataset.identifiers, f"{version.model_version}L AS model_version"),
+            *("probability", "prediction"),
+        )
+        tables = {"predictions": predictions, "quarantine": checked.where("outcome <> 'ok'")}
+        written = write_tables(tables, output)
+    deliveries.account_for(written["quarantine"])
+    return written
+
+
+def refresh_scores(
+    deliveries: Deliveries, registry: ModelRegistry, output: str, job_id: str
+) -> DataFrame:
+    """Take in one delivery of monthly extracts, and bring every customer's score up to date.
+
+    The delivery's `records` and `quarantine` go to `deliveries/<job_id>`. The records are merged
+    into `latest_records`, from which the current model writes all `predictions` anew. Each step
+    may be repeated without effect, so a job that was stopped is simply run again.
+    """
+    dataset = deliveries.dataset
+    latest = LatestRecords(deliveries.spark, dataset, f"{output}/latest_records")
+    merge_delivery(deliveries, latest, f"{output}/deliveries/{job_id}")
+    return batch_score(latest.read(), dataset, registry, output)["predictions"]
+
+
 def evaluate(
     tables: Mapping[Dataset, DataFrame], registry: ModelRegistry, output: str
 ) -> dict[str, DataFrame]:
@@ -66,7 +115,7 @@ def evaluate(
 def compare_versions(tables: Mapping[Dataset, DataFrame], registry: ModelRegistry) -> DataFrame:
     """Test every registered version on today's customers, and rank each dataset's in `place`."""
     numbers = {dataset.number for dataset in tables}
-    versions = [version for version in registry.versions() if version.dataset in numbers]
+    versions = [version for version in registry.servable() if version.dataset in numbers]
     order = "PARTITION BY dataset ORDER BY accuracy DESC NULLS LAST, model_version DESC"
     measured = metrics.with_accuracy(_confusion(tables, registry, versions))
     return measured.selectExpr("*", f"row_number() OVER ({order}) AS place")

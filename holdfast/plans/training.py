@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -42,8 +42,6 @@ def train_and_register(
     model, so the accuracy is given by subset as well as for 'all'.
     """
     spark, dataset = deliveries.spark, deliveries.dataset
-    if deliveries.are_files:
-        dataset = replace(dataset, key_is_unique=False)
     workspace, folder = Workspace(spark, output), f"{output}/{dataset.name}"
 
     result = run_sweep(_admit(deliveries, folder), dataset, sweep, workspace, job_id)
@@ -89,5 +87,5 @@ def _admit(deliveries: Deliveries, folder: str) -> DataFrame:
     records = deliveries.training_records()
     if deliveries.are_files:
         records = materialize(records)
-    write_table(records.where("outcome <> 'ok'"), folder, "quarantine")
+    deliveries.account_for(write_table(records.where("outcome <> 'ok'"), folder, "quarantine"))
     return records.select(*deliveries.dataset.columns)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.datasets import SHOP, TELCO, Dataset
+from holdfast.functions.literals import text
 from holdfast.operators import cleaning, statistics
 from holdfast.operators.encoding import Encoder
 from holdfast.operators.frequencies import value_counts
 from holdfast.operators.sketches import estimate_cleaning_statistics
-from holdfast.plans import preparation
+from holdfast.plans import preparation, undeclared
 from holdfast.queries.common import per_dataset, shop_workbooks, telco_files
-from holdfast.runtime import scratch_folder
+from holdfast.runtime import local_table, scratch_folder
 from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.tables import read_customers, table_path
 from holdfast.tracking.registry import ModelRegistry
 
+_UNDECLARED_SCHEMA = (
+    "file_id bigint, line_no bigint, churn bigint, feature_types string, features array<double>"
+)
+
 
 def prepare_shop_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric training table that the shop's workbooks give."""
@@ -29,6 +36,28 @@ def prepare_telco_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.prepare_dataset(deliveries, output, remove_outliers=True)["training"]
 
 
+def prepare_undeclared_csv(
+    spark: SparkSession,
+    folder: str,
+    label: str = "Churn",
+    identifiers: Collection[str] = ("CustomerID", "customerID", "UpdatedAt"),
+) -> DataFrame:
+    """The training table that the telco's CSV files give when nothing is declared about them.
+
+    It is empty if the files have no header with the label.
+    """
+    files, output = table_path(folder, "telco_files"), scratch_folder(spark, "prepare")
+    try:
+        tables = undeclared.prepare_undeclared(spark, files, label, identifiers, output)
+    except cleaning.SchemaError:
+        return local_table(spark, [], _UNDECLARED_SCHEMA)
+    features = sorted(tables["fields"].where("role IN ('numeric', 'text')").collect())
+    types = text(",".join(feature.type for feature in features))
+    return tables["training"].selectExpr(
+        "file_id", "line_no", "label AS churn", f"{types} AS feature_types", "features"
+    )
+
+
 def preprocess(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric training table that the shop's typed table gives, without tenure outliers."""
     customers = Deliveries(spark, SHOP, table_path(folder, "shop_customers"))

@@ -31,8 +31,8 @@ def per_dataset(
 
 
 def shop_workbooks(spark: SparkSession, folder: str) -> Deliveries:
-    return Deliveries(spark, SHOP, table_path(folder, "shop_workbooks"))
+    return Deliveries(spark, SHOP, table_path(folder, "shop_workbooks"), required=False)
 
 
 def telco_files(spark: SparkSession, folder: str) -> Deliveries:
-    return Deliveries(spark, TELCO, table_path(folder, "telco_files"))
+    return Deliveries(spark, TELCO, table_path(folder, "telco_files"), required=False)

@@ -11,7 +11,7 @@ from holdfast.datasets import DATASETS, SHOP, TELCO, Dataset
 from holdfast.operators import drift, frequencies, sketches
 from holdfast.operators.cleaning import nan_to_null
 from holdfast.operators.distributions import histogram
-from holdfast.operators.frames import aggregate
+from holdfast.operators.frames import aggregate, union_all
 from holdfast.operators.frequencies import value_counts
 from holdfast.plans import monitoring
 from holdfast.plans.daily_profiles import DailyProfiles
@@ -100,12 +100,13 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_items(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """The commonest values of each discrete column of the log, with exact counts."""
 
-    def counts(_: DataFrame, dataset: Dataset) -> DataFrame:
+    def counts(dataset: Dataset) -> DataFrame:
         columns = [dataset.key, *dataset.discrete_features]
         entries = log_entries(_log(spark, folder), dataset, columns)
-        return value_counts(entries, [*columns, "prediction"])
+        counted = value_counts(entries, [*columns, "prediction"])
+        return counted.selectExpr(f"{dataset.number}L AS dataset", "*")
 
-    return frequencies.frequent_items(per_dataset(spark, folder, counts), top, ["dataset"])
+    return frequencies.frequent_items(union_all(map(counts, DATASETS)), top, ["dataset"])
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:

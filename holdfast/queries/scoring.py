@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.datasets import DATASETS, SHOP
+from holdfast.datasets import DATASETS, SHOP, TELCO
 from holdfast.operators import metrics
 from holdfast.operators.frames import union_all
 from holdfast.plans import scoring
 from holdfast.queries.common import customer_tables
 from holdfast.runtime import local_table, scratch_folder, spread
+from holdfast.sources.deliveries import Deliveries
 from holdfast.sources.payloads import with_label
 from holdfast.sources.tables import read_customers, read_table
 from holdfast.tracking.registry import ModelRegistry
@@ -24,6 +25,17 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.batch_score(customers, SHOP, registry, output)["predictions"]
 
 
+def refresh_customer_scores(spark: SparkSession, folder: str, n_deliveries: int = 3) -> DataFrame:
+    """The score of each telco customer's newest record, once all CSV files have been delivered."""
+    files, registry = read_table(spark, folder, "telco_files"), ModelRegistry(spark, folder)
+    output = scratch_folder(spark, "refresh")
+    for number in range(n_deliveries):
+        arrived = files.where(f"pmod(file_id, {n_deliveries}) = {number}")
+        delivery = Deliveries(spark, TELCO, arrived, required=False)
+        scores = scoring.refresh_scores(delivery, registry, output, f"delivery-{number}")
+    return scores.select("customer_id", "updated_at", "model_version", "probability", "prediction")
+
+
 def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """How each dataset's current model does on its whole labelled table."""
     tables, registry = customer_tables(spark, folder), ModelRegistry(spark, folder)

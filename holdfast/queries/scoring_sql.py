@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `holdfast.queries.scoring`."""
 
-from holdfast.datasets import SHOP
+from holdfast.datasets import SHOP, TELCO
 from holdfast.queries.common_sql import (
     CURRENT_VERSIONS,
     customers,
@@ -9,6 +9,7 @@ from holdfast.queries.common_sql import (
     per_dataset,
     scored,
 )
+from holdfast.queries.ingestion_sql import CSV_SCAN
 
 _ACCURACIES = """avg((actual = predicted)::INT) AS accuracy,
     list_avg([avg(predicted) FILTER (actual = 1), avg(1 - predicted) FILTER (actual = 0)])
@@ -35,6 +36,16 @@ BATCH_SCORE = f"""
     SELECT customer_id, model_version, probability, predicted AS prediction
     FROM ({scored(customers(SHOP), SHOP)})"""
 
+_NEWEST_DELIVERED = f"""
+    SELECT * FROM ({CSV_SCAN}) WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in TELCO.columns)}
+    ) = 1"""
+
+REFRESH_CUSTOMER_SCORES = f"""
+    SELECT customer_id, updated_at, model_version, probability, predicted AS prediction
+    FROM ({scored(_NEWEST_DELIVERED, TELCO)})"""
+
 EVALUATE_SAVED_MODEL = f"""
     SELECT dataset, model_version, count(customer_id) AS n_rows,
            count(actual + predicted) AS n_evaluated,

@@ -37,11 +37,10 @@ class AppendTable:
         stored = read_if_present(self.spark, self.path, self.schema)
         return stored.selectExpr(*StructType.fromDDL(self.schema).names)
 
-    def unseen(self, rows: DataFrame, **partitions: Sequence) -> DataFrame:
-        """The rows whose key is not stored yet.
+    def stored_keys(self, **partitions: Sequence) -> DataFrame | None:
+        """The keys under the given values of partition columns; None if there is no such folder.
 
-        `partitions` gives the values of partition columns under which the keys could be. No other
-        folder is read, or even listed.
+        No other folder is read, or even listed.
         """
         levels = [
             f"{name}={{{','.join(map(str, partitions[name]))}}}" if name in partitions else "*=*"
@@ -49,19 +48,23 @@ class AppendTable:
         ]
         found = folders.matching(self.spark, "/".join([self.path, *levels]))
         if not found:
-            return rows
+            return None
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found)
-        return rows.join(stored.select(*self.key), list(self.key), "left_anti")
+        return stored.select(*self.key, *partitions)
 
-    def append(self, rows: DataFrame, **partitions: Sequence) -> None:
-        """Add the `unseen` rows. `rows` must not repeat a key."""
-        self.append_new(self.unseen(rows, **partitions))
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet. `rows` must not repeat a key."""
+        stored = self.stored_keys()
+        self.append_new(rows if stored is None else rows.join(stored, list(self.key), "left_anti"))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add rows whose keys are known not to be stored."""
         fresh = rows.selectExpr(*StructType.fromDDL(self.schema).names)
         # Rebalancing gives few files to small partitions and many tasks to large ones.
-        writer = fresh.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        fresh = fresh.hint("rebalance", *self.partition_by)
+        # In files that are sorted by key, a lookup skips all pages outside its range.
+        fresh = fresh.sortWithinPartitions(*self.partition_by, *self.key)
+        writer = fresh.write.partitionBy(*self.partition_by)
         # With a staging folder of its own, this write cannot adopt what a crashed one left behind.
         writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
         writer.mode("append").parquet(self.path)
@@ -85,6 +88,10 @@ class UpsertTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
 
+    @staticmethod
+    def lies_at(spark: SparkSession, path: str) -> bool:
+        return all(folders.exists(spark, f"{path}/{name}") for name in ("commits", "parts"))
+
     def read(self) -> DataFrame:
         parts = self._last_commit()["parts"]
         return self.combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)

@@ -40,6 +40,7 @@ SCHEMAS = {
         "model_version bigint, feature_no bigint, column_name string, field_name string,"
         " fill_value double, categories array<string>"
     ),
+    "model_categories": "model_version bigint, column_name string, category string, code bigint",
     "model_nodes": (
         "model_version bigint, tree_no bigint, node_no bigint, feature_no bigint,"
         " threshold double, left_no bigint, right_no bigint, leaf_value double, gain double"

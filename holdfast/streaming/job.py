@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from datetime import date
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.runtime import collect_bounded
 from holdfast.sources import folders
 from holdfast.sources.tables import SCHEMAS
+from holdfast.streaming.arrivals import MAX_DAYS
 
-_MAX_DAYS = 100_000
+# A backlog is worked off in micro-batches of this many bytes for each core.
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 class StreamJob(ABC):
@@ -33,17 +33,20 @@ class StreamJob(ABC):
         """Start on the files at `source`, from where the last run on this output ended.
 
         With `every`, such as "1 minute", the query keeps running. Without, it ends when it has
-        caught up. `max_files` limits the size of a micro-batch.
+        caught up. `max_files` limits a micro-batch by its files instead of its bytes.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
-        if max_files is not None:
+        if max_files is None:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+        else:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if folders.is_file(self.spark, source):
             # The file source takes a folder or a pattern, but not the path of a single file.
             parent, name = posixpath.split(source)
             source = posixpath.join(parent, f"{{{name}}}")
         # A file that is moved in keeps its old modification time, and must not be skipped for it.
-        stream = reader.option("maxFileAge", f"{_MAX_DAYS}d").parquet(source)
+        stream = reader.option("maxFileAge", f"{MAX_DAYS}d").parquet(source)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
@@ -69,9 +72,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """What the job has stored so far. This works while it runs, and from any application."""
-
-
-def days_of(rows: DataFrame, timestamp: str) -> list[date]:
-    """The days on which a batch has rows. Lookups in stored tables skip all other days."""
-    days = rows.selectExpr(f"to_date({timestamp})").distinct()
-    return [row[0] for row in collect_bounded(days, _MAX_DAYS, "days in one batch")]

@@ -15,7 +15,8 @@ from holdfast.runtime import checkpoint, spread
 from holdfast.sources.incremental import AppendTable, UpsertTable
 from holdfast.sources.payloads import log_entries, with_customer_id
 from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.job import StreamJob, days_of
+from holdfast.streaming.arrivals import Arrivals
+from holdfast.streaming.job import StreamJob
 
 _DAY = "to_date(logged_at) AS log_day"
 # The greatest of these is the newest entry; equal times go to the greatest id.
@@ -36,8 +37,7 @@ class LogArchive(_LogJob):
         self.log = AppendTable(spark, f"{output}/log", schema, ["log_id"], ["dataset", "log_day"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = batch.distinct().selectExpr("*", _DAY)
-        self.log.append(entries, log_day=days_of(batch, "logged_at"))
+        self.log.append_new(Arrivals(batch, "log_id", "logged_at").fresh(self.log))
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -126,7 +126,8 @@ class DailyDrift(_LogJob):
         features = self._dataset.discrete_features
         entries = log_entries(batch, self._dataset, features, keep=[_DAY])
         self._counts.merge(value_counts(entries, features, ["log_day"]), batch_id)
-        touched = self._counts.read().where(F.col("log_day").isin(days_of(batch, "logged_at")))
+        days = Arrivals(batch, "log_id", "logged_at").days
+        touched = self._counts.read().where(F.col("log_day").isin(days))
         verdicts = discrete_drift_by_group(self._baseline, touched, "log_day")
         self._verdicts.merge(verdicts.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 

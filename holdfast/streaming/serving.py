@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +19,10 @@ from holdfast.operators.requests import Deployment, admit, answer, route
 from holdfast.runtime import run_together, spread, staged
 from holdfast.sources.incremental import AppendTable, UpsertTable
 from holdfast.sources.tables import SCHEMAS
-from holdfast.streaming.job import StreamJob, days_of
+from holdfast.streaming.arrivals import Arrivals
+from holdfast.streaming.job import StreamJob
 from holdfast.tracking.registry import ModelRegistry, Version
 
-_DAY = "to_date(sent_at) AS log_day"
 _REQUEST = f"{SCHEMAS['score_requests']}, log_day date"
 _REJECTED = f"{_REQUEST}, reason string"
 # The columns of the prediction log, so that the monitoring jobs can read it, and a few more.
@@ -44,17 +44,13 @@ class ModelsInService:
         self._deployments: list[Deployment] = []
         self._models: dict[int, Model] = {}
 
-    def admit(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
-        """`admit` requests that were sent on the given days."""
+    def answer(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
+        """`admit` and `answer` requests that were sent on the given days."""
         if self._refresh:
-            self._deploy(_in_force_on(self._registry.versions(), days))
+            self._deploy(_in_force_on(self._registry.servable(), days))
         elif not self._models:
             self._deploy(self._registry.current())
-        return admit(requests, self._deployments)
-
-    def answer(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
-        admitted = self.admit(requests, days)
-        return answer(admitted, self._models)
+        return answer(admit(requests, self._deployments), self._models)
 
     def _deploy(self, versions: list[Version]) -> None:
         unloaded = [version for version in versions if version.model_version not in self._models]
@@ -86,12 +82,10 @@ class ScoringService(_RequestJob):
         self.rejects = self._table("rejects", _REJECTED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, "sent_at")
-        fresh = self._models.answer(spread(batch), days).distinct().selectExpr("*", _DAY)
+        arrivals = _arrivals(batch)
         # Both tables are consulted, since a newer model might accept what an older one rejected.
-        for table in (self.log, self.rejects):
-            fresh = table.unseen(fresh, log_day=days)
-        with staged(fresh) as answers:
+        fresh = arrivals.fresh(self.log, self.rejects)
+        with staged(self._models.answer(fresh, arrivals.days)) as answers:
             scored = answers.where("reason IS NULL").selectExpr(
                 "*", "string(request_id) AS log_id", "sent_at AS logged_at"
             )
@@ -115,9 +109,7 @@ class RequestRouter(_RequestJob):
         self.routed = self._table("routed", f"{_REQUEST}, n_keys int, dataset bigint", "dataset")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.distinct().selectExpr("*", _DAY)
-        fresh = self.routed.unseen(requests, log_day=days_of(batch, "sent_at"))
-        self.routed.append_new(route(fresh))
+        self.routed.append_new(route(_arrivals(batch).fresh(self.routed)))
 
     def read(self) -> DataFrame:
         return self.routed.read()
@@ -128,17 +120,24 @@ class RejectCollector(_RequestJob):
 
     def __init__(self, spark: SparkSession, registry: ModelRegistry, output: str) -> None:
         super().__init__(spark, output)
-        self._models = ModelsInService(registry)
+        self._registry = registry
         self.rejects = self._table("rejects", _REJECTED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days, requests = days_of(batch, "sent_at"), spread(batch).selectExpr("*", _DAY)
-        rejected = self._models.admit(requests, days).where("reason IS NOT NULL")
-        self.rejects.append(rejected.select(*requests.columns, "reason").distinct(), log_day=days)
+        arrivals = _arrivals(batch)
+        # Copies are removed after the check, so that only rejected payloads are shuffled.
+        rejected = admit(spread(arrivals.rows), self._deployments).where("reason IS NOT NULL")
+        rejected = rejected.select(*arrivals.rows.columns, "reason")
+        self.rejects.append_new(arrivals.fresh(self.rejects, rows=rejected))
 
     def read(self) -> DataFrame:
         return self.rejects.read()
 
+    @cached_property
+    def _deployments(self) -> list[Deployment]:
+        signatures = self._registry.signatures(self._registry.current())
+        return [Deployment(number, signature) for number, signature in signatures.items()]
+
 
 class HourlyTraffic(_RequestJob):
     """Counts requests and predicted leavers by hour and dataset. Dataset 0 is the rejected ones."""
@@ -156,13 +155,13 @@ class HourlyTraffic(_RequestJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, "sent_at")
+        arrivals = _arrivals(batch)
         # Copies are removed after scoring, so that no payload has to be shuffled.
-        answers = self._models.answer(spread(batch), days).selectExpr(
-            *("request_id", _DAY, f"{hour_start('sent_at')} AS hour_start"),
+        answers = self._models.answer(spread(arrivals.rows), arrivals.days).selectExpr(
+            *("request_id", "log_day", f"{hour_start('sent_at')} AS hour_start"),
             *("coalesce(dataset, 0) AS dataset", "1L AS n_requests", "prediction AS n_churn"),
         )
-        with staged(self._counted.unseen(answers.distinct(), log_day=days)) as fresh:
+        with staged(arrivals.fresh(self._counted, rows=answers)) as fresh:
             # In this order, a replay either counts the same requests or only completes their ids.
             self._hours.merge(fresh, batch_id)
             self._counted.append_new(fresh)
@@ -171,6 +170,10 @@ class HourlyTraffic(_RequestJob):
         return self._hours.read().selectExpr("*", "n_churn / n_requests AS churn_share")
 
 
+def _arrivals(batch: DataFrame) -> Arrivals:
+    return Arrivals(batch, "request_id", "sent_at")
+
+
 def _in_force_on(listed: Sequence[Version], days: Sequence[date]) -> list[Version]:
     """The versions with which one of the days began, and those that appeared during one."""
     needed = set()

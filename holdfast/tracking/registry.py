@@ -2,15 +2,20 @@
 
 A registry is a folder with three tables. `model_features` and `model_nodes` hold the models and
 `model_versions` lists them. A version's row is written last, so a version that is listed is whole.
+Features with too many categories to hold in memory have them in a fourth, `model_categories`.
+
+A run whose model is kept elsewhere can be listed with a size of 0. Such a version takes a number,
+but never goes into service.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -21,12 +26,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from holdfast.datasets import Dataset, find_dataset
 from holdfast.learning.model import CLASSIFIERS, MAX_NODES, Model, Signature
 from holdfast.learning.trees import Node, Tree, build_tree
-from holdfast.operators.frames import aggregate
+from holdfast.operators.frames import aggregate, union_all
 from holdfast.runtime import collect_bounded, local_table, run_together
 from holdfast.sources import folders
 from holdfast.sources.incremental import AppendTable
 from holdfast.sources.tables import SCHEMAS, read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 MAX_VERSIONS = 1_000_000
 
 _ARTIFACTS = ("model_features", "model_nodes")
@@ -49,6 +56,10 @@ class Version:
     model_size_bytes: int
     created_at: datetime
 
+    @property
+    def has_model(self) -> bool:
+        return self.model_size_bytes != 0
+
 
 @dataclass(frozen=True)
 class Submission:
@@ -81,19 +92,28 @@ class ModelRegistry:
         listed = collect_bounded(self._listing.read(), MAX_VERSIONS, "model versions")
         return sorted(Version(*row) for row in listed)
 
+    def servable(self) -> list[Version]:
+        """The versions that have a model, oldest first. Warns if a dataset's newest has none."""
+        listed = self.versions()
+        for newest in {version.dataset: version for version in listed}.values():
+            if not newest.has_model:
+                logger.warning("version %d has no model and is passed over", newest.model_version)
+        return [version for version in listed if version.has_model]
+
     def find(self, dataset: Dataset, model_version: int | None = None) -> Version:
-        """The given version of a dataset, or else its current one: the highest."""
-        return self._pick(self.versions(), dataset, model_version)
+        """The given version of a dataset, or else its current one: the highest with a model."""
+        listed = self.servable() if model_version is None else self.versions()
+        return self._pick(listed, dataset, model_version)
 
     def current(self) -> list[Version]:
-        """The highest version of each dataset that has one. There must be at least one."""
-        if listed := self.versions():
+        """The current version of each dataset that has one. There must be at least one."""
+        if listed := self.servable():
             return list({version.dataset: version for version in listed}.values())
-        raise ModelLoadError(f"{self.folder} has no versions")
+        raise ModelLoadError(f"{self.folder} has no versions with a model")
 
     def current_of(self, datasets: Iterable[Dataset]) -> list[Version]:
-        """The highest version of each given dataset, all of which must have one."""
-        listed = self.versions()
+        """The current version of each given dataset, all of which must have one."""
+        listed = self.servable()
         return [self._pick(listed, dataset, None) for dataset in datasets]
 
     def load(self, version: Version) -> Model:
@@ -115,7 +135,10 @@ class ModelRegistry:
     def signatures(self, versions: Sequence[Version]) -> dict[int, Signature]:
         """Load the encodings alone, by version number."""
         features = self._rows("model_features", versions)
-        return {v.model_version: _signature(v, features[v.model_version]) for v in versions}
+        return {
+            v.model_version: _signature(v, features[v.model_version], self._category_table)
+            for v in versions
+        }
 
     def submissions_of(self, run_ids: Sequence[str]) -> list[Submission]:
         """The models that are stored here for the given runs, ready to be published elsewhere."""
@@ -158,7 +181,7 @@ class ModelRegistry:
             return
         copies = [
             partial(self._write, name, source._select(name, missing))
-            for name in _ARTIFACTS
+            for name in (*_ARTIFACTS, "model_categories")
             if folders.exists(self.spark, table_path(source.folder, name))
         ]
         run_together(copies)
@@ -177,14 +200,27 @@ class ModelRegistry:
         writes = []
         for name, rows_of in zip(_ARTIFACTS, (_feature_rows, _node_rows)):
             rows = ({"model_version": no} | row for no, m in models.items() for row in rows_of(m))
-            writes.append(partial(self._write, name, self._table(name, rows)))
+            writes.append(partial(self._write, name, self._table(name, rows).coalesce(1)))
+        tables = [
+            table.selectExpr("*", f"{number}L AS model_version")
+            for number, model in models.items()
+            if (table := model.signature.category_table) is not None
+        ]
+        if tables:
+            writes.append(partial(self._write, "model_categories", union_all(tables)))
         run_together(writes)
 
     def _write(self, name: str, rows: DataFrame) -> None:
         """Write the partitions of unlisted versions, over whatever a stopped job left there."""
-        writer = rows.coalesce(1).write.partitionBy("model_version").mode("overwrite")
+        writer = rows.write.partitionBy("model_version").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.folder, name))
 
+    def _category_table(self, version: Version) -> DataFrame | None:
+        path = table_path(self.folder, "model_categories")
+        if not folders.exists(self.spark, f"{path}/model_version={version.model_version}"):
+            return None
+        return self._select("model_categories", [version]).drop("model_version")
+
     def _table(self, name: str, rows: Iterable[dict]) -> DataFrame:
         return local_table(self.spark, rows, SCHEMAS[name])
 
@@ -267,7 +303,9 @@ def _size_in_bytes(model: Model) -> int:
     return 8 * numbers + sum(len(category.encode()) for category in texts)
 
 
-def _signature(version: Version, rows: list[Row]) -> Signature:
+def _signature(
+    version: Version, rows: list[Row], category_table: Callable[[Version], DataFrame | None]
+) -> Signature:
     dataset = find_dataset(version.dataset)
     stored = {row.column_name: row for row in sorted(rows, key=lambda row: row.feature_no)}
     if list(stored) != dataset.features:
@@ -276,10 +314,12 @@ def _signature(version: Version, rows: list[Row]) -> Signature:
             f" not those of the {dataset.name} dataset"
         )
     fills = {column: stored[column].fill_value for column in dataset.numeric_features}
+    categories = {column: stored[column].categories for column in dataset.text_features}
     return Signature(
         dataset,
         {column: None if math.isnan(value) else value for column, value in fills.items()},
-        {column: stored[column].categories for column in dataset.text_features},
+        categories,
+        None if all(categories.values()) else category_table(version),
     )
 
 

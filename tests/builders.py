@@ -68,6 +68,13 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     draft.rename(path)
 
 
+def write_files(path: Path, files: Mapping[str, bytes | str]) -> str:
+    path.mkdir()
+    for name, content in files.items():
+        (path / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(path)
+
+
 def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = True) -> bytes:
     """An .xlsx file with the given rows on each sheet. A None leaves its cell out."""
     strings: dict[str, int] = {}

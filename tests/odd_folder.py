@@ -27,7 +27,7 @@ ODD_TEXTS = ["", " F", "f", "null", "NA", 'a,"b"\\', "two\r\nlines", "\xe9", "e\
 def write_folder(folder: Path, models_from: str, empty: bool = False) -> str:
     """Write the odd tables, or empty ones, beside a copy of the stored models."""
     rows = {} if empty else _odd_rows()
-    for table in SCHEMAS:
+    for table in SCHEMAS.keys() - {"model_categories"}:
         if table.startswith("model_"):
             shutil.copyfile(table_path(models_from, table), table_path(str(folder), table))
         else:

@@ -1,7 +1,8 @@
 import pytest
 
-from holdfast import cli
-from holdfast.sources.tables import table_path
+from holdfast import SHOP, TELCO, cli
+from holdfast.sources.tables import read_customers, table_path
+from tests.builders import TELCO_HEADER, TELCO_LINE, shop, workbook, write_files
 
 
 @pytest.fixture
@@ -53,6 +54,40 @@ def test_commands_show_their_result(command, options, shown, run, tiny, output):
     assert shown in run(command, **{name: values[name] for name in options.split()})
 
 
+def test_ingested_records_with_repeated_ids_are_split_exactly(run, spark, tmp_path, output):
+    customers = [shop(customer_id=no % 7, churn=no % 2, tenure=no % 2) for no in range(101)]
+    sheet = [SHOP.header, *(list(customer.values()) for customer in customers)]
+    files = write_files(tmp_path / "in", {"a.xlsx": workbook({"E Comm": sheet})})
+    run("ingest", dataset="shop", input=files, output=output)
+    settings = {"job_id": "a", "grids": '{"decision_tree": {"max_depth": [2]}}'}
+    run("train", dataset="shop", input=f"{output}/records", workspace=output, **settings)
+    subsets = spark.read.parquet(f"{output}/shop/predictions").groupBy("subset").count()
+    assert dict(subsets.collect()) == {"train": 80, "test": 21}
+
+
+def test_merged_records_are_scored_once_for_each_customer(run, spark, tiny, output):
+    run("merge", dataset="telco", input=table_path(tiny, "telco_customers"), output=output)
+    run("score", dataset="telco", input=f"{output}/latest_records", registry=tiny, output=output)
+    n_customers = read_customers(spark, tiny, TELCO).select(TELCO.key).distinct().count()
+    assert spark.read.parquet(f"{output}/predictions").count() == n_customers > 0
+
+
+def test_what_a_command_leaves_out_is_quarantined(run, spark, tmp_path, output, caplog):
+    files = {"good.csv": f"{TELCO_HEADER}\n{TELCO_LINE}\nshort", "bad.csv": "no header"}
+    run("export", dataset="telco", input=write_files(tmp_path / "in", files), output=output)
+    reasons = spark.read.parquet(f"{output}/quarantine").select("reason").collect()
+    assert sorted(reasons) == [("wrong_field_count",), ("wrong_header",)]
+    assert "left out of the telco delivery" in caplog.text
+
+
+@pytest.mark.parametrize("command", ["score", "evaluate"])
+def test_a_folder_without_a_usable_file_is_an_error(command, run, tiny, tmp_path, output, capsys):
+    files = write_files(tmp_path / "in", {"a.csv": "a;b", "b.csv": ""})
+    with pytest.raises(SystemExit):
+        run(command, dataset="telco", input=files, registry=tiny, output=output)
+    assert "none of the 2 files" in capsys.readouterr().err
+
+
 def test_an_unknown_dataset_is_refused(run):
     with pytest.raises(SystemExit):
         run("explore", dataset="bank", input="in", output="out")

@@ -5,10 +5,10 @@ import pytest
 
 from holdfast import TELCO
 from holdfast.operators.frames import aggregate
-from holdfast.plans.ingestion import LatestRecords
 from holdfast.queries.ingestion_sql import TELCO_LATEST_UPSERT
 from holdfast.sources import folders
 from holdfast.sources.incremental import AppendTable, UpsertTable
+from holdfast.sources.latest_records import LatestRecords
 from holdfast.sources.tables import read_customers
 from tests.comparing import assert_matches_sql, rows_of
 

@@ -2,18 +2,23 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import SHOP, TELCO
+from holdfast.learning.examples import TrainingSet
+from holdfast.learning.mllib import fit_decision_tree
 from holdfast.learning.trees import Node
 from holdfast.operators.cleaning import SchemaError
+from holdfast.operators.frames import with_columns
 from holdfast.plans import scoring
 from holdfast.plans.promotion import promote_best_runs
 from holdfast.runtime import local_table
 from holdfast.sources.incremental import AppendTable
-from holdfast.sources.tables import read_customers, read_table, table_path
+from holdfast.sources.tables import SCHEMAS, read_customers, read_table, table_path
+from holdfast.streaming.serving import ModelsInService
 from holdfast.tracking.registry import ModelLoadError, ModelRegistry, Submission
 from holdfast.tracking.runs import FlatRuns
-from tests.builders import shop
+from tests.builders import payload, request, shop
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -53,7 +58,7 @@ def test_a_model_that_cannot_be_loaded_is_named(spark, tiny, registry, output):
     looping = replace(registry.load(registry.find(TELCO)), trees=((Node(0, 0.5, 0, 0),),))
     target.publish([Submission(1, "decision_tree", "a"), Submission.of(looping, "b")], "job")
     with pytest.raises(ModelLoadError, match="nothing for version 1"):
-        scoring.evaluate(tables, target, output)
+        scoring.batch_score(tables[SHOP], SHOP, target, output, model_version=1)
     with pytest.raises(ModelLoadError, match="tree of version 2 is broken"):
         target.load(target.find(TELCO))
 
@@ -82,6 +87,44 @@ def test_a_dataset_without_runs_is_reported(spark, tiny, output, caplog):
     assert len(list(Path(table_path(output, "model_versions")).glob("*.parquet"))) == 1
 
 
+def test_scoring_stays_on_the_newest_model_after_a_run_without_one_is_promoted(
+    spark, tiny, registry, output, caplog
+):
+    target = ModelRegistry(spark, output)
+    target.import_from(registry)
+    history = (read_table(spark, tiny, name) for name in ("experiment_runs", "run_metrics"))
+    promote_best_runs(*history, target, "job")
+    assert [version.has_model for version in target.versions()] == [True] * 8 + [False] * 2
+    assert target.current() == registry.current() and "version 9 has no model" in caplog.text
+    tables = scoring.batch_score(local_table(spark, [shop()], SHOP.schema), SHOP, target, output)
+    assert tables["predictions"].first().model_version == registry.find(SHOP).model_version
+
+
+def test_a_model_with_very_many_categories_is_trained_stored_and_served(spark, output):
+    # Made-up free text, in which the second half of the sorted values marks the leavers.
+    numbered = spark.range(120_000).select("id", *(F.lit(v).alias(c) for c, v in shop().items()))
+    customers = with_columns(
+        numbered, customer_id="id", churn="id div 60000", gender="format_string('g%06d', id)"
+    ).drop("id")
+    fitted = fit_decision_tree(TrainingSet.prepare(customers, SHOP), max_depth=1)
+    assert fitted.signature.category_table.count() == 120_000
+    target = ModelRegistry(spark, output)
+    loaded = target.load(*target.publish([Submission.of(fitted, "run")], "job"))
+
+    texts = ["g000007", "g119999", "unlisted", None]
+    asked = local_table(spark, (shop(gender=text) for text in texts), SHOP.schema)
+    scored = loaded.score(asked)
+    assert scored.columns == [*SHOP.columns, "probability", "prediction"]
+    assert_same_rows(rows_of(scored.select("gender", "prediction")), zip(texts, [0, 1, None, None]))
+    assert scoring.batch_score(asked, SHOP, target, output)["unscorable"].count() == 2
+
+    sent = (request(no, payload(SHOP, Gender=text)) for no, text in enumerate(texts))
+    requests = local_table(spark, sent, SCHEMAS["score_requests"])
+    answers = ModelsInService(target).answer(requests, []).orderBy("request_id")
+    outcomes = [row.reason or row.prediction for row in answers.collect()]
+    assert outcomes == [0, 1, *["unknown_category"] * 2]
+
+
 def test_the_flat_runs_do_not_depend_on_the_order_of_arrival(spark, tiny, tmp_path):
     runs, metrics = (read_table(spark, tiny, name) for name in ("experiment_runs", "run_metrics"))
     at_once, in_steps = (FlatRuns(spark, str(tmp_path / name)) for name in "ab")
