@@ -5,22 +5,24 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from holdfast.llm.arrays import from_blobs, offsets_of, ranges, to_blobs
 from holdfast.llm.tasks import chunks
 from holdfast.llm.words import Words
+from holdfast.runtime import broadcast
 
 ID_TYPE = "<u4"
 
-_CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 256
+_CACHED_WORDS = 1_200_000
+# Each distinct word of a chunk costs a lookup in Python, so chunks are larger than elsewhere.
+_CHUNK_BYTES = 4 << 20
+_WORDS_PER_CALL = 512
 _PROBE = "It's a  test,\tof\n12 small\rwords:\x0b-\x0cend."
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -33,8 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ids and repeated rows give pieces like any other row, and other columns are ignored. The file
     is read where the job is submitted; executors need no copy.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = broadcast(docs.sparkSession, TextEncoder(Tokenizer.from_file(tokenizer_file)))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(partial(_pieces, shared, capacity, end_id), _PIECES)
 
@@ -43,11 +44,12 @@ class TextEncoder:
     """Gives the ids of a tokenizer without special tokens.
 
     If the tokenizer ends its tokens at white space and drops it, a word has the same ids wherever
-    it stands, and is tokenized only the first time it is seen.
+    it stands, and is tokenized only the first time it is seen. A Python worker keeps a broadcast
+    encoder from task to task, and with it those words.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
@@ -62,13 +64,14 @@ class TextEncoder:
             blobs = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
             return from_blobs(pa.array(blobs, pa.binary()), ID_TYPE)
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+            # The words that were seen first are mostly the common ones.
+            self._known = dict(itertools.islice(self._known.items(), _CACHED_WORDS // 2))
         words = Words.of(texts)
         vocabulary = words.vocabulary.cast(pa.binary()).to_pylist()
-        unknown = [word for word in vocabulary if word not in self._known]
+        unknown = itertools.filterfalse(self._known.__contains__, vocabulary)
         for group in itertools.batched(unknown, _WORDS_PER_CALL):
             self._learn(group)
-        known = pa.array([self._known[word] for word in vocabulary], pa.binary())
+        known = pa.array(list(map(self._known.get, vocabulary)), pa.binary())
         return words.expand(*from_blobs(known, ID_TYPE))
 
     def _learn(self, words: tuple[bytes, ...]) -> None:
@@ -79,17 +82,15 @@ class TextEncoder:
         ids = to_blobs(np.array(encoding.ids, ID_TYPE), offsets)
         self._known.update(zip(words, ids.to_pylist()))
 
-    def _encode(self, text: str):
+    def _encode(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
 
 def _pieces(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for chunk in chunks(batches):
-        encoder = encoder or TextEncoder(definition.value)
-        ids, offsets = encoder(chunk["text"])
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        ids, offsets = encoder.value(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-sizes // capacity)
         owners, numbers = np.repeat(np.arange(len(chunk)), n_pieces), ranges(0, n_pieces)

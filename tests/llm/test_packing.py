@@ -3,7 +3,6 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 @functools.cache
 def encoders(name: str = "word_bpe_49k.json") -> tuple[TextEncoder, Tokenizer]:
-    definition = Path(tokenizer_file(name)).read_text()
-    return TextEncoder(definition), Tokenizer.from_str(definition)
+    ours, theirs = (Tokenizer.from_file(tokenizer_file(name)) for _ in range(2))
+    return TextEncoder(ours), theirs
 
 
 def expected_pieces(rows, capacity: int) -> list[tuple]:
