@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import slices, to_blobs
+from holdfast.llm.arrays import slices
 
 CHUNK_BYTES = 2 << 20
 
@@ -38,17 +38,3 @@ def text_function(
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
     return F.arrow_udf(over_chunks, returns)
-
-
-def sum_over_tasks(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
-) -> np.ndarray:
-    """Turn each partition into a vector of `size` numbers, and add the vectors up in a tree."""
-
-    def as_row(batches):
-        vector = function(batches).astype(np.float32)
-        yield pa.record_batch({"vector": to_blobs(vector, np.array([0, size]))})
-
-    vectors = rows.mapInArrow(as_row, "vector binary").rdd
-    arrays = vectors.map(lambda row: np.frombuffer(row.vector, np.float32).astype(np.float64))
-    return np.zeros(size) + arrays.treeAggregate(0.0, np.add, np.add, depth=3)
