@@ -208,7 +208,7 @@ def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset input log registry output")
 def check_drift(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the log with the training customers, and list the drifted columns."""
-    sides = (_customers(spark, args), _log(spark, args))
+    sides = (_customers(spark, args, labelled=False), _log(spark, args))
     reports = monitoring.check_drift(*sides, args.dataset, _registry(spark, args), args.output)
     return drifted_columns(reports["scores"]).select("column_name", "statistic", "category")
 
@@ -216,7 +216,7 @@ def check_drift(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset input log registry output feature seed")
 def sensitivity(spark: SparkSession, args: Namespace) -> DataFrame:
     """Redraw a feature, and see whether the prediction drifts with it."""
-    sides = (_customers(spark, args), _log(spark, args))
+    sides = (_customers(spark, args, labelled=False), _log(spark, args))
     return monitoring.measure_sensitivity(
         *sides, args.dataset, _registry(spark, args), args.output, args.feature, args.seed
     )["sensitivity"]
@@ -283,7 +283,8 @@ def latest_predictions(spark: SparkSession, args: Namespace) -> StreamJob:
 @_command(f"{_STREAM_OPTIONS} dataset input")
 def daily_drift(spark: SparkSession, args: Namespace) -> StreamJob:
     """Stream: test each day of log entries for drift."""
-    return log_jobs.DailyDrift(spark, _customers(spark, args), args.dataset, args.output)
+    customers = _customers(spark, args, labelled=False)
+    return log_jobs.DailyDrift(spark, customers, args.dataset, args.output)
 
 
 @_command("name data output")
@@ -314,12 +315,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(_SHOWN_ROWS, truncate=False)
 
 
-def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
-    return Deliveries(spark, args.dataset, args.input)
+def _deliveries(spark: SparkSession, args: Namespace, labelled: bool = True) -> Deliveries:
+    return Deliveries(spark, args.dataset, args.input, labelled)
 
 
-def _customers(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _deliveries(spark, args).customers(vars(args).get("output"))
+def _customers(spark: SparkSession, args: Namespace, labelled: bool = True) -> DataFrame:
+    return _deliveries(spark, args, labelled).customers(vars(args).get("output"))
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:

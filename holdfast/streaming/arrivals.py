@@ -26,7 +26,8 @@ class Arrivals:
 
     def __init__(self, batch: DataFrame, key: str, timestamp: str) -> None:
         self.rows, self._key = batch.selectExpr("*", f"to_date({timestamp}) AS log_day"), key
-        extents = aggregate(self.rows, ["log_day"], f"min({key})", f"max({key})", "count(*) AS n")
+        self._keys = self.rows.select(key, "log_day").dropna()
+        extents = aggregate(self._keys, ["log_day"], f"min({key})", f"max({key})", "count(*) AS n")
         self._extents = collect_bounded(extents, MAX_DAYS, "days in one batch")
 
     @property
@@ -49,7 +50,8 @@ class Arrivals:
         if not (stored := [keys.where(self._in_range()) for keys in found if keys is not None]):
             return None
         is_small = sum(day.n for day in self._extents) <= BROADCAST_ROWS.of(self.rows.sparkSession)
-        keys = self.rows.select(self._key).hint("broadcast" if is_small else "merge")
+        keys = self._keys.select(self._key)
+        keys = keys.hint("broadcast") if is_small else keys.distinct().hint("merge")
         return union_all(stored).select(self._key).join(keys, self._key, "left_semi")
 
     def _in_range(self) -> str:
