@@ -7,6 +7,8 @@ Null text counts as empty, an empty table gives an empty table, and texts are pr
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from holdfast.llm import queries
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.repetition import drop_repetitive
 from holdfast.llm.substring_dedup import drop_repeated_passages
-from holdfast.runtime import materialize, spread
+from holdfast.runtime import materialize, spread, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read back."""
+    """Apply the stages to `documents`.
+
+    Each result is written to shared storage and read back, and goes once the next one is written.
+    """
+    *cleaning, (_, last) = STAGES
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for _, stage in cleaning:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
