@@ -12,7 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, TaskContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,10 @@ from holdfast.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STRETCHES = "lot bigint, start bigint, numbers binary"
+_STRETCH_NUMBERS = 4_096
+_TASKS_PER_LOT = 1_024
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -153,13 +157,24 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def sum_over_tasks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
-    """Turn each partition into a vector of `size` numbers, and add the vectors up in a tree."""
+    """Turn each partition into a vector of `size` numbers, and add the vectors up.
+
+    The vectors are cut into stretches, which are summed for lots of tasks and then over the lots.
+    No task reads them all, and only the total is collected.
+    """
 
-    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"vector": [function(batches).astype(np.float64).tobytes()]})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector, lot = function(batches), TaskContext.get().partitionId() // _TASKS_PER_LOT
+        for start in range(0, size, _STRETCH_NUMBERS):
+            yield _stretch(lot, start, vector[start : start + _STRETCH_NUMBERS])
 
-    vectors = rows.mapInArrow(as_row, "vector binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    return np.zeros(size) + vectors.treeAggregate(0.0, np.add, np.add, depth=3)
+    stretches = rows.mapInArrow(cut, _STRETCHES)
+    for _ in ("each lot", "all lots"):
+        stretches = stretches.repartition("lot", "start").mapInArrow(_add_stretches, _STRETCHES)
+    total = np.zeros(size)
+    for _, start, numbers in stretches.collect():
+        total[start : start + _STRETCH_NUMBERS] = np.frombuffer(numbers)
+    return total
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -190,6 +205,20 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
+def _stretch(lot: int, start: int, numbers: np.ndarray) -> pa.RecordBatch:
+    packed = numbers.astype(np.float64).tobytes()
+    return pa.record_batch({"lot": [lot], "start": [start], "numbers": [packed]})
+
+
+def _add_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
+            sums[start] = sums.get(start, 0.0) + np.frombuffer(numbers.as_buffer())
+    for start, numbers in sums.items():
+        yield _stretch(0, start, numbers)
+
+
 def _checkpoint(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     shared_folder(rows.sparkSession)
     return TemporaryFolder.checkpoint(rows)
