@@ -7,7 +7,9 @@ Null text counts as empty, an empty table gives an empty table, and texts are pr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +20,46 @@ from holdfast.llm.repetition import drop_repetitive
 from holdfast.llm.substring_dedup import drop_repeated_passages
 from holdfast.runtime import materialize, spread, staged
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _with_small_batches(stage: Stage) -> Stage:
+    """Send texts to Python 8 MB at a time, unless the session has a size of its own.
+
+    A batch is copied several times outside the heap, and the operators work in smaller chunks
+    anyway. The setting stays in the session, since a stage's result is computed later.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_with_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, trained on the folder's labelled documents, rejects."""
     model = queries.fit_quality_model(spark, sf_dir)
     return model.keep_good(docs, queries.QUALITY_THRESHOLD)
 
 
+@_with_small_batches
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that repeat themselves, or have fewer than ten words."""
     return drop_repetitive(docs)
 
 
+@_with_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 80%, keep one row: that with the least id."""
     return drop_near_duplicates(docs)
 
 
+@_with_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 20 words or more that stand earlier too, and recount `n_chars`.
 
@@ -43,6 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@_with_small_batches
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence of 2,048 tokens."""
     return queries.packing_plan(spread(docs))
