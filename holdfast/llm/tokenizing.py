@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import itertools
+import re
+import struct
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
@@ -20,10 +26,11 @@ from holdfast.runtime import broadcast
 ID_TYPE = "<u4"
 
 _CACHED_WORDS = 1_200_000
-# Each distinct word of a chunk costs a lookup in Python, so chunks are larger than elsewhere.
+# Each chunk costs a pass over the cached words, so chunks are larger than elsewhere.
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 512
-_PROBE = "It's a  test,\tof\n12 small\rwords:\x0b-\x0cend."
+_PROBE = "It's a  test,\tof\n12 small\rwords:\x0b-\x0cend. Why? Well; so!"
+_TAG = re.compile(r"<\S+>|\[\S+\]")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -35,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ids and repeated rows give pieces like any other row, and other columns are ignored. The file
     is read where the job is submitted; executors need no copy.
     """
-    shared = broadcast(docs.sparkSession, TextEncoder(Tokenizer.from_file(tokenizer_file)))
+    shared = broadcast(docs.sparkSession, _Definition(Path(tokenizer_file).read_text("utf-8")))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(partial(_pieces, shared, capacity, end_id), _PIECES)
 
@@ -44,17 +51,26 @@ class TextEncoder:
     """Gives the ids of a tokenizer without special tokens.
 
     If the tokenizer ends its tokens at white space and drops it, a word has the same ids wherever
-    it stands, and is tokenized only the first time it is seen. A Python worker keeps a broadcast
-    encoder from task to task, and with it those words.
+    it stands, and is tokenized only the first time it is seen. If the tokenizer also lower-cases,
+    or separates punctuation, `Word`, `word,` and `word` are seen as one.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        by_word = [token for word in _PROBE.split() for token in self._encode(word).ids]
-        self._is_wordwise = by_word == self._encode(f" {_PROBE} ").ids
+        self._known = _word_table({})
+        probe = pa.array(_PROBE.split())
+        expected = self._pre_tokens([f" {_PROBE} "])
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        only_tags_added = all(map(_TAG.fullmatch, added))
+        self._is_wordwise = only_tags_added and self._pre_tokens(_PROBE.split()) == expected
+        self._keeps_plain_words = self._pre_tokens([ascii_lowercase]) == [ascii_lowercase]
+        self._rewrites = [
+            rewrite
+            for rewrite in (_uncapitalise, _detach_punctuation)
+            if self._pre_tokens(rewrite(probe).to_pylist()) == expected
+        ]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
@@ -65,32 +81,84 @@ class TextEncoder:
             return from_blobs(pa.array(blobs, pa.binary()), ID_TYPE)
         if len(self._known) > _CACHED_WORDS:
             # The words that were seen first are mostly the common ones.
-            self._known = dict(itertools.islice(self._known.items(), _CACHED_WORDS // 2))
+            self._known = self._known.slice(0, _CACHED_WORDS // 2)
         words = Words.of(texts)
-        vocabulary = words.vocabulary.cast(pa.binary()).to_pylist()
-        unknown = itertools.filterfalse(self._known.__contains__, vocabulary)
-        for group in itertools.batched(unknown, _WORDS_PER_CALL):
-            self._learn(group)
-        known = pa.array(list(map(self._known.get, vocabulary)), pa.binary())
-        return words.expand(*from_blobs(known, ID_TYPE))
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._encode(" ".join(decoded))
-        spaces = offsets_of([len(word) + 1 for word in decoded]) - 1
-        offsets = np.searchsorted([start for start, _ in encoding.offsets], spaces)
-        ids = to_blobs(np.array(encoding.ids, ID_TYPE), offsets)
-        self._known.update(zip(words, ids.to_pylist()))
+        parts = Words.of(reduce(lambda seen, step: step(seen), self._rewrites, words.vocabulary))
+        ids = self._look_up(parts.vocabulary.cast(pa.binary()))
+        return words.expand(*parts.expand(*from_blobs(ids, ID_TYPE)))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        learned = _word_table(dict(self._tokenize(unknown.to_pylist())))
+        self._known, found = (pa.concat_tables([old, learned]) for old in (self._known, found))
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _tokenize(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words of small letters go straight to the model, if the steps before it keep them."""
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if self._keeps_plain_words and word.isalpha() and word.islower():
+                ids = [token.id for token in tokenize(word.decode())]
+                yield word, struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        for group in itertools.batched(others, _WORDS_PER_CALL):
+            decoded = [word.decode(errors="replace") for word in group]
+            encoding = self._encode(" ".join(decoded))
+            spaces = offsets_of([len(word) + 1 for word in decoded]) - 1
+            offsets = np.searchsorted([start for start, _ in encoding.offsets], spaces)
+            yield from zip(group, to_blobs(np.array(encoding.ids, ID_TYPE), offsets).to_pylist())
 
     def _encode(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
+    def _pre_tokens(self, texts: list[str]) -> list[str]:
+        """The strings that the tokenizer's model is given for these texts."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            texts = [normalizer.normalize_str(text) for text in texts]
+        if splitter is None:
+            return texts
+        return [part for text in texts for part, _ in splitter.pre_tokenize_str(text)]
+
+
+@dataclass
+class _Definition:
+    """The content of a tokenizer file. A Python worker keeps its encoder from task to task."""
+
+    content: str
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(Tokenizer.from_str(self.content))
+
+
+def _word_table(ids: dict[bytes, bytes]) -> pa.Table:
+    columns = (pa.array(list(column), pa.binary()) for column in (ids, ids.values()))
+    return pa.table(list(columns), names=["word", "ids"])
+
+
+def _uncapitalise(words: pa.Array) -> pa.Array:
+    is_capitalised = pc.match_substring_regex(words, "^[A-Z][a-z][^A-Z]*$")
+    return pc.if_else(is_capitalised, pc.ascii_lower(words), words)
+
+
+def _detach_punctuation(words: pa.Array) -> pa.Array:
+    """Put a space between a final mark and the small letter before it."""
+    data, offsets = from_blobs(words, "u1")
+    lasts = offsets[1:] - 1
+    before = data[np.maximum(lasts - 1, offsets[:-1])]
+    detaches = np.isin(data[lasts], list(b".,;:!?")) & (before >= ord("a")) & (before <= ord("z"))
+    spaced = to_blobs(np.insert(data, lasts[detaches], ord(" ")), offsets + offsets_of(detaches))
+    return spaced.view(pa.string())
+
 
 def _pieces(
-    encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        ids, offsets = encoder.value(chunk["text"])
+        ids, offsets = definition.value.encoder(chunk["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-sizes // capacity)
         owners, numbers = np.repeat(np.arange(len(chunk)), n_pieces), ranges(0, n_pieces)

@@ -17,7 +17,10 @@ from holdfast.llm.tokenizing import TextEncoder, token_pieces
 from holdfast.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
 
-FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0aZé'sΣİ1.̣́가̈́📱", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \t\n\x0b\x1c\x85\xa0aZJé'sΣİ1.,!\u0301\u0323\u030c\u1100\u1161\u0344\u0958📱",
+    *("Ab", " Word", "word. ", "<|endoftext|>", "<|ENDOFTEXT|>"),
+]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
