@@ -22,8 +22,8 @@ TASK_LINKS = Limit("spark.holdfast.taskLinks", 250_000)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` in the bigint columns `a` and `b`, the least node it reaches: `component`."""
-    links, merges = checkpoint(links.select("a", "b")), []
+    """For each `node` in the columns `a` and `b`, the least node it reaches: `component`."""
+    links, merges = checkpoint(links.selectExpr("bigint(a) AS a", "bigint(b) AS b")), []
     while links.count() > TASK_LINKS.of(links.sparkSession):
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         least = F.min_by("other", F.xxhash64("other", F.lit(len(merges)))).alias("component")
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = checkpoint(relabel(merge, "component", labels))
     if merges:
         least = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-        labels = relabel(labels, "component", least)
+        labels = relabel(labels, "component", checkpoint(least))
     return checkpoint(labels)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import list_offsets, row_numbers, run_heads, run_offsets
 from holdfast.llm.components import connected_components, least_reachable
+from holdfast.llm.tasks import join_summary
 from holdfast.runtime import Limit, checkpoint, staged
 
 # Shingles in one side of a tile, on average; larger neighbourhoods are cut into several blocks.
@@ -52,7 +53,8 @@ def _rare_shingle_links(sets: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses")
     )
     ordered = F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("crossing")
-    by_set = shingles.join(counts.where("crosses"), "shingle").groupBy("node", "size").agg(ordered)
+    counted = join_summary(shingles, counts.where("crosses").drop("crosses"), "shingle")
+    by_set = counted.groupBy("node", "size").agg(ordered)
     places = f"size(crossing) - ({percent}L * size + 99) div 100 + 1"
     prefixes = checkpoint(
         by_set.where(f"{places} > 0").selectExpr(
@@ -60,7 +62,7 @@ def _rare_shingle_links(sets: DataFrame, percent: int) -> DataFrame:
         )
     )
     centres = prefixes.groupBy("shingle").agg(F.min("b").alias("a"))
-    return prefixes.join(centres, "shingle").where("a != b").select("a", "b").distinct()
+    return join_summary(prefixes, centres, "shingle").where("a != b").select("a", "b").distinct()
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def _tiles(sets: DataFrame) -> DataFrame:
         F.expr(f"ceil(max(weight) / {budget}) AS n_inner"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {budget}) AS n_outer"),
     )
-    blocks = sets.join(layout.where("n_outer > 0"), "neighbourhood").selectExpr(
+    blocks = join_summary(sets, layout.where("n_outer > 0"), "neighbourhood").selectExpr(
         "*", "if(component = largest, -1 - pmod(node, n_inner), pmod(node, n_outer)) AS block"
     )
     met = blocks.selectExpr(

@@ -25,7 +25,7 @@ from holdfast.llm.arrays import combine, row_sums, to_lists
 from holdfast.llm.components import connected_components, relabel
 from holdfast.llm.minhash import band_buckets, shingle_sets, signatures
 from holdfast.llm.missed_links import missed_links
-from holdfast.llm.tasks import text_function
+from holdfast.llm.tasks import join_summary, text_function
 from holdfast.runtime import broadcast_if_small, checkpoint, materialize, staged
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -59,7 +59,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with staged(docs.select("doc_id", sketch).select("doc_id", "sketch.*")) as sketches:
         comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         firsts = comparable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("a"))
-        ranked = comparable.join(firsts, _DIGEST)
+        ranked = join_summary(comparable, firsts, *_DIGEST)
         copies = ranked.where("doc_id != a").selectExpr("a", "doc_id AS b")
         members = ranked.where("doc_id = a").selectExpr("doc_id", "explode(buckets) AS bucket")
         labels = connected_components(copies.union(_bucket_links(docs, members, similarity)))
@@ -86,14 +86,14 @@ def _bucket_links(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     """Links `a`, `b` that connect all similar documents that share a bucket."""
     centres = _mixed_buckets(members, "doc_id").withColumnRenamed("least", "centre")
     shingles = text_function(partial(_sets, similarity), "array<bigint>")("text").alias("shingles")
-    with staged(members.join(centres, "bucket")) as shared:
+    with staged(join_summary(members, centres, "bucket")) as shared:
         wanted = broadcast_if_small(checkpoint(shared.select("doc_id").distinct()))
         with staged(docs.join(wanted, "doc_id").select("doc_id", shingles)) as sets:
             stars = shared.where("doc_id != centre").selectExpr("centre AS a", "doc_id AS b")
             labels = connected_components(_confirm(stars.distinct(), sets, similarity.percent))
 
             placed = relabel(shared, "doc_id", labels, "component")
-            unsettled = placed.join(_mixed_buckets(placed, "component"), "bucket")
+            unsettled = join_summary(placed, _mixed_buckets(placed, "component"), "bucket")
             unsettled = sets.join(unsettled.select("doc_id", "component").distinct(), "doc_id")
             return missed_links(unsettled, similarity.percent).union(labels)
 
