@@ -128,6 +128,12 @@ def _recurring_spans(n_ranges: int, anchors: np.ndarray) -> pa.RecordBatch:
 
 
 def _spans_by_document(spans: np.ndarray) -> dict:
+    """One row for each document, in which spans that follow one another are merged."""
+    spans = spans.take(np.lexsort([spans["start"], spans["doc_id"]]))
+    ends = spans["start"] + spans["n_windows"]
+    heads = run_heads(spans["doc_id"]) | (spans["start"] != np.roll(ends, 1))
+    spans = spans.compress(heads)
+    spans["n_windows"] = ends[np.roll(heads, -1)] - spans["start"]
     return dict(zip(["doc_id", "spans"], _pack(spans, spans["doc_id"])))
 
 
@@ -208,7 +214,8 @@ def _deal_by_hash(records: np.ndarray, kept_bits: int, n_ranges: int) -> pa.Reco
 
 
 def _deal_by_document(records: np.ndarray, n_ranges: int) -> pa.RecordBatch:
-    records = records.take(np.argsort(records["doc_id"]))
+    # In this order a record differs from the one before in a byte or two, and compresses well.
+    records = records.take(np.lexsort([records["start"], records["doc_id"]]))
     return _deal(records, combine(records["doc_id"].astype(np.uint64), 0), n_ranges)
 
 
