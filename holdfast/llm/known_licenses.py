@@ -1,4 +1,4 @@
-"""The built-in list of known licences: their texts, standard headers and one-line notices."""
+"""The built-in list of known licences: texts or digests, standard headers and one-line notices."""
 
 from __future__ import annotations
 
@@ -16,22 +16,52 @@ _LICENSES = {
     "0BSD": ("permissive", "BSD Zero Clause License", None),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License", "3.0"),
     "Apache-2.0": ("permissive", "Apache License", "2.0"),
+    "Artistic-1.0-Perl": ("permissive", "Perl Artistic License", None),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", None),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", None),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution", "4.0"),
     "CC-BY-NC-4.0": ("non_commercial", "Creative Commons Attribution-NonCommercial", "4.0"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike", "4.0"),
     "CC0-1.0": ("public_domain", "Creative Commons Zero", "1.0"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License", "1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License", "1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License", "1.0"),
     "GPL-2.0": ("copyleft", "GNU General Public License", "2.0"),
     "GPL-3.0": ("copyleft", "GNU General Public License", "3.0"),
     "ISC": ("permissive", "ISC License", None),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License", "2.0"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License", "3.0"),
     "MIT": ("permissive", "MIT License", None),
+    "MPL-1.1": ("copyleft", "Mozilla Public License", "1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License", "2.0"),
     "Unlicense": ("public_domain", "Unlicense", None),
 }
 
+# The digests that `scan_licenses` gives to the long licences, as Debian ships them. Where there
+# are two, the second is of the text without the appendix that follows its terms and conditions.
+DIGESTS = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
+    ("GPL-2.0", "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367"),
+    ("GPL-2.0", "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370"),
+    ("GPL-3.0", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+)
+
 # The published wording of the short licences and of the standard file headers.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -114,14 +144,19 @@ WORDINGS = {
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """One row for each known `text`, with its `license_id` and `terms`."""
+    """One row for each known `text` or `digest`, with its `license_id` and `terms`."""
     rows = [
         {"license_id": license_id, "terms": terms, "text": text}
         for license_id, (terms, name, version) in _LICENSES.items()
         for text in (*_texts(license_id, name, version), *_notices(license_id, name, version))
     ]
     reserved = {"license_id": "NONE", "terms": "proprietary", "text": "All rights reserved."}
-    return local_table(spark, [*rows, reserved], "license_id string, terms string, text string")
+    rows += [
+        {"license_id": license_id, "terms": _LICENSES[license_id][0], "digest": digest}
+        for license_id, digest in DIGESTS
+    ]
+    schema = "license_id string, terms string, text string, digest string"
+    return local_table(spark, [*rows, reserved], schema)
 
 
 def _texts(license_id: str, name: str, version: str | None) -> Iterator[str]:
@@ -131,7 +166,7 @@ def _texts(license_id: str, name: str, version: str | None) -> Iterator[str]:
         grant = wording.split("\n\n")[0]
         if sum(other.startswith(grant) for other in WORDINGS.values()) == 1:
             yield grant
-    if name.startswith("GNU"):
+    if name.endswith("General Public License"):
         for work in ("program", "library"):
             yield _GNU_HEADER.format(work, name, version.removesuffix(".0"))
 

@@ -43,9 +43,12 @@ _LINE_OPENING = rf"(?m)^{_MARGIN}(?:{_COPYRIGHT}{_RIGHTS_RESERVED}|{_LIST_MARKER
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, among known licences.
 
-    `known` has a `license_id`, its `terms` and a `text`, and defaults to `known_licenses`. Returns
-    `doc_id`, the `digest` of the entire text, the `license_id` that the entire text is, the sorted
-    and comma-separated `licenses` found anywhere in it, and the strictest of their `terms`.
+    Returns `doc_id`, the `digest` of the entire text, the `license_id` that the entire text is, the
+    sorted and comma-separated `licenses` found anywhere in it, and the strictest of their `terms`.
+    The notices that an entire licence quotes as examples do not count.
+
+    `known` has a `license_id`, its `terms` and a `text`, and defaults to `known_licenses`. It may
+    give a `digest`, as this function returns it, in place of a text.
 
     Where nothing is found, as in null and empty texts, `licenses` is empty and the other two are
     null. Of several licences with one text, the least id is the `license_id`. A null id is an id
@@ -55,7 +58,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     known = known_licenses(docs.sparkSession) if known is None else known
     entire = _joined(_canonical_lines(F.col("text")))
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
-    digests = known.where(entire != "").select("license_id", "terms", strictness, _digest(entire))
+    given = F.col("digest") if "digest" in known.columns else None
+    digest = F.when(entire != "", _digest(entire)).otherwise(given).alias("digest")
+    digests = known.select("license_id", "terms", strictness, digest)
 
     lines = F.col("lines")
     paragraphs = F.transform(F.split(lines, "\n\n"), _joined)
@@ -71,12 +76,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         .join(broadcast_if_small(checkpoint(digests.distinct())), "digest", "left")
     )
     found = looked_up.where("is_entire OR license_id IS NOT NULL").groupBy("doc_id", "version")
-    return found.agg(
+    match = "struct(strictness, terms, license_id, is_entire)"
+    found = found.agg(
         F.expr("min(digest) FILTER (WHERE is_entire) AS digest"),
         F.expr("min(license_id) FILTER (WHERE is_entire) AS license_id"),
-        F.expr("array_join(sort_array(collect_set(license_id)), ',') AS licenses"),
-        F.expr("max(struct(strictness, terms)).terms AS terms"),
-    ).drop("version")
+        F.expr(f"collect_set({match}) FILTER (WHERE license_id IS NOT NULL) AS matches"),
+    )
+    binding = F.expr("filter(matches, m -> m.is_entire OR license_id IS NULL)")
+    return found.withColumn("matches", binding).selectExpr(
+        *("doc_id", "digest", "license_id"),
+        "array_join(sort_array(array_distinct(matches.license_id)), ',') AS licenses",
+        "array_max(matches).terms AS terms",
+    )
 
 
 def _canonical_lines(text: Column) -> Column:

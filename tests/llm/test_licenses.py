@@ -1,5 +1,8 @@
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from holdfast.llm import queries
 from holdfast.llm.known_licenses import WORDINGS, known_licenses
@@ -9,6 +12,24 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
 
 NOTHING = (None, "", None)
 
+SHIPPED = Path("/usr/share/common-licenses")
+# File in that folder: SPDX identifier and terms.
+LONG_LICENSES = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "Artistic": ("Artistic-1.0-Perl", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "public_domain"),
+    "GFDL-1.2": ("GFDL-1.2", "copyleft"),
+    "GFDL-1.3": ("GFDL-1.3", "copyleft"),
+    "GPL-1": ("GPL-1.0", "copyleft"),
+    "GPL-2": ("GPL-2.0", "copyleft"),
+    "GPL-3": ("GPL-3.0", "copyleft"),
+    "LGPL-2": ("LGPL-2.0", "copyleft"),
+    "LGPL-2.1": ("LGPL-2.1", "copyleft"),
+    "LGPL-3": ("LGPL-3.0", "copyleft"),
+    "MPL-1.1": ("MPL-1.1", "copyleft"),
+    "MPL-2.0": ("MPL-2.0", "copyleft"),
+}
+
 
 def scan(spark, texts: list[str], known=None) -> list[tuple]:
     found = scan_licenses(documents(spark, enumerate(texts)), known).orderBy("doc_id")
@@ -34,6 +55,20 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(spark):
     assert scan(spark, texts) == [(name, name, "permissive") for name in names]
 
 
+@pytest.mark.skipif(not SHIPPED.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_in_any_layout_with_or_without_their_appendix(spark):
+    texts, expected = [], []
+    for file, (name, terms) in LONG_LICENSES.items():
+        whole = (SHIPPED / file).read_text()
+        body = "".join(whole.partition("END OF TERMS AND CONDITIONS")[:2])
+        # The holder is made up.
+        restyled = f"Copyright 2020 Acme\n{textwrap.indent(whole.upper(), '# ')}"
+        texts += [whole, body, restyled.replace("LICENSE", "LICENCE").replace("\n", "\r\n")]
+        expected += [(name, name, terms)] * 3
+    *found, altered = scan(spark, [*texts, texts[0].replace("perpetual", "brief", 1)])
+    assert found == expected and altered[0] is None
+
+
 def test_changed_wording_is_no_match(spark):
     texts = [WORDINGS["MIT"].replace("is hereby", "is not"), "Not released under the MIT License."]
     assert scan(spark, texts) == [NOTHING] * 2
@@ -53,7 +88,7 @@ def test_paragraphs_and_lines_are_found_and_the_strictest_terms_count(spark):
 
 
 def test_every_known_text_is_its_own_licence_alone(spark):
-    known = known_licenses(spark).collect()
+    known = known_licenses(spark).where("text IS NOT NULL").collect()
     found = scan(spark, [row.text for row in known])
     assert found == [(row.license_id, row.license_id, row.terms) for row in known]
 
