@@ -2,8 +2,8 @@
 
 Large graphs shrink by local contraction (Lacki et al., "Connected Components at Scale via Local
 Contractions", 2018): every node merges into its neighbour of least hash. That takes only partial
-aggregates and joins, so a node may have any number of links. Once the contracted graph is counted
-small, one task finishes it.
+aggregates and salted joins, so a node may have any number of links. Once the contracted graph is
+counted small, one task finishes it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.joins import salted_join
 from holdfast.runtime import Limit, checkpoint
 
 # Links that one task may connect in memory; larger graphs are contracted first.
@@ -28,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         least = F.min_by("other", F.xxhash64("other", F.lit(len(merges)))).alias("component")
         merges.append(checkpoint(neighbours.groupBy("node").agg(least)))
-        links = relabel(relabel(links, "a", merges[-1]), "b", merges[-1]).where("a != b")
+        links = checkpoint(relabel(links, "a", merges[-1]))
+        links = relabel(links, "b", merges[-1]).where("a != b")
         links = checkpoint(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = links.repartition(1).mapInArrow(_connect, "node bigint, component bigint")
@@ -43,12 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame, to: str | None = None) -> DataFrame:
     """Replace the nodes in `column` by their components, or add these as `to`.
 
-    A node that `labels` does not list is its own component.
+    A node that `labels` does not list is its own component. `rows` is read twice.
     """
-    labels = labels.selectExpr("node AS _node", "component AS _component")
-    joined = rows.join(labels, F.col(column) == F.col("_node"), "left")
-    labelled = joined.withColumn(to or column, F.coalesce("_component", column))
-    return labelled.drop("_node", "_component")
+    labels = labels.selectExpr(f"node AS {column}", "component AS _component")
+    joined = salted_join(rows, labels, [column], "left").select(*rows.columns, "_component")
+    return joined.withColumn(to or column, F.coalesce("_component", column)).drop("_component")
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

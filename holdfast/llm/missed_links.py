@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import list_offsets, row_numbers, run_heads, run_offsets
 from holdfast.llm.components import connected_components, least_reachable
-from holdfast.llm.tasks import join_summary
+from holdfast.llm.joins import count_rows, join_summary
 from holdfast.runtime import Limit, checkpoint, staged
 
 # Shingles in one side of a tile, on average; larger neighbourhoods are cut into several blocks.
@@ -50,10 +50,11 @@ def _rare_shingle_links(sets: DataFrame, percent: int) -> DataFrame:
         "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     counts = shingles.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses")
+        count_rows(), (F.min("component") < F.max("component")).alias("crosses")
     )
+    counts = counts.where("crosses").selectExpr("shingle", "n_rows", "n_rows AS frequency")
     ordered = F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("crossing")
-    counted = join_summary(shingles, counts.where("crosses").drop("crosses"), "shingle")
+    counted = join_summary(shingles, counts, "shingle")
     by_set = counted.groupBy("node", "size").agg(ordered)
     places = f"size(crossing) - ({percent}L * size + 99) div 100 + 1"
     prefixes = checkpoint(
@@ -61,7 +62,7 @@ def _rare_shingle_links(sets: DataFrame, percent: int) -> DataFrame:
             "node AS b", f"explode(slice(crossing.shingle, 1, int({places}))) AS shingle"
         )
     )
-    centres = prefixes.groupBy("shingle").agg(F.min("b").alias("a"))
+    centres = prefixes.groupBy("shingle").agg(F.min("b").alias("a"), count_rows())
     return join_summary(prefixes, centres, "shingle").where("a != b").select("a", "b").distinct()
 
 
@@ -72,8 +73,9 @@ def _tiles(sets: DataFrame) -> DataFrame:
     """
     budget = BLOCK_SHINGLES.of(sets.sparkSession)
     weight = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))).alias("weight")
-    components = sets.groupBy("neighbourhood", "component").agg(weight)
+    components = sets.groupBy("neighbourhood", "component").agg(weight, count_rows())
     layout = components.groupBy("neighbourhood").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.expr("max(struct(weight, component)).component AS largest"),
         F.expr(f"ceil(max(weight) / {budget}) AS n_inner"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {budget}) AS n_outer"),

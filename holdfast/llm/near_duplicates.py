@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import quoted
 from holdfast.llm.arrays import combine, row_sums, to_lists
 from holdfast.llm.components import connected_components, relabel
+from holdfast.llm.joins import count_rows, join_summary, salted_join
 from holdfast.llm.minhash import band_buckets, shingle_sets, signatures
 from holdfast.llm.missed_links import missed_links
-from holdfast.llm.tasks import join_summary, text_function
+from holdfast.llm.tasks import text_function
 from holdfast.runtime import broadcast_if_small, checkpoint, materialize, staged
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -58,7 +59,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketch = text_function(partial(_sketch, similarity), _SKETCH)("text").alias("sketch")
     with staged(docs.select("doc_id", sketch).select("doc_id", "sketch.*")) as sketches:
         comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        firsts = comparable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("a"))
+        firsts = comparable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("a"), count_rows())
         ranked = join_summary(comparable, firsts, *_DIGEST)
         copies = ranked.where("doc_id != a").selectExpr("a", "doc_id AS b")
         members = ranked.where("doc_id = a").selectExpr("doc_id", "explode(buckets) AS bucket")
@@ -90,7 +91,8 @@ def _bucket_links(docs: DataFrame, members: DataFrame, similarity: Similarity) -
         wanted = broadcast_if_small(checkpoint(shared.select("doc_id").distinct()))
         with staged(docs.join(wanted, "doc_id").select("doc_id", shingles)) as sets:
             stars = shared.where("doc_id != centre").selectExpr("centre AS a", "doc_id AS b")
-            labels = connected_components(_confirm(stars.distinct(), sets, similarity.percent))
+            stars = checkpoint(stars.distinct())
+            labels = connected_components(_confirm(stars, sets, similarity.percent))
 
             placed = relabel(shared, "doc_id", labels, "component")
             unsettled = join_summary(placed, _mixed_buckets(placed, "component"), "bucket")
@@ -100,13 +102,15 @@ def _bucket_links(docs: DataFrame, members: DataFrame, similarity: Similarity) -
 
 def _mixed_buckets(members: DataFrame, column: str) -> DataFrame:
     """The buckets in which `column` has several values, with the `least` of them."""
-    spans = members.groupBy("bucket").agg(F.min(column).alias("least"), F.max(column).alias("most"))
+    ends = F.min(column).alias("least"), F.max(column).alias("most")
+    spans = members.groupBy("bucket").agg(*ends, count_rows())
     return spans.where("least < most").drop("most")
 
 
 def _confirm(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # The centre is joined last, so that its set is not shuffled once for each of its links.
-    pairs = links.join(sets.toDF("b", "theirs"), "b").join(sets.toDF("a", "ours"), "a")
+    rays, sizes = links.join(sets.toDF("b", "theirs"), "b"), links.groupBy("a").agg(count_rows())
+    pairs = salted_join(rays, sets.toDF("a", "ours"), ["a"], sizes=sizes)
     common, total = F.size(F.array_intersect("ours", "theirs")), F.size("ours") + F.size("theirs")
     return pairs.where(common.cast("bigint") * (100 + percent) >= total.cast("bigint") * percent)
 

@@ -1,4 +1,4 @@
-"""Keeps the work of Spark tasks bounded: text in chunks, joins without hot tasks, sums in trees."""
+"""Keeps the memory of Spark tasks bounded, by handing them text in chunks."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import slices
-from holdfast.runtime import broadcast_if_small, checkpoint
 
 CHUNK_BYTES = 2 << 20
 
@@ -39,12 +38,3 @@ def text_function(
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
     return F.arrow_udf(over_chunks, returns)
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
-    """Join rows to an aggregate by the same keys, of which one may hold most rows.
-
-    Spark splits a skewed join only if it shuffles both sides for it. An aggregate arrives already
-    partitioned, so it is computed apart first.
-    """
-    return rows.join(broadcast_if_small(checkpoint(summary)), list(keys))

@@ -7,6 +7,7 @@ import pytest
 
 from holdfast.llm import near_duplicates, queries
 from holdfast.llm.components import TASK_LINKS, connected_components
+from holdfast.llm.joins import KEY_ROWS
 from holdfast.llm.minhash import shingle_sets, signatures
 from holdfast.llm.missed_links import BLOCK_SHINGLES
 from holdfast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -62,6 +63,7 @@ def test_odd_rows_are_grouped_like_all_pairs(spark):
 def test_links_that_no_star_proposes_are_found_in_tiles(spark, lower, monkeypatch):
     lower(BLOCK_SHINGLES, 40_000)
     lower(BROADCAST_ROWS, 0)
+    lower(KEY_ROWS, 10)
     draw, base = random.Random(0), prose(1, 150)
     # The least ids, which are the centres of most buckets, are similar to no other document.
     rows = [(i, edited(base, range(5 + i, 150, 35), f"c{i}_")) for i in range(30)]
@@ -86,6 +88,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_chains_and_hubs_are_connected_by_contraction(spark, lower):
     lower(TASK_LINKS, 20)
+    lower(KEY_ROWS, 10)
     nodes = random.Random(0).sample(range(-500, 500), 600)
     links = [*zip(nodes[:150], nodes[1:151]), *((nodes[200], node) for node in nodes[200:500])]
     links += [*zip(nodes[500::2], nodes[501::2]), (7_000, 7_000)]
