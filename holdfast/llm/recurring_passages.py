@@ -40,12 +40,15 @@ from holdfast.llm.arrays import (
     to_blobs,
     to_lists,
 )
+from holdfast.llm.joins import salted_join
 from holdfast.llm.tasks import chunks
 from holdfast.llm.words import Words
 from holdfast.runtime import Limit
 
 # Bytes of text for each range of hashes. One task sorts the records of a range in memory.
 RANGE_BYTES = Limit("spark.holdfast.rangeBytes", 8 << 20)
+# Tasks for all ranges. Where the ranges are more, a task takes several, one after another.
+RANGE_TASKS = Limit("spark.holdfast.rangeTasks", 50_000)
 # Passages end at multiples of this many windows, so copies of a text share the same short ones.
 _GRID = 64
 
@@ -74,10 +77,11 @@ def recurring_passages(docs: DataFrame, width: int, n_bytes: int) -> DataFrame:
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_ranges = max(n_bytes // RANGE_BYTES.of(docs.sparkSession), cores) + 1
+    n_tasks = min(n_ranges, RANGE_TASKS.of(docs.sparkSession))
 
     def in_ranges(dealt: DataFrame, dtype: np.dtype, work: Callable, schema: str) -> DataFrame:
         """Shuffle the blobs to their ranges, and apply `work` to the records of each."""
-        groups = dealt.repartitionById(n_ranges, "range").groupBy("range")
+        groups = dealt.repartitionById(n_tasks, "range").groupBy("range")
         return groups.applyInArrow(
             lambda rows: pa.table(work(from_blobs(rows["records"].combine_chunks(), dtype)[0])),
             schema,
@@ -95,7 +99,7 @@ def recurring_passages(docs: DataFrame, width: int, n_bytes: int) -> DataFrame:
     passages = docs.join(places.agg(wanted), "doc_id").mapInArrow(
         _cut_passages, f"{_PLACE_TYPES}, passage string"
     )
-    return leads.join(passages, _PLACE).drop("n_words")
+    return salted_join(leads, passages, _PLACE).drop("n_words")
 
 
 def _anchors(width: int, n_ranges: int, batches: Iterator) -> Iterator[pa.RecordBatch]:

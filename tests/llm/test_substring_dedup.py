@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm import queries, recurring_passages
+from holdfast.llm.joins import KEY_ROWS
 from holdfast.llm.substring_dedup import drop_repeated_passages, find_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, unordered, words_of
 
@@ -47,6 +48,8 @@ def test_odd_rows_lose_the_same_words_as_by_brute_force(spark):
 @pytest.mark.parametrize("width, n_distinct", [(1, 900), (4, 7), (9, 2)])
 def test_overlapping_repeats_and_shared_ids_match_brute_force(width, n_distinct, spark, lower):
     lower(recurring_passages.RANGE_BYTES, 1_000)
+    lower(recurring_passages.RANGE_TASKS, 4)
+    lower(KEY_ROWS, 1)
     draw = random.Random(width)
     rows = [(draw.randrange(40), prose(i, draw.randrange(90), n_distinct)) for i in range(60)]
     assert found_words(documents(spark, rows), width) == kept_words(rows, width)
