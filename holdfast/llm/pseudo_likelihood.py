@@ -33,6 +33,7 @@ from holdfast.llm.arrays import (
     row_sums,
     to_lists,
 )
+from holdfast.llm.joins import salted_join
 from holdfast.llm.tasks import chunks, text_function
 from holdfast.llm.window_network import Adam, WindowNetwork
 from holdfast.llm.words import Words
@@ -112,7 +113,8 @@ class MaskedLanguageModel:
         rare = scored.selectExpr("key", "explode(rare) AS word")
         rare = rare.join(self.word_counts, "word", "left")
         means = materialize(rare.groupBy("key").agg(F.expr("avg(log1p(nvl(count, 0))) AS mean")))
-        totals = scored.join(means, "key", "left").selectExpr(
+        # Copies share their key, and so do all documents without a rare word.
+        totals = salted_join(scored.drop("rare"), means, ["key"], "left").selectExpr(
             "doc_id", "n_words", "partial + n_rare * nvl(mean, 0) AS log_likelihood"
         )
         return totals.selectExpr("*", "exp(try_divide(-log_likelihood, n_words)) AS perplexity")
