@@ -9,6 +9,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TASK_NAMES = 5_000
+# A listing says `file:///a` where a scan says `file:/a`.
+_PLAIN_PATH = "replace({}, ':///', ':/')"
+# The file that a scanned row comes from, spelled as `listing` spells it.
+FILE_NAME = _PLAIN_PATH.format("_metadata.file_path")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -35,6 +41,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def listing(scan: DataFrame) -> DataFrame:
+    """The `file_name` of every file of a scan, also of the empty ones, which give it no row.
+
+    The names are dealt to tasks straight from Spark's own index of the files. They pass neither
+    through Python nor into the plan.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings, n_tasks = jvm.org.apache.spark.sql.Encoders.STRING(), names.size() // _TASK_NAMES + 1
+    dealt = spark._jsc.sc().parallelize(names, n_tasks, strings.clsTag())
+    table = DataFrame(spark._jsparkSession.createDataset(dealt, strings).toDF(), spark)
+    return table.selectExpr(f"{_PLAIN_PATH.format('value')} AS file_name")
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the first data file at or under `path` is a Parquet file."""
     file_system, location = _resolve(spark, path)
