quality_scores: shuffle the training texts once

Symptom: Training moved every example text three times; the query shuffled 231 MB for 0.10 GB of input.
Evidence: Three stages wrote 36.4 MB each: one to drop repeated rows, and one in each epoch to deal the same shards again.
Fix: Find repeated rows by digest, deal the texts to their shards once, and let all epochs read one checkpoint of the sorted shards.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 396 -> 400 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.38 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 1756 -> 1701 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 12.27 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 216 -> 238 s, shuffle 0.22 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -34,7 +34,14 @@ from holdfast.llm.arrays import (
 )
 from holdfast.llm.tasks import chunks, text_function
 from holdfast.llm.words import Words
-from holdfast.runtime import broadcast, broadcast_if_small, checkpoint, staged, sum_over_tasks
+from holdfast.runtime import (
+    broadcast,
+    broadcast_if_small,
+    checkpoint,
+    passing_checkpoint,
+    staged,
+    sum_over_tasks,
+)
 
 _SHARD_BYTES = 16 << 20
 # A small shard is passed over until it has given this many updates in an epoch.
@@ -133,21 +140,36 @@ def train_quality_model(
     marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     marks = marks.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
     chosen = checkpoint(marks.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples))
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").distinct()
+    examples = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
     state = np.zeros((2, features.size), np.float32)
-    with staged(examples) as examples:
-        n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = n_bytes // _SHARD_BYTES + 1
-        shards = examples.repartitionById(n_shards, F.pmod(F.hash("doc_id"), F.lit(n_shards)))
-        shards = shards.sortWithinPartitions(F.xxhash64("doc_id", "label", "text"))
-        for _ in range(epochs):
-            start = broadcast(docs.sparkSession, state)
-            total = sum_over_tasks(shards, partial(_train_shard, features, ftrl, start), state.size)
-            state = (total / n_shards).astype(np.float32).reshape(state.shape)
-            start.destroy()
+    with staged(examples.withColumn("row_id", F.monotonically_increasing_id())) as examples:
+        shards, n_shards = _deal_shards(examples)
+        with passing_checkpoint(shards) as shards:
+            for _ in range(epochs):
+                start = broadcast(docs.sparkSession, state)
+                train = partial(_train_shard, features, ftrl, start)
+                total = sum_over_tasks(shards, train, state.size)
+                state = (total / n_shards).astype(np.float32).reshape(state.shape)
+                start.destroy()
     return QualityModel(features, ftrl.weights(*state))
 
 
+def _deal_shards(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct examples in training order, one partition to a shard, and the number of shards.
+
+    Copies are found by digest and dropped by their stored `row_id`, so a text is shuffled only on
+    the way to its shard.
+    """
+    digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text").alias("size")
+    firsts = examples.groupBy("doc_id", "label", digest, size).agg(F.min("row_id").alias("row_id"))
+    firsts = checkpoint(firsts.select("row_id", "size"))
+    n_bytes = firsts.agg(F.sum("size")).first()[0] or 0
+    n_shards = n_bytes // _SHARD_BYTES + 1
+    kept = examples.join(broadcast_if_small(firsts), "row_id", "left_semi").drop("row_id")
+    shards = kept.repartitionById(n_shards, F.pmod(F.hash("doc_id"), F.lit(n_shards)))
+    return shards.sortWithinPartitions(F.xxhash64("doc_id", "label", "text")), n_shards
+
+
 def _train_shard(
     features: HashedNgrams, ftrl: Ftrl, start: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:

@@ -1,13 +1,15 @@
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.llm import queries
+from holdfast.llm import quality, queries
 from holdfast.llm.quality import Ftrl, HashedNgrams, train_quality_model
-from holdfast.runtime import local_table
+from holdfast.runtime import BROADCAST_ROWS, local_table
 from holdfast.sources.tables import table_path
+from tests.event_log import logged_stages, shuffle_sizes
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 SMALL = HashedNgrams(bits=14)
@@ -66,6 +68,45 @@ def test_word_order_is_learned_and_odd_rows_are_scored(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+@pytest.mark.parametrize(("shard_bytes", "broadcast_rows"), [(2_000, 100), (500, 0)])
+def test_shards_average_the_distinct_examples(
+    spark, lower, monkeypatch, shard_bytes, broadcast_rows
+):
+    lower(BROADCAST_ROWS, broadcast_rows)
+    monkeypatch.setattr(quality, "_SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(quality, "_MIN_UPDATES", 20)
+    one_id = [(20, None), (20, None), (20, ""), (20, "a b"), (20, "b a")]
+    rows = [*enumerate(ODD_TEXTS), *one_id, (21, "a b"), (None, "x"), *[(22, prose(0, 30))] * 500]
+    marks = [*((i, i % 2) for i in range(23)), (20, 1), (22, 0), (None, 1)]
+    docs = documents(spark, rows)
+    model = train_quality_model(docs, labels(spark, marks), features=SMALL)
+
+    joined = docs.join(labels(spark, marks), "doc_id")
+    examples = joined.selectExpr("doc_id", "quality AS label", "text").distinct()
+    keys = ("hash(doc_id) AS shard_key", "xxhash64(doc_id, label, text) AS place")
+    examples = examples.selectExpr("*", *keys).toArrow().sort_by("place")
+    n_bytes = sum(len(text.encode()) for text in examples["text"].drop_null().to_pylist())
+    n_shards = n_bytes // shard_bytes + 1
+    shard_of = examples["shard_key"].to_numpy() % n_shards
+    shards = [examples.filter(shard_of == shard).to_batches() for shard in range(n_shards)]
+    start = SimpleNamespace(value=np.zeros((2, SMALL.size), np.float32))
+    for _ in range(2):
+        states = [quality._train_shard(SMALL, Ftrl(), start, shard) for shard in shards]
+        start.value = np.mean(states, axis=0, dtype=np.float64).astype(np.float32).reshape(2, -1)
+    assert model.weights.any() and np.array_equal(model.weights, Ftrl().weights(*start.value))
+
+
+@pytest.mark.parametrize("n_copies", [0, 400])
+def test_texts_are_shuffled_once_whatever_the_epochs_and_copies(spark, output, tmp_path, n_copies):
+    rows = [(i, prose(i, 1_000)) for i in range(100)]
+    documents(spark, [*rows, *[rows[0]] * n_copies]).write.parquet(output)
+    docs, marks = spark.read.parquet(output), labels(spark, [(i, i % 2) for i in range(100)])
+    with logged_stages(spark, tmp_path) as stages:
+        train_quality_model(docs, marks, epochs=3, features=HashedNgrams(bits=8))
+    n_bytes = sum(len(text) for _, text in rows)
+    assert 0.5 * n_bytes < sum(shuffle_sizes(stages)) < 1.2 * n_bytes
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     docs = documents(spark, [(1, "text")])
     model = train_quality_model(docs, labels(spark, [(1, 1)]), max_examples=0, features=SMALL)
