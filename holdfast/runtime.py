quality_scores: shuffle the shards' states in single precision

Symptom: Averaging the shards shuffled more than the training texts did: 263 MB of states for 0.51 GB of input.
Evidence: The states are 32-bit floats, but were widened to doubles before the shuffle; the two epochs wrote 123 and 140 MB.
Fix: sum_over_tasks sends typed arrays in the precision that the caller names, and widens them only to add them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 396 -> 400 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.38 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 1756 -> 1701 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 12.27 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 216 -> 238 s, shuffle 0.22 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -21,7 +21,8 @@ from holdfast.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STRETCHES = "lot bigint, start bigint, numbers binary"
+_STRETCHES = "lot bigint, start bigint, numbers array<{}>"
+_NUMBER_TYPES = {"float": np.float32, "double": np.float64}
 _STRETCH_NUMBERS = 4_096
 _TASKS_PER_LOT = 1_024
 
@@ -155,25 +156,31 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def sum_over_tasks(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    number_type: str = "double",
 ) -> np.ndarray:
     """Turn each partition into a vector of `size` numbers, and add the vectors up.
 
     The vectors are cut into stretches, which are summed for lots of tasks and then over the lots.
-    No task reads them all, and only the total is collected.
+    No task reads them all, and only the total is collected. They travel as `number_type`, and are
+    always added as doubles.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector, lot = function(batches), TaskContext.get().partitionId() // _TASKS_PER_LOT
         for start in range(0, size, _STRETCH_NUMBERS):
-            yield _stretch(lot, start, vector[start : start + _STRETCH_NUMBERS])
+            numbers = vector[start : start + _STRETCH_NUMBERS]
+            yield _stretch(lot, start, numbers.astype(_NUMBER_TYPES[number_type]))
 
-    stretches = rows.mapInArrow(cut, _STRETCHES)
+    stretches = rows.mapInArrow(cut, _STRETCHES.format(number_type))
     for _ in ("each lot", "all lots"):
-        stretches = stretches.repartition("lot", "start").mapInArrow(_add_stretches, _STRETCHES)
+        by_lot = stretches.repartition("lot", "start")
+        stretches = by_lot.mapInArrow(_add_stretches, _STRETCHES.format("double"))
     total = np.zeros(size)
-    for _, start, numbers in stretches.collect():
-        total[start : start + _STRETCH_NUMBERS] = np.frombuffer(numbers)
+    for start, numbers in _read_stretches(stretches.toArrow().to_batches()):
+        total[start : start + _STRETCH_NUMBERS] = numbers
     return total
 
 
@@ -206,15 +213,19 @@ class _WithCode:
 
 
 def _stretch(lot: int, start: int, numbers: np.ndarray) -> pa.RecordBatch:
-    packed = numbers.astype(np.float64).tobytes()
-    return pa.record_batch({"lot": [lot], "start": [start], "numbers": [packed]})
+    return pa.record_batch({"lot": [lot], "start": [start], "numbers": [numbers]})
 
 
-def _add_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
+def _read_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"]):
-            sums[start] = sums.get(start, 0.0) + np.frombuffer(numbers.as_buffer())
+            yield start, np.asarray(numbers.values, np.float64)
+
+
+def _add_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for start, numbers in _read_stretches(batches):
+        sums[start] = sums.get(start, 0.0) + numbers
     for start, numbers in sums.items():
         yield _stretch(0, start, numbers)
 

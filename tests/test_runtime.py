@@ -2,6 +2,7 @@ import threading
 from functools import partial
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from holdfast import runtime
@@ -9,6 +10,7 @@ from holdfast.functions.literals import double, text
 from holdfast.functions.values import category_code
 from holdfast.queries import exploration, ingestion, monitoring, sampling, serving
 from holdfast.sources import folders
+from tests.event_log import logged_stages, shuffle_sizes
 from tests.odd_folder import ODD_TEXTS
 
 
@@ -44,6 +46,22 @@ def test_only_a_side_that_was_counted_small_is_broadcast(limit, join, spark, low
     assert join in _plan(spark.range(9).join(runtime.broadcast_if_small(spark.range(5)), "id"))
 
 
+@pytest.mark.parametrize("number_type, dtype", [("float", np.float32), ("double", np.float64)])
+def test_vectors_travel_as_they_are_and_add_up_as_doubles(number_type, dtype, spark, tmp_path):
+    vectors = np.random.default_rng(0).uniform(1, 2, (2, 10_000)).astype(dtype)
+    vectors[0, :3] = np.nan, np.inf, 0
+
+    def vector_of(batches):
+        (batch,) = batches
+        return vectors[batch["id"][0].as_py()]
+
+    with logged_stages(spark, tmp_path) as stages:
+        rows = spark.range(2, numPartitions=2)
+        total = runtime.sum_over_tasks(rows, vector_of, 10_000, number_type)
+    assert np.array_equal(total, vectors.sum(axis=0, dtype=np.float64), equal_nan=True)
+    assert shuffle_sizes(stages)[0] < 1.1 * vectors.nbytes
+
+
 def test_a_collect_fails_rather_than_exceed_its_bound(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
