correlation_matrix: share an unevenly split table among all cores

Symptom: Two tasks did most of the pairing while three had no rows; the longest took 641 ms against a median of 118 ms.
Evidence: Files are split by bytes, so six splits held 25,000, 25,000, 10,000, 0, 0 and 0 rows, and all six counted as busy.
Fix: Count the rows of the splits without reading a column, and deal them over the cores only if one task has twice its share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 177 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 552 -> 535 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 274 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,7 +13,7 @@ from holdfast.operators.statistics import sort_values, summarize
 from holdfast.plans import exploration
 from holdfast.plans.exploration import SUMMARY_COLUMNS, class_counts
 from holdfast.queries.common import per_dataset
-from holdfast.runtime import checkpoint, scratch_folder, spread
+from holdfast.runtime import checkpoint, even_out, scratch_folder, spread
 from holdfast.sources.payloads import log_entries
 from holdfast.sources.tables import read_customers, read_table
 
@@ -102,7 +102,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every pair of the shop's numeric columns."""
     columns = [SHOP.label, *SHOP.numeric_features]
     numbers = spread(read_customers(spark, folder, SHOP).selectExpr(*columns))
-    return correlation.correlation_matrix(numbers, columns)
+    return correlation.correlation_matrix(even_out(numbers), columns)
 
 
 def column_distributions(spark: SparkSession, folder: str) -> DataFrame:

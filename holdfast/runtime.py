@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -147,6 +148,23 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def even_out(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows over the cores, if one task has twice a core's share of them or more.
+
+    Files are split by bytes, so a split may hold no row group at all, or a mass of like rows that
+    compress well. Counting them reads no column. An even scan, or one with only a row or two for
+    each core, is not shuffled. Rows are dealt by their place in the split, which a retry repeats.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    # The lower 33 bits of this id number the rows within their task.
+    place = F.monotonically_increasing_id() % 2**33
+    places = scan.select(place.alias("place"))
+    n_rows, most = places.selectExpr("count(*)", "nvl(max(place) + 1, 0)").first()
+    if most < 2 * max(n_rows / cores, cores):
+        return scan
+    return scan.repartitionById(cores, (place % cores).cast("int"))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is expected to be small, and fail rather than exceed `limit` rows."""
     collected = rows.limit(limit + 1).collect()
