quality_scores: do not shuffle the finished sum of the shards again

Symptom: Each epoch shuffled the summed model state a second time before collecting it.
Evidence: That step merges lots of 1,024 tasks; with 11 shards it had nothing to merge, yet moved 15.5 and 13.1 MB.
Fix: Tell sum_over_tasks the number of shards, so that it takes the second step only if there are several lots.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 396 -> 400 s, shuffle 0.52 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.38 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 1756 -> 1701 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 12.27 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 216 -> 238 s, shuffle 0.22 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -148,7 +148,7 @@ def train_quality_model(
             for _ in range(epochs):
                 start = broadcast(docs.sparkSession, state)
                 train = partial(_train_shard, features, ftrl, start)
-                total = sum_over_tasks(shards, train, state.size, number_type="float")
+                total = sum_over_tasks(shards, train, state.size, "float", n_tasks=n_shards)
                 state = (total / n_shards).astype(np.float32).reshape(state.shape)
                 start.destroy()
     return QualityModel(features, ftrl.weights(*state))

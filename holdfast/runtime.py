@@ -178,12 +178,14 @@ def sum_over_tasks(
     function: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     size: int,
     number_type: str = "double",
+    n_tasks: int | None = None,
 ) -> np.ndarray:
     """Turn each partition into a vector of `size` numbers, and add the vectors up.
 
     The vectors are cut into stretches, which are summed for lots of tasks and then over the lots.
     No task reads them all, and only the total is collected. They travel as `number_type`, and are
-    always added as doubles.
+    always added as doubles. If `n_tasks`, the number of partitions, is known to fit in one lot,
+    that lot's sum is not shuffled again.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,13 +194,16 @@ def sum_over_tasks(
             numbers = vector[start : start + _STRETCH_NUMBERS]
             yield _stretch(lot, start, numbers.astype(_NUMBER_TYPES[number_type]))
 
-    stretches = rows.mapInArrow(cut, _STRETCHES.format(number_type))
-    for _ in ("each lot", "all lots"):
+    def add_up(stretches: DataFrame) -> DataFrame:
         by_lot = stretches.repartition("lot", "start")
-        stretches = by_lot.mapInArrow(_add_stretches, _STRETCHES.format("double"))
+        return by_lot.mapInArrow(_add_stretches, _STRETCHES.format("double"))
+
+    sums = add_up(rows.mapInArrow(cut, _STRETCHES.format(number_type)))
+    if n_tasks is None or n_tasks > _TASKS_PER_LOT:
+        sums = add_up(sums)
     total = np.zeros(size)
-    for start, numbers in _read_stretches(stretches.toArrow().to_batches()):
-        total[start : start + _STRETCH_NUMBERS] = numbers
+    for start, numbers in _read_stretches(sums.toArrow().to_batches()):
+        total[start : start + _STRETCH_NUMBERS] += numbers
     return total
 
 

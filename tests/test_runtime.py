@@ -62,6 +62,18 @@ def test_vectors_travel_as_they_are_and_add_up_as_doubles(number_type, dtype, sp
     assert shuffle_sizes(stages)[0] < 1.1 * vectors.nbytes
 
 
+@pytest.mark.parametrize("n_tasks, lot_size, n_shuffles", [(3, 3, 1), (3, 2, 2), (None, 3, 2)])
+def test_one_known_lot_is_shuffled_once(
+    n_tasks, lot_size, n_shuffles, spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runtime, "_TASKS_PER_LOT", lot_size)
+    with logged_stages(spark, tmp_path) as stages:
+        rows = spark.range(2, numPartitions=3)
+        total = runtime.sum_over_tasks(rows, lambda _: np.arange(5_000), 5_000, n_tasks=n_tasks)
+    assert np.array_equal(total, 3 * np.arange(5_000))
+    assert len(shuffle_sizes(stages)) == n_shuffles
+
+
 def test_a_collect_fails_rather_than_exceed_its_bound(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
